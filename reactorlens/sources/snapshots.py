@@ -1,0 +1,76 @@
+"""Versioned tables: a folder of immutable snapshots, the newest committed one current.
+
+A table that is replaced or merged (the ingested readings, the current-readings
+table) is stored as ``<root>/v00000001``, ``<root>/v00000002``, ... Each update
+writes a whole new snapshot next to the old ones, and Spark's ``_SUCCESS`` marker
+commits it; readers always take the newest committed snapshot. Nothing is deleted or
+rewritten in place, so a failed or repeated update leaves the current snapshot as it
+was. Listing goes through the Hadoop file system of the path, so the same code works
+on a local folder, HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v(\d{8})$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed snapshot numbers under ``root``, ascending."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if m and status.isDirectory():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
+
+
+def current_path(spark: SparkSession, root: str) -> str | None:
+    versions = committed_versions(spark, root)
+    return version_path(root, versions[-1]) if versions else None
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed snapshot, or None when the table has none yet."""
+    path = current_path(spark, root)
+    return spark.read.parquet(path) if path else None
+
+
+def commit(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next snapshot and return its path.
+
+    The next number follows every folder present, committed or not, so a snapshot
+    left half-written by a failed run is never reused.
+    """
+    fs, p = _fs(spark, root)
+    taken = [0]
+    if fs.exists(p):
+        for status in fs.listStatus(p):
+            m = _VERSION.match(status.getPath().getName())
+            if m:
+                taken.append(int(m.group(1)))
+    path = version_path(root, max(taken) + 1)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
