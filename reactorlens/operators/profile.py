@@ -230,3 +230,26 @@ def approx_distinct(df: DataFrame, by: Sequence[str], cols: Sequence[str], rsd:
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def quantiles_by(df: DataFrame, by: Sequence[str], cols: Sequence[str], probabilities: Mapping[str, float],
+                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Long per group and column: n (non-missing cells) and approximate quantiles;
+    only groups with at least one value in the column."""
+    names = list(probabilities)
+    probs = [float(probabilities[n]) for n in names]
+    aggs = []
+    for c in cols:
+        aggs += [F.count(present(c)).alias(f"n__{c}"), F.percentile_approx(present(c), probs, accuracy).alias(f"q__{c}")]
+    agg = df.groupBy(*by).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("feature"),
+                F.col(f"n__{c}").alias("n"),
+                *[F.col(f"q__{c}")[i].alias(n) for i, n in enumerate(names)],
+            )
+            for c in cols
+        ]
+    )
+    return agg.select(*by, F.inline(rows)).where(F.col("n") > 0)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reactorlens.operators import breakdowns, correlation, evaluation, extremes, quality, reshape
+from reactorlens.operators import box, breakdowns, correlation, evaluation, extremes, profile, quality, reshape
 from reactorlens.plans.output import write_table
 from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, READING_COLUMNS
 from reactorlens.sources.tables import reactor_units, sensor_channels, sensor_readings
@@ -211,3 +211,27 @@ def to_long(spark: SparkSession, root: str) -> DataFrame:
     """Each reading as twelve rows, one per measurement, keeping the measurement's name."""
     ids = ["reading_id", "unit_id", "ingested_at", "status"]
     return reshape.to_long(sensor_readings(spark, root), ids, MEASUREMENTS)
+
+
+# ---- box plots and per-unit quantiles ---------------------------------------------
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers of each measurement per class: interpolated quartiles, Tukey
+    fences, whiskers and outlier count."""
+    return box.box_stats(sensor_readings(spark, root), ["status"], MEASUREMENTS)
+
+
+def box_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """The readings a box plot draws beyond its whiskers, per class and measurement."""
+    out = box.box_outliers(
+        sensor_readings(spark, root), ["status"], ["reading_id", "ingested_at", "unit_id"], MEASUREMENTS
+    )
+    return out.select("reading_id", "ingested_at", "unit_id", "status", "feature", "value", "lower_fence", "upper_fence")
+
+
+def unit_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles and median of each measurement per reactor unit."""
+    out = profile.quantiles_by(
+        sensor_readings(spark, root), ["unit_id"], MEASUREMENTS, {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    )
+    return out.select("unit_id", "feature", "n", "q1", "median", "q3")
