@@ -18,7 +18,7 @@ from reactorlens.sources.tables import reading_files, sensor_readings
 _STORED = ["file_name", "line_no", "status", *MEASUREMENTS, "line", "reason", "outcome"]
 
 
-def _stored_rows(classified: DataFrame) -> DataFrame:
+def stored_rows(classified: DataFrame) -> DataFrame:
     """Valid and invalid lines in one layout, tagged by ``outcome``; header and blank
     lines are skipped without being quarantined."""
     kept = classified.where(F.col("kind").isin("valid", "invalid"))
@@ -42,7 +42,7 @@ def ingest(spark: SparkSession, lines: DataFrame, store: str) -> tuple[DataFrame
     as the next snapshot, so ingesting the same files again replaces their rows rather
     than adding to them. Returns (readings, quarantine) of the new snapshot.
     """
-    batch = _stored_rows(csv_drops.classify(lines))
+    batch = stored_rows(csv_drops.classify(lines))
     previous = snapshots.read_current(spark, store)
     if previous is not None:
         files = lines.select("file_name").distinct()
