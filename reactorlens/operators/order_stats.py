@@ -7,7 +7,7 @@ task. Instead the rank is located in bounded steps:
 1. One aggregation gives each group's count ``n`` and approximate quantiles just
    below and above each wanted probability (Spark's quantile sketch bounds the
    rank error by n/accuracy), a value interval that should contain the answer.
-2. When a group is small enough, the interval is the whole group and step 4 follows.
+2. When a group is tiny, the interval is the whole group and step 4 follows.
    Otherwise one pass counts the values below and inside each interval. An interval
    that does not hold the rank (the sketch missed) falls back to the whole group.
 3. While an interval still holds more than ``limit`` values, one pass splits it
@@ -72,12 +72,15 @@ def order_statistics(
     limit: int = 2_000_000,
     buckets: int = 4096,
     accuracy: int = 10_000,
+    tiny: int = 20_000,
 ) -> DataFrame:
     """Exact value at each target rank, per group.
 
     ``values`` holds the group ``keys`` and a non-NULL, non-NaN double ``value``.
     Returns one row per group with at least one value and per target: the keys, ``n``,
-    ``target`` (the target's name), ``rank`` and ``value``.
+    ``target`` (the target's name), ``rank`` and ``value``. Groups of at most ``tiny``
+    values skip the bracket check and rank all their values; at most ``limit``
+    candidates per target ever reach the final window.
 
     The driver only ever holds per-group, per-target summaries; the number of groups
     must therefore be small next to the data (classes, units, features), which is what
@@ -116,7 +119,7 @@ def order_statistics(
     state: list[dict] = []
     for r in target_rows:
         d = r.asDict()
-        if d["n"] <= limit:
+        if d["n"] <= min(tiny, limit):
             d["lo"], d["hi"] = -math.inf, math.inf
             d["below"], d["inside"] = 0, d["n"]
         else:
