@@ -2,7 +2,8 @@
 
 The quartiles are exact linear interpolations between order statistics, located by
 ``order_statistics`` without gathering a group. The fences (one row per group and
-column) are then broadcast back to the readings for the whisker and outlier pass.
+column) are checkpointed once into the shared work folder, then joined back to the
+readings for the whisker and outlier pass, broadcast when their size allows.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reactorlens.functions import present
-from reactorlens.operators.order_stats import floor_rank, keyed_join, order_statistics
+from reactorlens.operators.joins import keyed_join
+from reactorlens.operators.order_stats import floor_rank, order_statistics
 from reactorlens.operators.reshape import to_long
+from reactorlens.session import checkpoint_dir
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 TUKEY_K = 1.5
@@ -45,6 +48,13 @@ def fences(long: DataFrame, keys: Sequence[str], k: float = TUKEY_K) -> DataFram
     return q.withColumns({"lower_fence": F.col("q1") - F.lit(k) * iqr, "upper_fence": F.col("q3") + F.lit(k) * iqr})
 
 
+def _stored_fences(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``fences`` computed once and checkpointed, so the joins that use them neither
+    recompute the rank selection nor depend on its lineage."""
+    checkpoint_dir(long.sparkSession)
+    return fences(long, keys).checkpoint(eager=True)
+
+
 def _present_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
     return to_long(df, ids, cols).where(present("value").isNotNull())
 
@@ -54,7 +64,7 @@ def box_stats(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFram
     inside the fences) and the number of values strictly outside them."""
     long = _present_long(df, by, cols)
     keys = [*by, "feature"]
-    f = fences(long, keys)
+    f = _stored_fences(long, keys)
     joined = keyed_join(long, f.select(*keys, "lower_fence", "upper_fence"), keys)
     v, lf, uf = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
     ends = joined.groupBy(*keys).agg(
@@ -73,7 +83,7 @@ def box_outliers(df: DataFrame, by: Sequence[str], ids: Sequence[str], cols: Seq
     """Every stored value strictly outside its group's fences, with the row's ids."""
     long = _present_long(df, [*ids, *[b for b in by if b not in ids]], cols)
     keys = [*by, "feature"]
-    f = fences(_present_long(df, by, cols), keys)
+    f = _stored_fences(_present_long(df, by, cols), keys)
     joined = keyed_join(long, f.select(*keys, "lower_fence", "upper_fence"), keys)
     outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
     return joined.where(outside)

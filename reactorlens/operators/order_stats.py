@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reactorlens.operators.joins import keyed_join
+
 
 @dataclass(frozen=True)
 class RankTarget:
@@ -55,15 +57,6 @@ def floor_rank(name: str, p: float, offset: int = 0) -> RankTarget:
     )
 
 
-def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a large ``left`` to a small, size-bounded ``right`` on null-safe keys."""
-    renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    joined = left.join(F.broadcast(renamed), on=cond, how="inner")
-    return joined.drop(*[f"_k_{k}" for k in keys])
-
-
 def order_statistics(
     values: DataFrame,
     keys: Sequence[str],
@@ -157,7 +150,7 @@ def order_statistics(
         ))
     if open_targets:
         tdf = _targets_frame(spark, values, keys, open_targets)
-        cand = keyed_join(values, tdf, keys).where(
+        cand = keyed_join(values, tdf, keys, known_rows=len(open_targets)).where(
             (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
         )
         counts = cand.groupBy(*keys, "n", "target", "rank", "below", "value").agg(F.count("*").alias("c"))
@@ -217,7 +210,7 @@ def _targets_frame(spark: SparkSession, values: DataFrame, keys: Sequence[str],
 
 def _bracket_counts(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict]) -> dict:
     tdf = _targets_frame(spark, values, keys, [dict(d, below=0) for d in rows])
-    joined = keyed_join(values, tdf, keys)
+    joined = keyed_join(values, tdf, keys, known_rows=len(rows))
     inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
     agg = joined.groupBy(*keys, "target").agg(
         F.count_if(F.col("value") < F.col("lo")).alias("below"),
@@ -234,7 +227,7 @@ def _bracket_counts(spark: SparkSession, values: DataFrame, keys: Sequence[str],
 def _narrow(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict], buckets: int) -> None:
     """One pass: split each interval into equal-width buckets and keep the one holding the rank."""
     tdf = _targets_frame(spark, values, keys, rows)
-    joined = keyed_join(values, tdf, keys).where(
+    joined = keyed_join(values, tdf, keys, known_rows=len(rows)).where(
         (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
     )
     width = F.col("hi") - F.col("lo")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reactorlens.functions import count_missing, is_missing, ratio, utc_date
+from reactorlens.operators.joins import broadcast_if_small
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -57,11 +58,11 @@ def late_by(df: DataFrame, by: Sequence[str], late_after_seconds: int) -> DataFr
 def out_of_range(df: DataFrame, ids: Sequence[str], channels: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cells that are numbers outside their channel's inclusive [valid_min, valid_max].
 
-    The channel table is a fixed reference table of one row per measurement column,
-    so it is broadcast; the readings are only streamed past it.
+    The channel table is a reference table of one row per measurement column; once
+    its size is checked it is broadcast and the readings are only streamed past it.
     """
     long = df.select(*ids, *cols).unpivot(list(ids), list(cols), "feature", "value")
-    ranges = F.broadcast(channels.select(F.col("column_name").alias("feature"), "valid_min", "valid_max"))
+    ranges = broadcast_if_small(channels.select(F.col("column_name").alias("feature"), "valid_min", "valid_max"))
     return (
         long.join(ranges, "feature")
         .where(~is_missing("value") & ((F.col("value") < F.col("valid_min")) | (F.col("value") > F.col("valid_max"))))

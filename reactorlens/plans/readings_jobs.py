@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reactorlens.operators import box, breakdowns, correlation, evaluation, extremes, profile, quality, reshape
+from reactorlens.operators.joins import broadcast_if_small
 from reactorlens.plans.output import write_table
 from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, READING_COLUMNS
 from reactorlens.sources.tables import reactor_units, sensor_channels, sensor_readings
@@ -65,10 +66,10 @@ def unit_class_summary(spark: SparkSession, root: str) -> DataFrame:
 def reactor_type_class_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each measurement per reactor design and class.
 
-    The unit table is a fixed reference table (one row per unit), so the join
-    broadcasts it and the readings are not shuffled for it.
+    The unit table is a small reference table (one row per unit); once its size is
+    checked it is broadcast, so the readings are not shuffled for the join.
     """
-    units = F.broadcast(reactor_units(spark, root).select("unit_id", "reactor_type"))
+    units = broadcast_if_small(reactor_units(spark, root).select("unit_id", "reactor_type"))
     df = sensor_readings(spark, root).join(units, "unit_id", "inner")
     out = breakdowns.means_by(df, ["reactor_type", "status"], MEASUREMENTS)
     return out.select("reactor_type", "status", "rows", *MEASUREMENTS)
@@ -88,7 +89,7 @@ def abnormal_share_by_unit(spark: SparkSession, root: str) -> DataFrame:
     """
     shares = breakdowns.abnormal_share(sensor_readings(spark, root), ["unit_id"])
     units = reactor_units(spark, root).select("unit_id", "site_name")
-    out = shares.join(F.broadcast(units), "unit_id", "left")
+    out = shares.join(broadcast_if_small(units), "unit_id", "left")
     return out.select("unit_id", "site_name", "labelled", "abnormal", "abnormal_share")
 
 
