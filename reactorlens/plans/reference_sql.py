@@ -114,6 +114,17 @@ FROM f JOIN v ON v.status IS NOT DISTINCT FROM f.status AND v.feature = f.featur
 GROUP BY ALL
 """
 
+BOX_OUTLIERS_SQL = f"""
+WITH l AS ({_LONG}),
+v AS (SELECT * FROM l WHERE value IS NOT NULL AND NOT isnan(value)),
+q AS (SELECT status, feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM v GROUP BY status, feature),
+f AS (SELECT status, feature, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT v.reading_id, v.ingested_at, v.unit_id, v.status, v.feature, v.value, f.lower_fence, f.upper_fence
+FROM v JOIN f ON v.status IS NOT DISTINCT FROM f.status AND v.feature = f.feature
+WHERE v.value < f.lower_fence OR v.value > f.upper_fence
+"""
+
 MISSING_COUNTS_SQL = (
     "SELECT count(*) FILTER (WHERE reading_id IS NULL) AS reading_id,\n"
     "  count(*) FILTER (WHERE unit_id IS NULL) AS unit_id,\n"

@@ -22,6 +22,8 @@ CASES = [
     ("keyed_sum_mean", profile_reports.keyed_sum_mean, sql.KEYED_SUM_MEAN_SQL, ["status", "feature"]),
     ("class_profile_exact", profile_reports.class_profile_exact, sql.CLASS_PROFILE_EXACT_SQL, ["status", "statistic"]),
     ("box_stats", readings_jobs.box_stats, sql.BOX_STATS_SQL, ["status", "feature"]),
+    ("box_outliers", readings_jobs.box_outliers, sql.BOX_OUTLIERS_SQL,
+     ["reading_id", "ingested_at", "status", "feature", "value"]),
     ("missing_counts", readings_jobs.missing_counts, sql.MISSING_COUNTS_SQL, None),
     ("missing_by_unit_day", readings_jobs.missing_by_unit_day, sql.MISSING_BY_UNIT_DAY_SQL, ["unit_id", "day"]),
     ("late_readings_by_unit", readings_jobs.late_readings_by_unit, sql.LATE_READINGS_BY_UNIT_SQL, ["unit_id"]),
