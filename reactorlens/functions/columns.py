@@ -7,11 +7,12 @@ code generation; nothing evaluates in Python.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reactorlens.functions.sql_text import quote
+
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -34,12 +35,12 @@ def present(c: str | Column) -> Column:
 
 def all_present(cols: Iterable[str]) -> Column:
     """True when none of the given double cells is NULL or NaN."""
-    return reduce(lambda a, b: a & b, [~is_missing(c) & _col(c).isNotNull() for c in cols])
+    return F.expr(" AND ".join(f"({quote(c)} IS NOT NULL AND NOT isnan({quote(c)}))" for c in cols))
 
 
 def count_missing(cols: Iterable[str]) -> Column:
     """Number of NULL-or-NaN cells among the given double columns of a row."""
-    return reduce(lambda a, b: a + b, [is_missing(c).cast("int") for c in cols])
+    return F.expr(" + ".join(f"CAST(({quote(c)} IS NULL OR isnan({quote(c)})) AS INT)" for c in cols))
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reactorlens.functions import all_present, present
+from reactorlens.functions.sql_text import exprs, quote, text, unfold
 
 
 def _r(sxy, sxx, syy):
@@ -28,19 +29,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     """
     cols = list(cols)
     complete = df.where(all_present(cols))
-    aggs = [F.var_pop(c).alias(f"v__{i}") for i, c in enumerate(cols)]
+    aggs = [f"var_pop({quote(c)}) AS v__{i}" for i, c in enumerate(cols)]
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c__{i}__{j}"))
-    agg = complete.groupBy(*by).agg(*aggs) if by else complete.agg(*aggs)
+            aggs.append(f"covar_pop({quote(cols[i])}, {quote(cols[j])}) AS c__{i}__{j}")
+    agg = complete.groupBy(*by).agg(*exprs(aggs))
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             lo, hi = min(i, j), max(i, j)
-            cov = F.col(f"v__{i}") if i == j else F.col(f"c__{lo}__{hi}")
-            r = _r(cov, F.col(f"v__{i}"), F.col(f"v__{j}"))
-            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-    return agg.select(*by, F.inline(F.array(*cells)))
+            cov = f"v__{i}" if i == j else f"c__{lo}__{hi}"
+            r = f"try_divide({cov}, sqrt(v__{i} * v__{j}))"
+            cells.append([("feature_a", text(a)), ("feature_b", text(b)), ("r", r)])
+    return unfold(agg, by, cells)
 
 
 def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reactorlens.functions import present
+from reactorlens.functions.sql_text import exprs, present_sql, quote, text, unfold
 from reactorlens.operators.order_stats import ceil_rank, order_statistics
 from reactorlens.operators.reshape import to_long
 
@@ -24,28 +25,28 @@ QUANTILE_ACCURACY = 20_000
 _QUARTILES = {"median": 0.5, "q1": 0.25, "q3": 0.75}
 
 
-def _group_agg(df: DataFrame, by: Sequence[str], cols: Sequence[str], fn) -> DataFrame:
-    return df.groupBy(*by).agg(*[fn(present(c)).alias(c) for c in cols])
+def _group_agg(df: DataFrame, by: Sequence[str], cols: Sequence[str], fn: str) -> DataFrame:
+    return df.groupBy(*by).agg(*exprs(f"{fn}({present_sql(c)}) AS {quote(c)}" for c in cols))
 
 
 def group_max(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Greatest non-missing value of each column, per group."""
-    return _group_agg(df, by, cols, F.max)
+    return _group_agg(df, by, cols, "max")
 
 
 def group_min(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Least non-missing value of each column, per group."""
-    return _group_agg(df, by, cols, F.min)
+    return _group_agg(df, by, cols, "min")
 
 
 def group_mean(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Arithmetic mean of the non-missing values of each column, per group."""
-    return _group_agg(df, by, cols, F.avg)
+    return _group_agg(df, by, cols, "avg")
 
 
 def group_variance(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Sample variance (divisor n-1) of each column, per group; NULL below two values."""
-    return _group_agg(df, by, cols, F.var_samp)
+    return _group_agg(df, by, cols, "var_samp")
 
 
 def group_quantiles_approx(
@@ -62,23 +63,18 @@ def group_quantiles_approx(
     combined map-side, so a hot group never has to be gathered.
     """
     names = list(probabilities)
-    probs = [float(probabilities[n]) for n in names]
+    probs = ", ".join(repr(float(probabilities[n])) for n in names)
     agg = df.groupBy(*by).agg(
-        *[F.percentile_approx(present(c), probs, accuracy).alias(c) for c in cols]
+        *exprs(f"percentile_approx({present_sql(c)}, array({probs}), {accuracy}) AS {quote(c)}" for c in cols)
     )
-    rows = F.array(
-        *[
-            F.struct(F.lit(n).alias(label), *[F.col(c)[i].alias(c) for c in cols])
-            for i, n in enumerate(names)
-        ]
-    )
-    return agg.select(*by, F.inline(rows))
+    rows = [[(label, text(n)), *[(c, f"{quote(c)}[{i}]") for c in cols]] for i, n in enumerate(names)]
+    return unfold(agg, by, rows)
 
 
 def group_median_approx(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Approximate median of each column per group (an observed value)."""
     return df.groupBy(*by).agg(
-        *[F.percentile_approx(present(c), 0.5, QUANTILE_ACCURACY).alias(c) for c in cols]
+        *exprs(f"percentile_approx({present_sql(c)}, 0.5, {QUANTILE_ACCURACY}) AS {quote(c)}" for c in cols)
     )
 
 
@@ -116,24 +112,22 @@ def group_mode(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFra
 
 def _stack(agg: DataFrame, by: Sequence[str], cols: Sequence[str], stats: Mapping[str, str]) -> DataFrame:
     """Turn per-statistic aggregate columns ``<stat>__<col>`` into one row per statistic."""
-    rows = F.array(
-        *[
-            F.struct(F.lit(name).alias("statistic"), *[F.col(f"{prefix}__{c}").alias(c) for c in cols])
-            for name, prefix in stats.items()
-        ]
-    )
-    return agg.select(*by, F.inline(rows))
+    rows = [
+        [("statistic", text(name)), *[(c, quote(f"{prefix}__{c}")) for c in cols]]
+        for name, prefix in stats.items()
+    ]
+    return unfold(agg, by, rows)
 
 
-def _moment_aggs(cols: Sequence[str]) -> list[Column]:
-    out: list[Column] = []
+def _moment_aggs(cols: Sequence[str]) -> list[str]:
+    out: list[str] = []
     for c in cols:
-        v = present(c)
+        v = present_sql(c)
         out += [
-            F.max(v).alias(f"max__{c}"),
-            F.min(v).alias(f"min__{c}"),
-            F.avg(v).alias(f"mean__{c}"),
-            F.var_samp(v).alias(f"variance__{c}"),
+            f"max({v}) AS {quote('max__' + c)}",
+            f"min({v}) AS {quote('min__' + c)}",
+            f"avg({v}) AS {quote('mean__' + c)}",
+            f"var_samp({v}) AS {quote('variance__' + c)}",
         ]
     return out
 
@@ -155,13 +149,17 @@ def group_profile(
     stats = {"max": "max", "min": "min"}
     if not exact:
         for c in cols:
-            aggs.append(F.percentile_approx(present(c), [0.5, 0.25, 0.75], QUANTILE_ACCURACY).alias(f"q__{c}"))
-    agg = df.groupBy(*by).agg(*aggs)
+            aggs.append(
+                f"percentile_approx({present_sql(c)}, array(0.5, 0.25, 0.75), {QUANTILE_ACCURACY}) AS {quote('q__' + c)}"
+            )
+    agg = df.groupBy(*by).agg(*exprs(aggs))
     if not exact:
+        parts = [quote(k) for k in by] + [quote(f"{p}__{c}") for c in cols for p in ("max", "min", "mean", "variance")]
         for c in cols:
-            agg = agg.withColumns(
-                {f"median__{c}": F.col(f"q__{c}")[0], f"q1__{c}": F.col(f"q__{c}")[1], f"q3__{c}": F.col(f"q__{c}")[2]}
-            )
+            q = quote(f"q__{c}")
+            parts += [f"{q}[0] AS {quote('median__' + c)}", f"{q}[1] AS {quote('q1__' + c)}",
+                      f"{q}[2] AS {quote('q3__' + c)}"]
+        agg = agg.selectExpr(*parts)
         stats.update({"median": "median", "mean": "mean", "variance": "variance", "q1": "q1", "q3": "q3"})
         moments = _stack(agg, by, cols, stats)
     else:
@@ -197,22 +195,15 @@ def keyed_sum_mean(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Dat
 
     These are the partial (sum, count) and final (sum / count) parts of a keyed mean.
     """
-    aggs = [F.count("*").alias("_rows")]
+    aggs = ["count(*) AS _rows"]
     for c in cols:
-        aggs += [F.count(present(c)).alias(f"n__{c}"), F.sum(present(c)).alias(f"sum__{c}")]
-    agg = df.groupBy(*by).agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col("_rows").alias("rows"),
-                F.col(f"n__{c}").alias("n"),
-                F.col(f"sum__{c}").alias("sum"),
-            )
-            for c in cols
-        ]
-    )
-    return agg.select(*by, F.inline(rows)).withColumn("mean", F.try_divide(F.col("sum"), F.col("n")))
+        aggs += [f"count({present_sql(c)}) AS {quote('n__' + c)}", f"sum({present_sql(c)}) AS {quote('sum__' + c)}"]
+    agg = df.groupBy(*by).agg(*exprs(aggs))
+    rows = [
+        [("feature", text(c)), ("rows", "_rows"), ("n", quote(f"n__{c}")), ("sum", quote(f"sum__{c}"))]
+        for c in cols
+    ]
+    return unfold(agg, by, rows).withColumn("mean", F.try_divide(F.col("sum"), F.col("n")))
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str], cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -222,10 +213,10 @@ def approx_distinct(df: DataFrame, by: Sequence[str], cols: Sequence[str], rsd:
     Adding 0.0 folds -0.0 into 0.0, so values compare as numbers.
     """
     agg = df.groupBy(*by).agg(
-        *[F.approx_count_distinct(present(c) + F.lit(0.0), rsd).alias(c) for c in cols]
+        *exprs(f"approx_count_distinct({present_sql(c)} + 0.0D, {rsd!r}) AS {quote(c)}" for c in cols)
     )
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("approx_distinct")) for c in cols])
-    return agg.select(*by, F.inline(rows))
+    rows = [[("feature", text(c)), ("approx_distinct", f"CAST({quote(c)} AS DOUBLE)")] for c in cols]
+    return unfold(agg, by, rows)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -237,19 +228,17 @@ def quantiles_by(df: DataFrame, by: Sequence[str], cols: Sequence[str], probabil
     """Long per group and column: n (non-missing cells) and approximate quantiles;
     only groups with at least one value in the column."""
     names = list(probabilities)
-    probs = [float(probabilities[n]) for n in names]
+    probs = ", ".join(repr(float(probabilities[n])) for n in names)
     aggs = []
     for c in cols:
-        aggs += [F.count(present(c)).alias(f"n__{c}"), F.percentile_approx(present(c), probs, accuracy).alias(f"q__{c}")]
-    agg = df.groupBy(*by).agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col(f"n__{c}").alias("n"),
-                *[F.col(f"q__{c}")[i].alias(n) for i, n in enumerate(names)],
-            )
-            for c in cols
+        aggs += [
+            f"count({present_sql(c)}) AS {quote('n__' + c)}",
+            f"percentile_approx({present_sql(c)}, array({probs}), {accuracy}) AS {quote('q__' + c)}",
         ]
-    )
-    return agg.select(*by, F.inline(rows)).where(F.col("n") > 0)
+    agg = df.groupBy(*by).agg(*exprs(aggs))
+    rows = [
+        [("feature", text(c)), ("n", quote(f"n__{c}")),
+         *[(n, f"{quote('q__' + c)}[{i}]") for i, n in enumerate(names)]]
+        for c in cols
+    ]
+    return unfold(agg, by, rows).where(F.col("n") > 0)
