@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reactorlens.functions import present
@@ -169,25 +169,77 @@ def group_profile(
     return moments.unionByName(modes.select(*by, "statistic", *cols))
 
 
-def exact_quartiles(
+def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
     cols: Sequence[str],
+    probabilities: Mapping[str, float],
     groups: DataFrame | None = None,
+    label: str = "statistic",
 ) -> DataFrame:
-    """Median, q1 and q3 at 1-based rank ceil(p*n) of each column, one row per group and
-    statistic; NULL where a group has no value in a column."""
+    """The value at 1-based rank ceil(p*n) of each column for each named probability,
+    one row per group and name; NULL where a group has no value in a column.
+
+    Ranks are located by ``order_statistics``, so no group is gathered in one task.
+    """
     long = to_long(df, by, cols).where(present("value").isNotNull())
-    targets = [ceil_rank(name, p) for name, p in _QUARTILES.items()]
+    targets = [ceil_rank(name, p) for name, p in probabilities.items()]
     stats = order_statistics(long, [*by, "feature"], targets)
-    wide = stats.groupBy(*by, F.col("target").alias("statistic")).pivot("feature", list(cols)).agg(F.first("value"))
+    wide = stats.groupBy(*by, F.col("target").alias(label)).pivot("feature", list(cols)).agg(F.first("value"))
     if groups is None:
         groups = df.select(*by).distinct()
-    labels = F.array(*[F.struct(F.lit(n).alias("statistic")) for n in _QUARTILES])
-    frame = groups.select(*by, F.inline(labels))
-    cond = [frame[k].eqNullSafe(wide[k]) for k in [*by, "statistic"]]
+    frame = unfold(groups, by, [[(label, text(n))] for n in probabilities])
+    cond = [frame[k].eqNullSafe(wide[k]) for k in [*by, label]]
     joined = frame.join(wide, on=cond, how="left")
-    return joined.select(*[frame[k] for k in by], frame["statistic"], *[wide[c] for c in cols])
+    return joined.select(*[frame[k] for k in by], frame[label], *[wide[c] for c in cols])
+
+
+def exact_quartiles(
+    df: DataFrame,
+    by: Sequence[str],
+    cols: Sequence[str],
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """Median, q1 and q3 at 1-based rank ceil(p*n) of each column, one row per group and
+    statistic; NULL where a group has no value in a column."""
+    return exact_quantiles(df, by, cols, _QUARTILES, groups)
+
+
+def top_values(
+    df: DataFrame, by: Sequence[str], cols: Sequence[str], k: int, spread: int | None = None
+) -> DataFrame:
+    """The ``k`` most frequent non-missing values of each column per group, ties to the
+    smaller value: (by..., feature, rank, value, n), rank 1 the most frequent.
+
+    A column of continuous readings has about as many distinct values as rows, so one
+    (group, column) can hold a third of all value counts; they must never be ranked in
+    one task. For ``k`` up to the session's window group-limit threshold Spark itself
+    keeps the best ``k`` of every group in each task before the shuffle, so the final
+    ranking sees at most ``k`` rows per task and group. Above it (or when ``spread`` is
+    given) the counts are first ranked within ``spread`` hash buckets of the value,
+    keeping the best ``k`` of each. Every top-k value survives its bucket, so the
+    result is exact either way.
+    """
+    keys = [*by, "feature"]
+    counts = mode_counts(df, by, cols)
+    order = [F.col("n").desc(), F.col("value").asc()]
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if spread is None and k > threshold:
+        spread = 1024
+    if spread is not None:
+        bucket = F.pmod(F.xxhash64("value"), F.lit(spread))
+        counts = counts.withColumn("_b", bucket).withColumn(
+            "_r", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*order))
+        ).where(F.col("_r") <= k)
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(*keys, "rank", "value", "n")
+
+
+def mode_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Like ``value_counts`` for the non-missing values only; missing cells are dropped
+    before the shuffle."""
+    long = to_long(df, by, cols).where(present("value").isNotNull())
+    return long.groupBy(*by, "feature", "value").agg(F.count("*").alias("n"))
 
 
 def keyed_sum_mean(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:

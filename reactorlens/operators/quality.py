@@ -70,6 +70,29 @@ def out_of_range(df: DataFrame, ids: Sequence[str], channels: DataFrame, cols: S
     )
 
 
+def out_of_range_rate(
+    df: DataFrame, by: Sequence[str], day_of: str, channels: DataFrame, cols: Sequence[str]
+) -> DataFrame:
+    """Per group, UTC day of ``day_of`` and measurement: cells holding a number, cells
+    outside the channel's inclusive [valid_min, valid_max], and their share.
+
+    The unpivot is a single Expand and the channel table is broadcast once its size is
+    checked, so the readings are shuffled only as partial counts per group, day and
+    measurement.
+    """
+    long = df.select(*by, utc_date(day_of).alias("day"), *cols).unpivot([*by, "day"], list(cols), "feature", "value")
+    ranges = broadcast_if_small(channels.select(F.col("column_name").alias("feature"), "valid_min", "valid_max"))
+    v = F.col("value")
+    number = ~is_missing("value")
+    outside = number & ((v < F.col("valid_min")) | (v > F.col("valid_max")))
+    return (
+        long.join(ranges, "feature")
+        .groupBy(*by, "day", "feature")
+        .agg(F.count_if(number).alias("cells"), F.count_if(outside).alias("out_of_range"))
+        .withColumn("out_of_range_share", ratio(F.col("out_of_range"), F.col("cells")))
+    )
+
+
 def duplicates(df: DataFrame, key: str, version_cols: Sequence[str], order_col: str) -> DataFrame:
     """Keys stored in more than one row: number of copies, number of distinct versions
     (all columns compared, NULL equal to NULL and NaN to NaN) and the first and last

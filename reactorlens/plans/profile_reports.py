@@ -89,3 +89,26 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
 def group_sizes(df: DataFrame) -> DataFrame:
     """Row count per class (a helper for reports that show group sizes)."""
     return df.groupBy(*_BY).agg(F.count("*").alias("rows"))
+
+
+def group_median_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median of each measurement per class: the value at rank ceil(n/2)."""
+    df = sensor_readings(spark, root)
+    out = profile.exact_quantiles(df, _BY, MEASUREMENTS, {"median": 0.5})
+    return out.select(*_BY, *MEASUREMENTS)
+
+
+def group_quartiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact first and third quartiles of each measurement per class, at ranks
+    ceil(n/4) and ceil(3n/4), one row per class and quartile."""
+    df = sensor_readings(spark, root)
+    return profile.exact_quantiles(df, _BY, MEASUREMENTS, {"q1": 0.25, "q3": 0.75}, label="quartile")
+
+
+TOP_VALUES_K = 5
+
+
+def top_values(spark: SparkSession, root: str, k: int = TOP_VALUES_K) -> DataFrame:
+    """The ``k`` most frequent values of each measurement per class with their counts,
+    ties to the smaller value; the general form of the mode (rank 1 is the mode)."""
+    return profile.top_values(sensor_readings(spark, root), _BY, MEASUREMENTS, k)

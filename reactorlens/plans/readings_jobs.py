@@ -50,6 +50,14 @@ def out_of_range_cells(spark: SparkSession, root: str) -> DataFrame:
     return quality.out_of_range(df, ["reading_id", "ingested_at", "unit_id"], sensor_channels(spark, root), MEASUREMENTS)
 
 
+def channel_out_of_range_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, UTC reading day and sensor channel: the share of delivered cells
+    outside the channel's plausible range, to spot a drifting or failing instrument."""
+    df = sensor_readings(spark, root)
+    out = quality.out_of_range_rate(df, ["unit_id"], "read_at", sensor_channels(spark, root), MEASUREMENTS)
+    return out.select("unit_id", "day", "feature", "cells", "out_of_range", "out_of_range_share")
+
+
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings delivered more than once, with the number of differing versions."""
     df = sensor_readings(spark, root)
@@ -129,6 +137,13 @@ def class_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return correlation.correlation_matrix(df, MEASUREMENTS, by=["status"])
 
 
+def unit_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson r of every pair of measurements within each reactor unit, to find units
+    whose sensors drift apart (rows with a missing unit left out)."""
+    df = sensor_readings(spark, root).where(F.col("unit_id").isNotNull())
+    return correlation.correlation_matrix(df, MEASUREMENTS, by=["unit_id"])
+
+
 def pair_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r of chosen measurement pairs, each over the rows where both are present."""
     return correlation.pair_correlation(sensor_readings(spark, root), CORRELATION_PAIRS)

@@ -99,6 +99,33 @@ UNION ALL SELECT * FROM (
 )
 """
 
+GROUP_MEDIAN_EXACT_SQL = f"""
+{_EXACT_Q},
+g AS (SELECT DISTINCT status FROM sensor_readings)
+SELECT g.status,
+  {_each("max(CASE WHEN q.feature = '{c}' THEN q.median END) AS {c}")}
+FROM g LEFT JOIN q ON q.status IS NOT DISTINCT FROM g.status
+GROUP BY g.status
+"""
+
+GROUP_QUARTILES_EXACT_SQL = f"""
+{_EXACT_Q},
+g AS (SELECT DISTINCT status FROM sensor_readings),
+s AS (SELECT unnest(['q1', 'q3']) AS quartile)
+SELECT g.status, s.quartile,
+  {_each("max(CASE WHEN q.feature = '{c}' THEN CASE s.quartile WHEN 'q1' THEN q.q1 ELSE q.q3 END END) AS {c}")}
+FROM g CROSS JOIN s LEFT JOIN q ON q.status IS NOT DISTINCT FROM g.status
+GROUP BY g.status, s.quartile
+"""
+
+TOP_VALUES_SQL = f"""
+WITH l AS ({_LONG}),
+c AS (SELECT status, feature, value, count(*) AS n FROM l
+      WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY status, feature ORDER BY n DESC, value) AS rank FROM c)
+SELECT status, feature, rank, value, n FROM r WHERE rank <= 5
+"""
+
 BOX_STATS_SQL = f"""
 WITH l AS ({_LONG}),
 v AS (SELECT status, feature, value FROM l WHERE value IS NOT NULL AND NOT isnan(value)),
@@ -162,6 +189,23 @@ FROM l JOIN sensor_channels c ON c.column_name = l.feature
 WHERE l.value IS NOT NULL AND NOT isnan(l.value) AND (l.value < c.valid_min OR l.value > c.valid_max)
 """
 
+_DAY_LONG = "\nUNION ALL ".join(
+    f"SELECT unit_id, CAST(timezone('UTC', read_at) AS DATE) AS day, '{c}' AS feature, {c} AS value FROM sensor_readings"
+    for c in MEASUREMENTS
+)
+
+CHANNEL_OUT_OF_RANGE_RATE_SQL = f"""
+WITH l AS ({_DAY_LONG}),
+t AS (
+  SELECT l.unit_id, l.day, l.feature,
+    count(*) FILTER (WHERE l.value IS NOT NULL AND NOT isnan(l.value)) AS cells,
+    count(*) FILTER (WHERE l.value IS NOT NULL AND NOT isnan(l.value)
+                     AND (l.value < c.valid_min OR l.value > c.valid_max)) AS out_of_range
+  FROM l JOIN sensor_channels c ON c.column_name = l.feature
+  GROUP BY l.unit_id, l.day, l.feature)
+SELECT *, CASE WHEN cells = 0 THEN NULL ELSE out_of_range / cells END AS out_of_range_share FROM t
+"""
+
 DUPLICATE_READINGS_SQL = """
 SELECT reading_id, CAST(sum(c) AS BIGINT) AS copies, count(*) AS versions,
   min(f) AS first_ingested_at, max(l) AS last_ingested_at
@@ -228,11 +272,17 @@ FROM u
 """
 
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASUREMENTS)
-_PAIRS = "\nUNION ALL ".join(
-    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {a} AS x, {b} AS y, status FROM complete"
-    for a in MEASUREMENTS
-    for b in MEASUREMENTS
-)
+
+
+def _pairs(group: str) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {a} AS x, {b} AS y, {group} FROM complete"
+        for a in MEASUREMENTS
+        for b in MEASUREMENTS
+    )
+
+
+_PAIRS = _pairs("status")
 
 CORRELATION_MATRIX_SQL = f"""
 WITH complete AS (SELECT * FROM sensor_readings WHERE {_COMPLETE}),
@@ -250,6 +300,14 @@ SELECT status, feature_a, feature_b,
 FROM p GROUP BY status, feature_a, feature_b
 """
 
+UNIT_CORRELATION_MATRIX_SQL = f"""
+WITH complete AS (SELECT * FROM sensor_readings WHERE unit_id IS NOT NULL AND {_COMPLETE}),
+p AS ({_pairs("unit_id")})
+SELECT unit_id, feature_a, feature_b,
+  CASE WHEN var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS r
+FROM p GROUP BY unit_id, feature_a, feature_b
+"""
+
 PAIR_CORRELATION_SQL = "\nUNION ALL ".join(
     f"""SELECT '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS n,
   CASE WHEN count(*) < 2 OR var_pop({a}) = 0 OR var_pop({b}) = 0 THEN NULL

@@ -21,6 +21,14 @@ CASES = [
     ("value_counts", profile_reports.value_counts, sql.VALUE_COUNTS_SQL, ["status", "feature", "value"]),
     ("keyed_sum_mean", profile_reports.keyed_sum_mean, sql.KEYED_SUM_MEAN_SQL, ["status", "feature"]),
     ("class_profile_exact", profile_reports.class_profile_exact, sql.CLASS_PROFILE_EXACT_SQL, ["status", "statistic"]),
+    ("group_median_exact", profile_reports.group_median_exact, sql.GROUP_MEDIAN_EXACT_SQL, ["status"]),
+    ("group_quartiles_exact", profile_reports.group_quartiles_exact, sql.GROUP_QUARTILES_EXACT_SQL,
+     ["status", "quartile"]),
+    ("top_values", profile_reports.top_values, sql.TOP_VALUES_SQL, ["status", "feature", "rank"]),
+    ("channel_out_of_range_rate", readings_jobs.channel_out_of_range_rate, sql.CHANNEL_OUT_OF_RANGE_RATE_SQL,
+     ["unit_id", "day", "feature"]),
+    ("unit_correlation_matrix", readings_jobs.unit_correlation_matrix, sql.UNIT_CORRELATION_MATRIX_SQL,
+     ["unit_id", "feature_a", "feature_b"]),
     ("box_stats", readings_jobs.box_stats, sql.BOX_STATS_SQL, ["status", "feature"]),
     ("box_outliers", readings_jobs.box_outliers, sql.BOX_OUTLIERS_SQL,
      ["reading_id", "ingested_at", "status", "feature", "value"]),
