@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reactorlens.functions import count_missing, present, utc_date
+from reactorlens.operators import quality
 from reactorlens.operators.features import latest_copies
 from reactorlens.plans.current_readings import merge_latest
 from reactorlens.plans.file_jobs import stored_rows, read_store
@@ -181,6 +182,28 @@ def missing_totals(spark: SparkSession, stream: DataFrame, run: StreamRun) -> Da
     return current.select("unit_id", "rows", "incomplete_rows", "missing_cells", "unlabelled_rows")
 
 
+# ---- range checks ---------------------------------------------------------------------
+
+def out_of_range_cells(
+    spark: SparkSession,
+    stream: DataFrame,
+    channels: DataFrame,
+    run: StreamRun,
+    ids: tuple[str, ...] = ("reading_id", "ingested_at", "unit_id"),
+) -> DataFrame:
+    """Flag measurement cells outside their channel's plausible range as deliveries land.
+
+    A stream-static join: every micro-batch is unpivoted and joined with the channel
+    table (one row per channel, broadcast once its size is checked). Nothing is kept
+    in state, so late rows are flagged like any other, and the flagged cells are
+    appended through the exactly-once file sink. Returns the cells committed so far.
+    """
+    flagged = quality.out_of_range(stream, list(ids), channels, MEASUREMENTS)
+    writer = flagged.writeStream.format("parquet").outputMode("append").option("checkpointLocation", run.checkpoint)
+    _await(run.trigger(writer).start(run.output))
+    return _read_sink(spark, run.output, flagged.schema)
+
+
 # ---- current readings -----------------------------------------------------------------
 
 def latest_readings(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
