@@ -9,6 +9,7 @@ de-duplication.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -143,27 +144,40 @@ def preview_predictions(spark: SparkSession, root: str, n: int = 20) -> DataFram
     return decision_tree(spark, root).orderBy("reading_id").limit(n)
 
 
-def metrics_by_model(scored: DataFrame, positive_label: float) -> DataFrame:
-    """Confusion counts and rates per model from a union of scored test rows."""
-    counts = evaluation.confusion_matrix(scored, "label", "prediction", positive_label, by=["model"])
+METRIC_COLUMNS = (
+    "test_rows", "tp", "fp", "tn", "fn", "accuracy", "error_rate", "ppv", "npv", "sensitivity", "specificity"
+)
+
+
+def metrics_by_model(scored: DataFrame, positive_label: float, by: Sequence[str] = ("model",)) -> DataFrame:
+    """Confusion counts and rates per group (the model, by default) from a union of
+    scored test rows; one aggregation."""
+    by = list(by)
+    counts = evaluation.confusion_matrix(scored, "label", "prediction", positive_label, by=by)
     out = evaluation.with_rates(counts.withColumn("test_rows", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")))
-    return out.select(
-        "model", "test_rows", "tp", "fp", "tn", "fn", "accuracy", "error_rate", "ppv", "npv", "sensitivity", "specificity"
-    )
+    return out.select(*by, *METRIC_COLUMNS)
 
 
-def compare(spark: SparkSession, p: Prepared, name: str, output: str | None = None) -> DataFrame:
-    """Fit the three models on one shared split, keep the fitted models, and write the
-    metrics table (one row per model, positive class Normal)."""
-    model_dir = new_output_dir(spark, f"{name}_models")
-    train = p.train
+def score_test_rows(spark: SparkSession, p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Fit the three models on the training rows, save each under ``model_dir``, and
+    return the test rows scored by every model: (model, keep..., label, prediction)."""
     scored = None
     for model_name in models.MODEL_NAMES:
-        fitted = models.fit(model_name, train, MEASUREMENTS)
+        fitted = models.fit(model_name, p.train, MEASUREMENTS)
         fitted.write().save(f"{model_dir}/{model_name}")
-        one = fitted.transform(p.test).select(F.lit(model_name).alias("model"), "label", "prediction")
+        one = fitted.transform(p.test).select(F.lit(model_name).alias("model"), *keep, "label", "prediction")
         scored = one if scored is None else scored.unionByName(one)
-    metrics = metrics_by_model(scored, p.labels[NORMAL])
+    return scored
+
+
+def compare(
+    spark: SparkSession, p: Prepared, name: str, output: str | None = None, by: Sequence[str] = ("model",)
+) -> DataFrame:
+    """Fit the three models on one shared split, keep the fitted models, and write the
+    metrics table (one row per group of ``by``, positive class Normal)."""
+    model_dir = new_output_dir(spark, f"{name}_models")
+    scored = score_test_rows(spark, p, model_dir, keep=[c for c in by if c != "model"])
+    metrics = metrics_by_model(scored, p.labels[NORMAL], by)
     return write_table(spark, metrics, name, output)
 
 
@@ -171,3 +185,10 @@ def classifier_comparison(spark: SparkSession, root: str, output: str | None = N
     """Decision tree, linear SVM and neural network on one shared split, with confusion
     counts, rates and accuracy for each."""
     return compare(spark, _prepared(spark, root), "classifier_comparison", output)
+
+
+def unit_classifier_comparison(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The three-classifier comparison reported per reactor unit: the models are fitted
+    once on the shared split and their test predictions counted per (model, unit), to
+    show where a model fails on one unit's sensors while looking fine overall."""
+    return compare(spark, _prepared(spark, root), "unit_classifier_comparison", output, by=("model", "unit_id"))
