@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reactorlens.functions.sql_text import local_frame
 from reactorlens.operators.joins import keyed_join
 
 
@@ -144,9 +145,10 @@ def order_statistics(
     result_schema = _state_schema(values, keys)
     parts: list[DataFrame] = []
     if done:
-        parts.append(spark.createDataFrame(
-            [tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], d["value"]) for d in done],
+        parts.append(local_frame(
+            spark,
             result_schema,
+            [tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], d["value"]) for d in done],
         ))
     if open_targets:
         tdf = _targets_frame(spark, values, keys, open_targets)
@@ -162,7 +164,7 @@ def order_statistics(
         )
         parts.append(picked)
     if not parts:
-        return spark.createDataFrame([], result_schema)
+        return local_frame(spark, result_schema, [])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -205,7 +207,7 @@ def _targets_frame(spark: SparkSession, values: DataFrame, keys: Sequence[str],
         tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], float(d["lo"]), float(d["hi"]), d["below"])
         for d in rows
     ]
-    return spark.createDataFrame(data, schema)
+    return local_frame(spark, schema, data)
 
 
 def _bracket_counts(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict]) -> dict:
