@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reactorlens.functions import present, ratio, utc_date, utc_month
@@ -80,3 +80,42 @@ def kind_means_wide(df: DataFrame, by: Sequence[str], kinds: Mapping[str, Sequen
         cells = sum((present(c).isNotNull().cast("bigint") for c in cols), F.lit(0))
         aggs.append(F.try_divide(F.sum(total), F.sum(cells).cast("double")).alias(kind))
     return df.groupBy(*by).agg(*aggs)
+
+
+def sensor_drift(df: DataFrame, by: Sequence[str], time_col: str, cols: Sequence[str]) -> DataFrame:
+    """Per group, UTC day of ``time_col`` and column: the day's numeric cells, their
+    mean, the group's long-run mean and sample standard deviation over all its days,
+    and ``z_score`` = (day mean - long-run mean) / long-run standard deviation.
+
+    The table is scanned once. Each day's count, mean and population variance are
+    aggregated map-side; the long-run figures are then merged from those daily parts
+    (the pairwise update of Chan et al., exact and stable) with a window over the
+    days of one (group, column), so a unit holding a third of all rows still brings
+    only one row per day to that window. Rows without a time form a NULL day and
+    count toward the long-run figures. ``z_score`` is NULL when the long-run standard
+    deviation is NULL or 0.
+    """
+    long = (
+        df.select(*by, utc_date(time_col).alias("day"), *cols)
+        .unpivot([*by, "day"], list(cols), "feature", "value")
+        .where(present("value").isNotNull())
+    )
+    daily = long.groupBy(*by, "day", "feature").agg(
+        F.count("*").alias("cells"),
+        F.avg("value").alias("daily_mean"),
+        F.var_pop("value").alias("_daily_var_pop"),
+    )
+    w = Window.partitionBy(*by, "feature")
+    total = F.sum("cells").over(w)
+    with_mean = daily.withColumns(
+        {"_total": total, "unit_mean": F.sum(F.col("cells") * F.col("daily_mean")).over(w) / total}
+    )
+    spread = F.col("cells") * (F.col("_daily_var_pop") + (F.col("daily_mean") - F.col("unit_mean")) ** 2)
+    m2 = F.sum(spread).over(w)
+    out = with_mean.withColumn(
+        "unit_stddev", F.when(F.col("_total") > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (F.col("_total") - 1)))
+    )
+    z = F.try_divide(F.col("daily_mean") - F.col("unit_mean"), F.col("unit_stddev"))
+    return out.withColumn("z_score", F.when(F.col("unit_stddev") > 0, z)).select(
+        *by, "day", "feature", "cells", "daily_mean", "unit_mean", "unit_stddev", "z_score"
+    )

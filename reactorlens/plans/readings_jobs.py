@@ -89,6 +89,13 @@ def daily_unit_means(spark: SparkSession, root: str) -> DataFrame:
     return out.select("unit_id", "day", "rows", *MEASUREMENTS)
 
 
+def unit_sensor_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, UTC reading day and sensor channel: how far the day's mean lies from
+    the unit's own long-run mean, in long-run standard deviations, to flag a drifting
+    instrument before it leaves its plausible range."""
+    return breakdowns.sensor_drift(sensor_readings(spark, root), ["unit_id"], "read_at", MEASUREMENTS)
+
+
 def abnormal_share_by_unit(spark: SparkSession, root: str) -> DataFrame:
     """Share of labelled readings marked Abnormal, per unit with its site.
 

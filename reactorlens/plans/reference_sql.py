@@ -194,6 +194,15 @@ _DAY_LONG = "\nUNION ALL ".join(
     for c in MEASUREMENTS
 )
 
+UNIT_SENSOR_DRIFT_SQL = f"""
+WITH l AS (SELECT * FROM ({_DAY_LONG}) WHERE value IS NOT NULL AND NOT isnan(value)),
+d AS (SELECT unit_id, day, feature, count(*) AS cells, avg(value) AS daily_mean FROM l GROUP BY ALL),
+u AS (SELECT unit_id, feature, avg(value) AS unit_mean, stddev_samp(value) AS unit_stddev FROM l GROUP BY ALL)
+SELECT d.unit_id, d.day, d.feature, d.cells, d.daily_mean, u.unit_mean, u.unit_stddev,
+  CASE WHEN u.unit_stddev > 0 THEN (d.daily_mean - u.unit_mean) / u.unit_stddev END AS z_score
+FROM d JOIN u ON d.unit_id IS NOT DISTINCT FROM u.unit_id AND d.feature = u.feature
+"""
+
 CHANNEL_OUT_OF_RANGE_RATE_SQL = f"""
 WITH l AS ({_DAY_LONG}),
 t AS (
