@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reactorlens.functions import count_missing, present, utc_date
+from reactorlens.functions import count_missing, present, ratio, utc_date
 from reactorlens.operators import quality
 from reactorlens.operators.features import latest_copies
 from reactorlens.plans.current_readings import merge_latest
@@ -135,6 +135,46 @@ def class_counts_daily(spark: SparkSession, stream: DataFrame, run: StreamRun, s
     return out.select("unit_id", utc_date("window_start").alias("day"), "normal_rows", "abnormal_rows", "other_rows")
 
 
+# An hour is flagged when more than this share of its labelled readings is Abnormal.
+ABNORMAL_ALERT_SHARE = 0.5
+
+
+def _hourly_abnormal(df: DataFrame) -> DataFrame:
+    status = F.col("status")
+    return df.groupBy("unit_id", F.window("read_at", "1 hour").alias("w")).agg(
+        F.count_if(status.isin(NORMAL, ABNORMAL)).alias("labelled"),
+        F.count_if(status == ABNORMAL).alias("abnormal"),
+    ).select("unit_id", F.col("w.start").alias("window_start"), "labelled", "abnormal")
+
+
+def abnormal_share_alerts(
+    spark: SparkSession,
+    stream: DataFrame,
+    run: StreamRun,
+    source: DataFrame,
+    alert_share: float = ABNORMAL_ALERT_SHARE,
+) -> DataFrame:
+    """Per unit and hour of reading time: labelled and Abnormal readings, the Abnormal
+    share, and ``alert`` when that share exceeds ``alert_share``; late rows dropped.
+
+    Each hour is appended to ``run.output`` once the watermark closes it, so an alert
+    is raised once per unit and hour; the returned frame adds the hours still open,
+    aggregated from ``source``. An hour with no labelled reading has a NULL share and
+    no alert.
+    """
+    _finished_windows(stream, _hourly_abnormal, run)
+    schema = T.StructType(
+        [T.StructField("unit_id", T.LongType()), T.StructField("window_start", T.TimestampType())]
+        + [T.StructField(c, T.LongType()) for c in ("labelled", "abnormal")]
+    )
+    finished = _read_sink(spark, run.output, schema)
+    out = _with_open_windows(spark, finished, source, _hourly_abnormal)
+    share = ratio(F.col("abnormal"), F.col("labelled"))
+    return out.withColumns(
+        {"abnormal_share": share, "alert": F.coalesce(share > F.lit(alert_share), F.lit(False))}
+    ).select("unit_id", "window_start", "labelled", "abnormal", "abnormal_share", "alert")
+
+
 def _hourly_schema() -> T.StructType:
     return T.StructType(
         [T.StructField("unit_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
