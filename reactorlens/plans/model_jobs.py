@@ -158,7 +158,7 @@ def metrics_by_model(scored: DataFrame, positive_label: float, by: Sequence[str]
     return out.select(*by, *METRIC_COLUMNS)
 
 
-def score_test_rows(spark: SparkSession, p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def score_test_rows(p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Fit the three models on the training rows, save each under ``model_dir``, and
     return the test rows scored by every model: (model, keep..., label, prediction)."""
     scored = None
@@ -176,7 +176,7 @@ def compare(
     """Fit the three models on one shared split, keep the fitted models, and write the
     metrics table (one row per group of ``by``, positive class Normal)."""
     model_dir = new_output_dir(spark, f"{name}_models")
-    scored = score_test_rows(spark, p, model_dir, keep=[c for c in by if c != "model"])
+    scored = score_test_rows(p, model_dir, keep=[c for c in by if c != "model"])
     metrics = metrics_by_model(scored, p.labels[NORMAL], by)
     return write_table(spark, metrics, name, output)
 
