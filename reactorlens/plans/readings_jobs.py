@@ -6,10 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reactorlens.operators import box, breakdowns, correlation, evaluation, extremes, profile, quality, reshape
+from reactorlens.operators import (
+    box,
+    breakdowns,
+    correlation,
+    evaluation,
+    extremes,
+    profile,
+    quality,
+    reshape,
+    separation,
+)
 from reactorlens.operators.joins import broadcast_if_small
 from reactorlens.plans.output import write_table
-from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, READING_COLUMNS
+from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, NORMAL, READING_COLUMNS
 from reactorlens.sources.tables import reactor_units, sensor_channels, sensor_readings
 
 # The stand-in model of the rule-metric jobs: predict Normal when vibration sensor 1
@@ -89,6 +99,15 @@ def daily_unit_means(spark: SparkSession, root: str) -> DataFrame:
     return out.select("unit_id", "day", "rows", *MEASUREMENTS)
 
 
+def channel_class_separation(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor channel, the single threshold that best separates Normal from Abnormal
+    readings and its accuracy: a quick, exact measure of which sensors carry the signal.
+    ``normal_below`` tells whether Normal is predicted below the threshold or at or
+    above it."""
+    out = separation.best_threshold(sensor_readings(spark, root), MEASUREMENTS, "status", NORMAL, ABNORMAL)
+    return out.select("feature", "n", "threshold", F.col("positive_below").alias("normal_below"), "correct", "accuracy")
+
+
 def unit_sensor_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per unit, UTC reading day and sensor channel: how far the day's mean lies from
     the unit's own long-run mean, in long-run standard deviations, to flag a drifting

@@ -194,6 +194,22 @@ _DAY_LONG = "\nUNION ALL ".join(
     for c in MEASUREMENTS
 )
 
+CHANNEL_CLASS_SEPARATION_SQL = f"""
+WITH l AS (SELECT * FROM ({_LONG}) WHERE status IN ('Normal', 'Abnormal') AND value IS NOT NULL AND NOT isnan(value)),
+c AS (SELECT feature, value, count(*) FILTER (WHERE status = 'Normal') AS pos,
+        count(*) FILTER (WHERE status = 'Abnormal') AS neg FROM l GROUP BY ALL),
+s AS (SELECT feature, value,
+        coalesce(sum(pos) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pos_lt,
+        coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_lt,
+        sum(pos) OVER (PARTITION BY feature) AS pos_total, sum(neg) OVER (PARTITION BY feature) AS neg_total FROM c),
+k AS (SELECT feature, value, pos_total + neg_total AS n,
+        pos_lt + neg_total - neg_lt AS below, neg_lt + pos_total - pos_lt AS above FROM s),
+r AS (SELECT feature, n, value AS threshold, below >= above AS normal_below, greatest(below, above) AS correct,
+        row_number() OVER (PARTITION BY feature ORDER BY greatest(below, above) DESC, value ASC, below >= above DESC) AS rk
+      FROM k)
+SELECT feature, n, threshold, normal_below, correct, correct / n AS accuracy FROM r WHERE rk = 1
+"""
+
 UNIT_SENSOR_DRIFT_SQL = f"""
 WITH l AS (SELECT * FROM ({_DAY_LONG}) WHERE value IS NOT NULL AND NOT isnan(value)),
 d AS (SELECT unit_id, day, feature, count(*) AS cells, avg(value) AS daily_mean FROM l GROUP BY ALL),

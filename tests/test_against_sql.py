@@ -27,6 +27,7 @@ CASES = [
     ("top_values", profile_reports.top_values, sql.TOP_VALUES_SQL, ["status", "feature", "rank"]),
     ("channel_out_of_range_rate", readings_jobs.channel_out_of_range_rate, sql.CHANNEL_OUT_OF_RANGE_RATE_SQL,
      ["unit_id", "day", "feature"]),
+    ("channel_class_separation", readings_jobs.channel_class_separation, sql.CHANNEL_CLASS_SEPARATION_SQL, ["feature"]),
     ("unit_sensor_drift", readings_jobs.unit_sensor_drift, sql.UNIT_SENSOR_DRIFT_SQL, ["unit_id", "day", "feature"]),
     ("unit_correlation_matrix", readings_jobs.unit_correlation_matrix, sql.UNIT_CORRELATION_MATRIX_SQL,
      ["unit_id", "feature_a", "feature_b"]),
