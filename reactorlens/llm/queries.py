@@ -9,8 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reactorlens.llm import mixture, packing, pii, simhash_dedup, toxicity
+from reactorlens.llm import co_training, impact_search, language_id, mixture, packing, pii, simhash_dedup, toxicity, vector_dedup
 from reactorlens.llm.tables import keep, read
+from reactorlens.llm.vectors import is_finite
 
 
 def tokenizer_file() -> str:
@@ -60,3 +61,30 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id of its near-duplicates."""
     groups = simhash_dedup.near_duplicates(read(spark, folder, "documents"), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches by integer inner product of every vector whose id is divisible by
+    100, among all other vectors. Of rows that share an id, the least vector counts."""
+    codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    usable = read(spark, folder, "embeddings").where(is_finite("embedding") & F.col("vec_id").isNotNull())
+    index = keep(usable.groupBy("vec_id").agg(F.min(codes).alias("codes")), "vector_codes")
+    return impact_search.top_k(index, index.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.98 or more within its label, and its group."""
+    return vector_dedup.near_duplicate_vectors(read(spark, folder, "embeddings"), threshold=0.98)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its language, how sure that is, and what text and markup say alone."""
+    return language_id.identify(read(spark, folder, "pages"), read(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality, learnt from four fifths of the labelled documents."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
+    scored = co_training.score_quality(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out, F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted"))
