@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 GROUP_SEQUENCES = 2_000
 #: Words whose ids a worker remembers at most; beyond, it starts anew.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_500_000
 
 
 _CLOSING = string.punctuation.replace("'", "")
