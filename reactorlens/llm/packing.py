@@ -20,14 +20,14 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 GROUP_SEQUENCES = 2_000
 #: Words whose ids a worker remembers at most; beyond, it starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_200_000
 
 
 _CLOSING = string.punctuation.replace("'", "")
@@ -94,20 +94,20 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
     end = end_id.to_bytes(4, "little")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             words = _words(definition.value)
-            for block in range(0, len(rows), 500):
-                out = []
-                for doc_id, text in zip(rows["doc_id"].iloc[block : block + 500], rows["text"].iloc[block : block + 500]):
+            for at in range(0, len(rows), 256):
+                part, out = rows.slice(at, 256), []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                     ids = token_ids(text, words) + end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[at : at + 4 * capacity]
-                        out.append((None if pd.isna(doc_id) else int(doc_id), piece, at // 4, len(part) // 4, part))
-                made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
-                yield made.astype({"doc_id": "Int64"})
+                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        cut_ids = ids[start : start + 4 * capacity]
+                        out.append((doc_id, piece, start // 4, len(cut_ids) // 4, cut_ids))
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -203,16 +203,16 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     dealt = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("nth"))
     dealt = dealt.withColumn("group", F.pmod(F.xxhash64("nth"), F.lit(groups)))
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("nth", ignore_index=True)
-        lengths = rows["length"].tolist()
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("nth")
+        lengths = rows["length"].to_pylist()
         bins = improve(best_fit(lengths, capacity), lengths, capacity)
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for n, items in enumerate(bins):
             sequence[items] = n
             offset[items] = np.cumsum([0, *(lengths[i] for i in items[:-1])])
-        base = int(rows["group"].iloc[0]) << 32 if len(rows) else 0
-        return pd.DataFrame({"row": rows["row"], "sequence_id": sequence + base, "offset": offset})
+        sequence += rows["group"][0].as_py() << 32
+        return pa.table({"row": rows["row"], "sequence_id": sequence, "offset": offset})
 
     schema = f"row {dealt.schema['row'].dataType.simpleString()}, sequence_id long, offset long"
-    return dealt.groupBy("group").applyInPandas(place, schema).select("row.*", "sequence_id", "offset")
+    return dealt.groupBy("group").applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
