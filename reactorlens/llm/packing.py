@@ -204,6 +204,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     dealt = dealt.withColumn("group", F.pmod(F.xxhash64("nth"), F.lit(groups)))
 
     def place(rows: pa.Table) -> pa.Table:
+        _tokenizers.clear()  # texts are tokenised by now; the remembered words only take memory
         rows = rows.sort_by("nth")
         lengths = rows["length"].to_pylist()
         bins = improve(best_fit(lengths, capacity), lengths, capacity)
