@@ -104,6 +104,8 @@ def sensor_drift(df: DataFrame, by: Sequence[str], time_col: str, cols: Sequence
         F.count("*").alias("cells"),
         F.avg("value").alias("daily_mean"),
         F.var_pop("value").alias("_daily_var_pop"),
+        F.min("value").alias("_least"),
+        F.max("value").alias("_most"),
     )
     w = Window.partitionBy(*by, "feature")
     total = F.sum("cells").over(w)
@@ -111,7 +113,8 @@ def sensor_drift(df: DataFrame, by: Sequence[str], time_col: str, cols: Sequence
         {"_total": total, "unit_mean": F.sum(F.col("cells") * F.col("daily_mean")).over(w) / total}
     )
     spread = F.col("cells") * (F.col("_daily_var_pop") + (F.col("daily_mean") - F.col("unit_mean")) ** 2)
-    m2 = F.sum(spread).over(w)
+    # A sensor stuck at one value has deviation 0, not the rounding noise of merged means.
+    m2 = F.when(F.min("_least").over(w) < F.max("_most").over(w), F.sum(spread).over(w)).otherwise(0.0)
     out = with_mean.withColumn(
         "unit_stddev", F.when(F.col("_total") > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (F.col("_total") - 1)))
     )

@@ -17,10 +17,6 @@ from reactorlens.functions import all_present, present
 from reactorlens.functions.sql_text import exprs, quote, text, unfold
 
 
-def _r(sxy, sxx, syy):
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
-
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """r for every ordered pair of ``cols`` over rows where all of them are present.
 
@@ -29,7 +25,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     """
     cols = list(cols)
     complete = df.where(all_present(cols))
-    aggs = [f"var_pop({quote(c)}) AS v__{i}" for i, c in enumerate(cols)]
+    # Merged variances of a constant column can keep rounding noise; equal extremes can't.
+    aggs = [
+        f"IF(min({quote(c)}) < max({quote(c)}), var_pop({quote(c)}), NULL) AS v__{i}" for i, c in enumerate(cols)
+    ]
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
             aggs.append(f"covar_pop({quote(cols[i])}, {quote(cols[j])}) AS c__{i}__{j}")
@@ -50,11 +49,13 @@ def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
     aggs = []
     for k, (a, b) in enumerate(pairs):
         x, y = present(a), present(b)
+        both = x.isNotNull() & y.isNotNull()
         aggs += [
             F.regr_count(y, x).alias(f"n__{k}"),
             F.regr_sxy(y, x).alias(f"sxy__{k}"),
             F.regr_sxx(y, x).alias(f"sxx__{k}"),
             F.regr_syy(y, x).alias(f"syy__{k}"),
+            *[(F.min(F.when(both, c)) < F.max(F.when(both, c))).alias(f"{name}__{k}") for name, c in (("x_varies", x), ("y_varies", y))],
         ]
     agg = df.agg(*aggs)
     rows = F.array(
@@ -63,7 +64,10 @@ def pair_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
                 F.lit(a).alias("feature_a"),
                 F.lit(b).alias("feature_b"),
                 F.col(f"n__{k}").alias("n"),
-                _r(F.col(f"sxy__{k}"), F.col(f"sxx__{k}"), F.col(f"syy__{k}")).alias("r"),
+                F.when(
+                    F.col(f"x_varies__{k}") & F.col(f"y_varies__{k}"),
+                    F.try_divide(F.col(f"sxy__{k}"), F.sqrt(F.col(f"sxx__{k}") * F.col(f"syy__{k}"))),
+                ).alias("r"),
             )
             for k, (a, b) in enumerate(pairs)
         ]

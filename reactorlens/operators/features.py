@@ -50,8 +50,9 @@ def label_order(df: DataFrame, class_col: str = "status") -> DataFrame:
 
 
 def label_expr(mapping: dict[str, float], class_col: str = "status") -> Column:
-    """CASE expression mapping class names to labels (the class list is tiny)."""
-    expr = None
+    """CASE expression mapping class names to labels (the class list is tiny); NULL for
+    every row if there are no classes."""
+    expr = None if mapping else F.lit(None).cast("double")
     for name, label in mapping.items():
         cond = F.col(class_col) == F.lit(name)
         expr = F.when(cond, F.lit(float(label))) if expr is None else expr.when(cond, F.lit(float(label)))
@@ -60,7 +61,7 @@ def label_expr(mapping: dict[str, float], class_col: str = "status") -> Column:
 
 def class_expr(mapping: dict[str, float], prediction_col: str = "prediction") -> Column:
     """Inverse of ``label_expr``: predicted label back to the class name."""
-    expr = None
+    expr = None if mapping else F.lit(None).cast("string")
     for name, label in mapping.items():
         cond = F.col(prediction_col) == F.lit(float(label))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
@@ -86,7 +87,8 @@ def feature_array(cols: Sequence[str]) -> Column:
 
 def stddevs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample standard deviation of each column in one aggregation (one row)."""
-    return df.agg(F.count("*").alias("n"), *[F.stddev_samp(c).alias(c) for c in cols])
+    constant = lambda c: (F.count(c) > 1) & (F.min(c) == F.max(c))  # exactly 0, free of rounding noise
+    return df.agg(F.count("*").alias("n"), *[F.when(constant(c), 0.0).otherwise(F.stddev_samp(c)).alias(c) for c in cols])
 
 
 def scaled_array(cols: Sequence[str], sd: dict[str, float | None]) -> Column:

@@ -5,18 +5,19 @@ nor a window over the whole group is safe: both put every value of the group int
 task. Instead the rank is located in bounded steps:
 
 1. One aggregation gives each group's count ``n`` and approximate quantiles just
-   below and above each wanted probability (Spark's quantile sketch bounds the
-   rank error by n/accuracy), a value interval that should contain the answer.
-2. When a group is tiny, the interval is the whole group and step 4 follows.
-   Otherwise one pass counts the values below and inside each interval. An interval
-   that does not hold the rank (the sketch missed) falls back to the whole group.
-3. While an interval still holds more than ``limit`` values, one pass splits it
-   into equal-width buckets and keeps the bucket holding the rank.
-4. The values left inside each interval, at most ``limit`` per target, are counted
-   per distinct value and ranked with a window, which is now bounded.
-
-Steps 1-3 collect only per-target summaries (at most targets x buckets rows) to the
-driver; the values themselves never leave the executors.
+   below and above each wanted probability: a low and a high value that should enclose
+   the answer.
+2. One pass counts, for each target, the values below the low one, equal to it, between
+   the two, and equal to the high one. If the rank falls on one of the two, that is the
+   answer. Otherwise it lies in an open interval that holds neither.
+3. While such an interval holds more than ``limit`` values, quantiles are taken within
+   it and step 2 is repeated. Each pass rules out at least one distinct value, and nearly
+   always all but a small share, whatever the values are (spikes, ties, infinities).
+4. The values left, at most ``limit`` per target, are counted per distinct value and
+   ranked with a window, which is now bounded.
+
+Steps 1-3 collect only per-target summaries to the driver; the values themselves never
+leave the executors.
 """
 
 from __future__ import annotations
@@ -64,17 +65,14 @@ def order_statistics(
     targets: Sequence[RankTarget],
     *,
     limit: int = 2_000_000,
-    buckets: int = 4096,
     accuracy: int = 10_000,
-    tiny: int = 20_000,
 ) -> DataFrame:
     """Exact value at each target rank, per group.
 
     ``values`` holds the group ``keys`` and a non-NULL, non-NaN double ``value``.
     Returns one row per group with at least one value and per target: the keys, ``n``,
-    ``target`` (the target's name), ``rank`` and ``value``. Groups of at most ``tiny``
-    values skip the bracket check and rank all their values; at most ``limit``
-    candidates per target ever reach the final window.
+    ``target`` (the target's name), ``rank`` and ``value``. At most ``limit`` candidates
+    per target ever reach the final window.
 
     The driver only ever holds per-group, per-target summaries; the number of groups
     must therefore be small next to the data (classes, units, features), which is what
@@ -110,34 +108,13 @@ def order_statistics(
         ),
     ).collect()
 
-    state: list[dict] = []
-    for r in target_rows:
-        d = r.asDict()
-        if d["n"] <= min(tiny, limit):
-            d["lo"], d["hi"] = -math.inf, math.inf
-            d["below"], d["inside"] = 0, d["n"]
-        else:
-            d["below"], d["inside"] = None, None
-        d["value"] = None
-        state.append(d)
-
-    # Step 2: verify the sketch brackets of large groups.
-    large = [d for d in state if d["below"] is None]
-    if large:
-        counted = _bracket_counts(spark, values, keys, large)
-        for d in large:
-            below, inside, vmin, vmax = counted[_tkey(d, keys)]
-            if below < d["rank"] <= below + inside:
-                d["below"], d["inside"], d["lo"], d["hi"] = below, inside, vmin, vmax
-            else:
-                d["lo"], d["hi"], d["below"], d["inside"] = -math.inf, math.inf, 0, d["n"]
-
-    # Step 3: narrow intervals that are still too wide.
-    while True:
+    state = [r.asDict() | {"after": None, "until": None, "below": 0, "inside": r["n"], "value": None} for r in target_rows]
+    wide = state
+    while wide:
+        _narrow(spark, values, keys, wide)
         wide = [d for d in state if d["value"] is None and d["inside"] > limit]
-        if not wide:
-            break
-        _narrow(spark, values, keys, wide, buckets)
+        if wide:
+            _bracket(spark, values, keys, wide, accuracy)
 
     # Step 4: rank the bounded candidates with a window.
     open_targets = [d for d in state if d["value"] is None]
@@ -152,9 +129,7 @@ def order_statistics(
         ))
     if open_targets:
         tdf = _targets_frame(spark, values, keys, open_targets)
-        cand = keyed_join(values, tdf, keys, known_rows=len(open_targets)).where(
-            (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-        )
+        cand = keyed_join(values, tdf, keys, known_rows=len(open_targets)).where(_INSIDE)
         counts = cand.groupBy(*keys, "n", "target", "rank", "below", "value").agg(F.count("*").alias("c"))
         w = Window.partitionBy(*keys, "target").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         ranked = counts.withColumn("upto", F.col("below") + F.sum("c").over(w))
@@ -171,6 +146,11 @@ def order_statistics(
     return out
 
 
+#: A target's enclosing values and the open interval that its rank lies in.
+_BOUNDS = ("lo", "hi", "after", "until")
+_INSIDE = "(after IS NULL OR value > after) AND (until IS NULL OR value < until)"
+
+
 def _tkey(d: dict, keys: Sequence[str]) -> tuple:
     return tuple(d[k] for k in keys) + (d["target"],)
 
@@ -198,56 +178,43 @@ def _targets_frame(spark: SparkSession, values: DataFrame, keys: Sequence[str],
             T.StructField("n", T.LongType(), False),
             T.StructField("target", T.StringType(), False),
             T.StructField("rank", T.LongType(), False),
-            T.StructField("lo", T.DoubleType(), False),
-            T.StructField("hi", T.DoubleType(), False),
             T.StructField("below", T.LongType(), False),
+            *[T.StructField(name, T.DoubleType(), True) for name in _BOUNDS],
         ]
     )
     data = [
-        tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], float(d["lo"]), float(d["hi"]), d["below"])
+        tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], d["below"], *(d[b] for b in _BOUNDS))
         for d in rows
     ]
     return local_frame(spark, schema, data)
 
 
-def _bracket_counts(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict]) -> dict:
-    tdf = _targets_frame(spark, values, keys, [dict(d, below=0) for d in rows])
-    joined = keyed_join(values, tdf, keys, known_rows=len(rows))
-    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    agg = joined.groupBy(*keys, "target").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if(inside).alias("inside"),
-        F.min(F.when(inside, F.col("value"))).alias("vmin"),
-        F.max(F.when(inside, F.col("value"))).alias("vmax"),
-    )
-    return {
-        tuple(r[k] for k in keys) + (r["target"],): (r["below"], r["inside"], r["vmin"], r["vmax"])
-        for r in agg.collect()
-    }
-
-
-def _narrow(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict], buckets: int) -> None:
-    """One pass: split each interval into equal-width buckets and keep the one holding the rank."""
-    tdf = _targets_frame(spark, values, keys, rows)
-    joined = keyed_join(values, tdf, keys, known_rows=len(rows)).where(
-        (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    )
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.lit(buckets - 1), F.floor((F.col("value") - F.col("lo")) / width * buckets))
-    ).cast("int")
-    hist = joined.groupBy(*keys, "target", bucket.alias("b")).agg(
-        F.count("*").alias("c"), F.min("value").alias("vmin"), F.max("value").alias("vmax")
-    )
-    by_target: dict[tuple, list] = {}
-    for r in hist.collect():
-        by_target.setdefault(tuple(r[k] for k in keys) + (r["target"],), []).append(r)
+def _bracket(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict], accuracy: int) -> None:
+    """One pass: quantiles within each open interval, of which the two around the rank are kept."""
+    joined = keyed_join(values, _targets_frame(spark, values, keys, rows), keys, known_rows=len(rows)).where(_INSIDE)
+    steps = 256
+    grid = F.percentile_approx("value", [i / steps for i in range(steps + 1)], accuracy).alias("grid")
+    found = {tuple(r[k] for k in keys) + (r["target"],): r["grid"] for r in joined.groupBy(*keys, "target").agg(grid).collect()}
+    for d in rows:
+        at = (d["rank"] - d["below"]) / d["inside"] * steps
+        grid = found[_tkey(d, keys)]
+        d["lo"], d["hi"] = grid[max(0, math.ceil(at) - 2)], grid[min(steps, math.floor(at) + 2)]
+
+
+def _narrow(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict]) -> None:
+    """One pass: find which part of its interval holds each rank: below ``lo``, equal to it,
+    between, equal to ``hi``, or above."""
+    joined = keyed_join(values, _targets_frame(spark, values, keys, rows), keys, known_rows=len(rows)).where(_INSIDE)
+    parts = ("value < lo", "value = lo", "value > lo AND value < hi", "value = hi AND hi > lo", "value > hi")
+    counts = joined.groupBy(*keys, "target").agg(*[F.count_if(F.expr(p)).alias(f"part_{i}") for i, p in enumerate(parts)])
+    found = {tuple(r[k] for k in keys) + (r["target"],): r for r in counts.collect()}
     for d in rows:
-        below = d["below"]
-        for r in sorted(by_target[_tkey(d, keys)], key=lambda r: r["b"]):
-            if below + r["c"] >= d["rank"]:
-                d["lo"], d["hi"], d["below"], d["inside"] = r["vmin"], r["vmax"], below, r["c"]
-                if r["vmin"] == r["vmax"]:
-                    d["value"] = r["vmin"]
+        lo, hi = d["lo"], d["hi"]
+        # For each part, the answer if it is one value, else the new open interval.
+        meaning = ((None, d["after"], lo), (lo, None, None), (None, lo, hi), (hi, None, None), (None, hi, d["until"]))
+        for i, (value, after, until) in enumerate(meaning):
+            inside = found[_tkey(d, keys)][f"part_{i}"]
+            if d["below"] + inside >= d["rank"]:
+                d |= {"value": value, "after": after, "until": until, "inside": inside}
                 break
-            below += r["c"]
+            d["below"] += inside

@@ -9,7 +9,6 @@ profile costs one scan for them plus one for the modes.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -271,10 +270,6 @@ def approx_distinct(df: DataFrame, by: Sequence[str], cols: Sequence[str], rsd:
     return unfold(agg, by, rows)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def quantiles_by(df: DataFrame, by: Sequence[str], cols: Sequence[str], probabilities: Mapping[str, float],
                  accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Long per group and column: n (non-missing cells) and approximate quantiles;

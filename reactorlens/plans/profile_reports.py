@@ -7,7 +7,6 @@ DataFrame; jobs whose report is a table of record also write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reactorlens.operators import profile
 from reactorlens.plans.output import write_table
@@ -86,11 +85,6 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_distinct(sensor_readings(spark, root), _BY, MEASUREMENTS)
 
 
-def group_sizes(df: DataFrame) -> DataFrame:
-    """Row count per class (a helper for reports that show group sizes)."""
-    return df.groupBy(*_BY).agg(F.count("*").alias("rows"))
-
-
 def group_median_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact median of each measurement per class: the value at rank ceil(n/2)."""
     df = sensor_readings(spark, root)

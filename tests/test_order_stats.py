@@ -33,19 +33,19 @@ def test_interpolated_box_quartiles(spark):
     assert (row["q1"], row["median"], row["q3"]) == (2.25, 3.5, 4.75)
 
 
-@pytest.mark.parametrize("tiny,limit,buckets", [(0, 10_000, 64), (0, 50, 16), (0, 5, 4)])
-def test_refinement_matches_brute_force(spark, tiny, limit, buckets):
+@pytest.mark.parametrize("limit,accuracy", [(10_000, 10_000), (50, 10_000), (5, 10_000), (2, 20)])
+def test_refinement_matches_brute_force(spark, limit, accuracy):
     rng = random.Random(7)
     rows = []
     groups = {"hot": 3000, "cold": 300, None: 40}
     for g, n in groups.items():
         for _ in range(n):
             # Repeated values (a stuck sensor), spikes and ordinary readings.
-            v = rng.choice([5.0, 5.0, 0.0, rng.gauss(10, 3), rng.gauss(10, 3) * 30])
+            v = rng.choice([5.0, 5.0, 0.0, rng.gauss(10, 3), rng.gauss(10, 3) * 30, 1e308, -1e308, math.inf, -math.inf])
             rows.append((g, v))
     df = _values(spark, rows)
     targets = [ceil_rank(f"p{p}", p) for p in (0.01, 0.25, 0.5, 0.75, 0.99, 1.0)]
-    got = order_statistics(df, ["g"], targets, tiny=tiny, limit=limit, buckets=buckets).collect()
+    got = order_statistics(df, ["g"], targets, limit=limit, accuracy=accuracy).collect()
     by_group: dict = {}
     for g, v in rows:
         by_group.setdefault(g, []).append(v)
@@ -59,6 +59,6 @@ def test_refinement_matches_brute_force(spark, tiny, limit, buckets):
 def test_order_statistics_ignores_row_order(spark):
     rows = [("a", float(i % 97)) for i in range(2000)]
     df = _values(spark, rows)
-    a = order_statistics(df, ["g"], [ceil_rank("m", 0.5)], tiny=0, limit=100).collect()[0]["value"]
-    b = order_statistics(df.repartition(7).orderBy(F.rand(3)), ["g"], [ceil_rank("m", 0.5)], tiny=0, limit=100).collect()[0]["value"]
+    a = order_statistics(df, ["g"], [ceil_rank("m", 0.5)], limit=100).collect()[0]["value"]
+    b = order_statistics(df.repartition(7).orderBy(F.rand(3)), ["g"], [ceil_rank("m", 0.5)], limit=100).collect()[0]["value"]
     assert a == b == _exact([v for _, v in rows], 0.5)
