@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,7 +23,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.match(r"local(\[|$)", master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     value = tempfile.mkdtemp(prefix="reactorlens-")
     spark.sparkContext.setCheckpointDir(value)

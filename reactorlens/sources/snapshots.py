@@ -2,10 +2,10 @@
 
 A table that is replaced or merged (the ingested readings, the current-readings
 table) is stored as ``<root>/v00000001``, ``<root>/v00000002``, ... Each update
-writes a whole new snapshot next to the old ones, and Spark's ``_SUCCESS`` marker
-commits it; readers always take the newest committed snapshot. Nothing is deleted or
-rewritten in place, so a failed or repeated update leaves the current snapshot as it
-was. Listing goes through the Hadoop file system of the path, so the same code works
+writes a whole new snapshot next to the old ones, and an empty ``_COMMITTED`` file, made once
+the data is written, commits it (some clusters don't write Spark's ``_SUCCESS``); readers always take the newest
+committed snapshot. Nothing is deleted or rewritten in place, so a failed or repeated
+update leaves the current snapshot as it was. Listing goes through the Hadoop file system of the path, so the same code works
 on a local folder, HDFS or an object store.
 """
 
@@ -16,6 +16,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{8})$")
+#: Written by :func:`commit`; Spark's own marker counts too, where the cluster writes it.
+_MARKER, _SPARK_MARKER = "_COMMITTED", "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,8 +36,8 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         m = _VERSION.match(name)
         if m and status.isDirectory():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+            if any(fs.exists(path(status.getPath(), marker)) for marker in (_MARKER, _SPARK_MARKER)):
                 out.append(int(m.group(1)))
     return sorted(out)
 
@@ -73,4 +75,5 @@ def commit(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, _MARKER), False).close()
     return path

@@ -11,7 +11,7 @@ import pytest
 
 from reactorlens.plans import current_readings, file_jobs
 from reactorlens.schema import MEASUREMENTS, READING_COLUMNS, SOURCE_HEADER
-from reactorlens.sources import csv_drops
+from reactorlens.sources import csv_drops, snapshots
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 _NUM = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -143,3 +143,16 @@ def test_merge_keeps_latest_copy_and_is_idempotent(spark):
     assert out == {1: 10.0, 2: 2.0, 3: 3.0}
     again = {r["reading_id"]: r["power_range_sensor_1"] for r in current_readings.merge_latest(spark, newer_and_older, store).collect()}
     assert again == out
+
+
+def test_snapshot_counts_only_once_marked(spark, tmp_path):
+    root = str(tmp_path / "store")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        snapshots.commit(spark, root, spark.range(3))
+        spark.range(9).write.parquet(snapshots.version_path(root, 2))  # a run that ended before its marker
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert snapshots.committed_versions(spark, root) == [1]
+    assert snapshots.read_current(spark, root).count() == 3
+    assert snapshots.commit(spark, root, spark.range(4)) == snapshots.version_path(root, 3)
