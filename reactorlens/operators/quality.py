@@ -98,11 +98,14 @@ def duplicates(df: DataFrame, key: str, version_cols: Sequence[str], order_col:
     (all columns compared, NULL equal to NULL and NaN to NaN) and the first and last
     ``order_col``.
 
-    The rows are hash-partitioned by ``key`` once; both aggregations (collapse
-    identical copies, grouping NULLs and NaNs as equal, then count what is left) run
-    on that partitioning, so the table is shuffled a single time.
+    Repeated keys are found from the key alone, counted before the shuffle. Only their
+    rows are then compared, grouping NULLs and NaNs as equal, so the other columns of the
+    rest of the table are never moved.
     """
-    per_version = df.repartition(key).groupBy(key, *[c for c in version_cols if c != key]).agg(
+    repeated = df.groupBy(F.col(key).alias("_repeated")).count().where("count > 1").select("_repeated")
+    repeated = broadcast_if_small(repeated)
+    rows = df.join(repeated, df[key].eqNullSafe(repeated["_repeated"]), "left_semi")
+    per_version = rows.groupBy(key, *[c for c in version_cols if c != key]).agg(
         F.count("*").alias("_copies"),
         F.min(order_col).alias("_first"),
         F.max(order_col).alias("_last"),

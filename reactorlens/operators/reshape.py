@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ def select_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def filter_class(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose class column equals ``value`` exactly; NULL never matches.
+def filter_class(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
+    """Rows where every column named in ``conditions`` equals its value exactly; NULL never
+    matches. A scored table's true positives, say, are two conditions.
 
-    The equality is a plain Column predicate, so it is pushed into the Parquet scan.
+    The equalities are plain predicates, so they are pushed into the Parquet scan.
     """
-    return df.where(F.col(column) == F.lit(value))
+    return df.where(reduce(and_, [F.col(c) == F.lit(v) for c, v in conditions.items()], F.lit(True)))

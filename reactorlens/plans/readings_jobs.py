@@ -246,7 +246,7 @@ def select_features(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_of_class(spark: SparkSession, root: str, status: str = ABNORMAL) -> DataFrame:
     """Every stored row of one class (default Abnormal), all columns unchanged."""
-    return reshape.filter_class(sensor_readings(spark, root), "status", status)
+    return reshape.filter_class(sensor_readings(spark, root), {"status": status})
 
 
 def to_long(spark: SparkSession, root: str) -> DataFrame:
