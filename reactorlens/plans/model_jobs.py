@@ -75,8 +75,7 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_stddevs(spark: SparkSession, root: str) -> DataFrame:
     """Sample standard deviation of each measurement over the labelled set."""
-    p = _prepared(spark, root)
-    sd = features.stddevs(p.table, MEASUREMENTS)
+    sd = features.stddevs(features.labelled_set(sensor_readings(spark, root), MEASUREMENTS), MEASUREMENTS)
     rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col("n"), F.col(c).alias("stddev")) for c in MEASUREMENTS])
     return sd.select(F.inline(rows))
 
@@ -114,10 +113,14 @@ def _predictions(p: Prepared, model: PipelineModel, scored: DataFrame) -> DataFr
     return out.select("reading_id", "status", features.class_expr(p.labels).alias("predicted_status"))
 
 
+def _fit(p: Prepared, name: str) -> PipelineModel:
+    """The network's result depends on how its rows are grouped, so they are dealt by key."""
+    return models.fit(name, models.dealt_by_key(p.train, "reading_id") if name == "mlp" else p.train, MEASUREMENTS)
+
+
 def _fit_and_predict(spark: SparkSession, root: str, name: str) -> DataFrame:
     p = _prepared(spark, root)
-    model = models.fit(name, p.train, MEASUREMENTS)
-    return _predictions(p, model, p.test)
+    return _predictions(p, _fit(p, name), p.test)
 
 
 def decision_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -138,10 +141,12 @@ def mlp(spark: SparkSession, root: str) -> DataFrame:
 def preview_predictions(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The decision tree's predictions for the ``n`` test readings with the smallest key.
 
-    The limit is the report itself: a top-n by key, which Spark runs as a per-task
-    top-n followed by a merge of n rows per task, not a full sort.
+    Only these are scored. They are found as a per-task top-n followed by a merge of n rows
+    per task, not by a full sort.
     """
-    return decision_tree(spark, root).orderBy("reading_id").limit(n)
+    p = _prepared(spark, root)
+    first = p.test.orderBy("reading_id").limit(n)
+    return _predictions(p, _fit(p, "decision_tree"), first).orderBy("reading_id")
 
 
 METRIC_COLUMNS = (
@@ -163,7 +168,7 @@ def score_test_rows(p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> Da
     return the test rows scored by every model: (model, keep..., label, prediction)."""
     scored = None
     for model_name in models.MODEL_NAMES:
-        fitted = models.fit(model_name, p.train, MEASUREMENTS)
+        fitted = _fit(p, model_name)
         fitted.write().save(f"{model_dir}/{model_name}")
         one = fitted.transform(p.test).select(F.lit(model_name).alias("model"), *keep, "label", "prediction")
         scored = one if scored is None else scored.unionByName(one)
