@@ -104,13 +104,15 @@ def _with_open_windows(spark: SparkSession, finished: DataFrame, source: DataFra
     Windows close in time order, so every window starting after the newest finished
     one is still open; those are aggregated in batch from the rows read so far.
     """
-    last = finished.agg(F.max("window_start")).first()[0]
+    # As a number: a Python time would be ambiguous in the hour that autumn repeats.
+    micros = finished.agg(F.unix_micros(F.max("window_start"))).first()[0]
     tail = kept_rows(source)
-    if last is not None:
-        tail = tail.where(F.col("read_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    if micros is not None:
+        last = F.timestamp_micros(F.lit(micros))
+        tail = tail.where(F.col("read_at") >= last + F.expr("INTERVAL 1 HOUR"))
     open_windows = aggregate(tail)
-    if last is not None:
-        open_windows = open_windows.where(F.col("window_start") > F.lit(last))
+    if micros is not None:
+        open_windows = open_windows.where(F.col("window_start") > last)
     return finished.unionByName(open_windows)
 
 
