@@ -15,8 +15,9 @@ Positions are code points, the end exclusive. A null text is empty.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ _LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "һ": "h",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "α": "a", "ο": "o", "ρ": "p", "ν": "v", "ι": "i", "κ": "k", "Α": "A", "Β": "B", "Ε": "E", "Ο": "O", "Τ": "T",
-    "․": ".", "。": ".", "‐": "-", "‑": "-", "–": "-", "−": "-", " ": " ", " ": " ", " ": " ",
+    "․": ".", "。": ".", "‐": "-", "‑": "-", "–": "-", "−": "-", "\u00a0": " ", "\u2009": " ", "\u202f": " ",
 }
 #: Full-width forms of the printable ASCII characters, and Arabic-Indic digits.
 _FOLD = str.maketrans(_LOOK_ALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)} | {chr(0x660 + d): str(d) for d in range(10)})
@@ -84,8 +85,8 @@ _SIGN = {"at": "@", "dot": ".", "punkt": ".", "point": ".", "punto": ".", "arrob
 #: A bracketed word counts alone; bare ones only in the form name at host dot ending, with an
 #: ending that plain words of a sentence rarely are.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|ch|at|example|test"
-_BRACKETED = re.compile(r"\s*[\[({<]\s*(at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]\s*", re.I)
-_BARE = re.compile(rf"\b[A-Za-z0-9._%+-]+( at | arroba |@)[A-Za-z0-9-]+(?:(?: dot | punto | punkt |\.)[A-Za-z0-9-]+)*?( dot | punto | punkt )(?:{_ENDINGS})\b", re.I)
+_BRACKETED = re.compile(r"(?<!\s)\s*+[\[({<]\s*(at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]\s*", re.I)
+_BARE = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++( at | arroba |@)[A-Za-z0-9-]+(?:(?: dot | punto | punkt |\.)[A-Za-z0-9-]+)*?( dot | punto | punkt )(?:{_ENDINGS})\b", re.I)
 _BARE_SIGN = re.compile(r" (at|arroba|dot|punto|punkt) ", re.I)
 _PLUS = re.compile(r"\bplus (?=[0-9])", re.I)
 _HINT = re.compile(r"[\[({<]\s*(?:at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]| (?:dot|punto|punkt) |\bplus [0-9]", re.I)
@@ -161,7 +162,8 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     if mapped.text == text:
         return plain, plain
     found = [(kind, *mapped.source(start, end)) for kind, start, end in plain_spans(mapped.text)]
-    new = [s for s in found if not any(s[1] < p[2] and p[1] < s[2] for p in plain)]
+    starts, reached = [p[1] for p in plain], [0, *accumulate((p[2] for p in plain), max)]
+    new = [s for s in found if reached[bisect_left(starts, s[2])] <= s[1]]
     return plain, sorted(plain + new, key=order)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -121,3 +122,10 @@ def test_page_language_weighs_all_evidence(spark, docs):
     by_page = {r["page_id"]: r["language"] for r in found}
     assert len(found) == len(rows)
     assert by_page[20] == "de" and by_page[21] == "en" and by_page[0] == "de"
+
+
+@pytest.mark.parametrize("long", ["a." * 100_000, " " * 200_000, "1" * 200_000, "+1(" * 60_000, "one " * 50_000, "a@" * 100_000, "1.2." * 50_000])
+def test_long_runs_take_no_longer_than_their_length(long):
+    started = time.process_time()
+    pii.redact(long + " [at] x dot com " + long)
+    assert time.process_time() - started < 20
