@@ -114,7 +114,7 @@ def prepare_drops(spark: SparkSession, root: str, name: str) -> Prepared:
     complete = parsed_drops(spark, root).where(all_present(MEASUREMENTS))
     table = write_table(spark, complete.withColumn("split", _file_split()), name)
     labels = class_labels(table)
-    return Prepared(table.withColumn("label", features.label_expr(labels)), labels)
+    return Prepared(table.withColumn("label", features.label_expr(labels)), labels, key=("file_name", "line_no"))
 
 
 def file_classifier_comparison(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -25,10 +25,12 @@ from reactorlens.sources.tables import sensor_readings
 
 @dataclass
 class Prepared:
-    """The labelled set as a written table, and its class-to-label mapping."""
+    """The labelled set as a written table, its class-to-label mapping, and the columns
+    that tell its rows apart."""
 
     table: DataFrame
     labels: dict[str, float]
+    key: Sequence[str] = ("reading_id",)
 
     @property
     def train(self) -> DataFrame:
@@ -115,7 +117,7 @@ def _predictions(p: Prepared, model: PipelineModel, scored: DataFrame) -> DataFr
 
 def _fit(p: Prepared, name: str) -> PipelineModel:
     """The network's result depends on how its rows are grouped, so they are dealt by key."""
-    return models.fit(name, models.dealt_by_key(p.train, "reading_id") if name == "mlp" else p.train, MEASUREMENTS)
+    return models.fit(name, models.dealt_by_key(p.train, p.key) if name == "mlp" else p.train, MEASUREMENTS)
 
 
 def _fit_and_predict(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -163,14 +165,22 @@ def metrics_by_model(scored: DataFrame, positive_label: float, by: Sequence[str]
     return out.select(*by, *METRIC_COLUMNS)
 
 
-def score_test_rows(p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def score_test_rows(spark: SparkSession, p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Fit the three models on the training rows, save each under ``model_dir``, and
-    return the test rows scored by every model: (model, keep..., label, prediction)."""
+    return the test rows scored by every model: (model, keep..., label, prediction).
+
+    Vectors and scaling are prepared once and written; all fits and scores read them.
+    """
+    prepared = models.preparation(MEASUREMENTS).fit(models.dealt_by_key(p.train, p.key))
+    vectors = prepared.transform(p.table).select(*{*p.key, *keep}, "split", "label", "features", "scaled_features")
+    vectors = write_table(spark, vectors, "model_vectors")
+    train = models.dealt_by_key(vectors.where(F.col("split") == "train"), p.key)
+    test = vectors.where(F.col("split") == "test")
     scored = None
-    for model_name in models.MODEL_NAMES:
-        fitted = _fit(p, model_name)
-        fitted.write().save(f"{model_dir}/{model_name}")
-        one = fitted.transform(p.test).select(F.lit(model_name).alias("model"), *keep, "label", "prediction")
+    for name in models.MODEL_NAMES:
+        fitted = models.classifier(name, len(MEASUREMENTS)).fit(train)
+        models.joined(name, prepared, fitted).write().save(f"{model_dir}/{name}")
+        one = fitted.transform(test).select(F.lit(name).alias("model"), *keep, "label", "prediction")
         scored = one if scored is None else scored.unionByName(one)
     return scored
 
@@ -181,7 +191,7 @@ def compare(
     """Fit the three models on one shared split, keep the fitted models, and write the
     metrics table (one row per group of ``by``, positive class Normal)."""
     model_dir = new_output_dir(spark, f"{name}_models")
-    scored = score_test_rows(p, model_dir, keep=[c for c in by if c != "model"])
+    scored = score_test_rows(spark, p, model_dir, keep=[c for c in by if c != "model"])
     metrics = metrics_by_model(scored, p.labels[NORMAL], by)
     return write_table(spark, metrics, name, output)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reactorlens.plans import model_jobs
+from reactorlens.plans import file_jobs, model_jobs
 
 FLOOR = 0.9
 
@@ -40,3 +40,11 @@ def test_preview_shows_the_first_readings_of_the_tree(spark, sf001):
     preview = model_jobs.preview_predictions(spark, sf001).collect()
     assert [r["reading_id"] for r in preview] == sorted(whole)[:20]
     assert all(whole[r["reading_id"]] == (r["status"], r["predicted_status"]) for r in preview)
+
+
+@pytest.mark.parametrize("job", [model_jobs.classifier_comparison, file_jobs.file_classifier_comparison])
+def test_comparison_reports_three_good_models_on_one_test_set(spark, sf001, job):
+    rows = {r["model"]: r for r in job(spark, sf001).collect()}
+    assert set(rows) == {"decision_tree", "linear_svm", "mlp"}
+    assert len({r["test_rows"] for r in rows.values()}) == 1
+    assert all(r["accuracy"] > 0.85 for r in rows.values())
