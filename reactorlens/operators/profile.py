@@ -205,31 +205,22 @@ def exact_quartiles(
 
 
 def top_values(
-    df: DataFrame, by: Sequence[str], cols: Sequence[str], k: int, spread: int | None = None
+    df: DataFrame, by: Sequence[str], cols: Sequence[str], k: int, spread: int = 1024
 ) -> DataFrame:
     """The ``k`` most frequent non-missing values of each column per group, ties to the
     smaller value: (by..., feature, rank, value, n), rank 1 the most frequent.
 
     A column of continuous readings has about as many distinct values as rows, so one
     (group, column) can hold a third of all value counts; they must never be ranked in
-    one task. For ``k`` up to the session's window group-limit threshold Spark itself
-    keeps the best ``k`` of every group in each task before the shuffle, so the final
-    ranking sees at most ``k`` rows per task and group. Above it (or when ``spread`` is
-    given) the counts are first ranked within ``spread`` hash buckets of the value,
-    keeping the best ``k`` of each. Every top-k value survives its bucket, so the
-    result is exact either way.
+    one task. The counts are first ranked within ``spread`` hash buckets of the value,
+    keeping the best ``k`` of each. Every top-k value survives its bucket, so the result is
+    exact.
     """
     keys = [*by, "feature"]
-    counts = mode_counts(df, by, cols)
     order = [F.col("n").desc(), F.col("value").asc()]
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if spread is None and k > threshold:
-        spread = 1024
-    if spread is not None:
-        bucket = F.pmod(F.xxhash64("value"), F.lit(spread))
-        counts = counts.withColumn("_b", bucket).withColumn(
-            "_r", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*order))
-        ).where(F.col("_r") <= k)
+    counts = mode_counts(df, by, cols).withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(spread)))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(*order)
+    counts = counts.withColumn("_r", F.row_number().over(in_bucket)).where(F.col("_r") <= k)
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(*keys, "rank", "value", "n")
 

@@ -3,11 +3,14 @@ profile, correlation and model steps run on the parsed drops."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reactorlens.functions import all_present, is_missing
 from reactorlens.operators import correlation, features, models, profile
+from reactorlens.operators.joins import keyed_join
 from reactorlens.plans.model_jobs import Prepared, class_labels, compare
 from reactorlens.plans.output import write_table
 from reactorlens.schema import MEASUREMENTS
@@ -15,8 +18,6 @@ from reactorlens.session import new_output_dir
 from reactorlens.sources import csv_drops, snapshots
 from reactorlens.sources.tables import reading_files, sensor_readings
 
-_STORED = ["file_name", "line_no", "status", *MEASUREMENTS, "line", "reason", "outcome"]
-
 
 def stored_rows(classified: DataFrame) -> DataFrame:
     """Valid and invalid lines in one layout, tagged by ``outcome``; header and blank
@@ -36,29 +37,56 @@ def stored_rows(classified: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, lines: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
     """Parse a batch of delivered lines into the ingest store at ``store``.
 
-    The store is a versioned table (see ``snapshots``) partitioned by ``outcome``:
-    ``valid`` holds the typed readings, ``quarantined`` the invalid lines with their
-    reason. The batch and the old rows of files it does not contain are written once,
-    as the next snapshot, so ingesting the same files again replaces their rows rather
-    than adding to them. Returns (readings, quarantine) of the new snapshot.
+    ``<store>/rows`` takes the batch's rows, marked with the load they came in and
+    partitioned by ``outcome``: ``valid`` holds the typed readings, ``quarantined`` the
+    invalid lines with their reason. ``<store>/files`` then names the load that counts for
+    each file. So ingesting a file again replaces its rows without touching any others,
+    and a load that failed midway is never read. Returns (readings, quarantine).
     """
-    batch = stored_rows(csv_drops.classify(lines))
-    previous = snapshots.read_current(spark, store)
+    load = F.lit(uuid.uuid4().hex).alias("load")
+    stored_rows(csv_drops.classify(lines)).select("*", load).write.mode("append").partitionBy("outcome").parquet(f"{store}/rows")
+    files = lines.select("file_name", load, F.lit(1).alias("nth"))
+    previous = snapshots.read_current(spark, f"{store}/files")
     if previous is not None:
-        files = lines.select("file_name").distinct()
-        kept = previous.select(*_STORED).join(files, "file_name", "left_anti")
-        batch = batch.unionByName(kept)
-    path = snapshots.commit(spark, store, batch, partition_by=["outcome"])
-    return read_store(spark, path)
+        files = files.unionByName(previous.withColumn("nth", F.lit(0)))
+    snapshots.commit(spark, f"{store}/files", files.groupBy("file_name").agg(F.max_by("load", "nth").alias("load")))
+    return read_store(spark, store)
+
+
+def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+    """(readings, quarantine) of every file's last load."""
+    files = snapshots.read_current(spark, f"{store}/files")
+    return by_outcome(keyed_join(read_rows(spark, f"{store}/rows"), files, ["file_name", "load"]))
+
 
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows, all loads together."""
+    cells = ", ".join(f"{c} double" for c in MEASUREMENTS)
+    return spark.read.schema(
+        f"file_name string, line_no long, status string, {cells}, line string, reason string, load string, outcome string"
+    ).parquet(path)
 
-def read_store(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    stored = spark.read.parquet(path)
+
+def by_outcome(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed readings, and quarantined lines with their reason."""
     readings = stored.where(F.col("outcome") == "valid").select("file_name", "line_no", "status", *MEASUREMENTS)
     quarantine = stored.where(F.col("outcome") == "quarantined").select("file_name", "line_no", "line", "reason")
     return readings, quarantine
 
 
+def load_csv_folder(
+    spark: SparkSession, folder: str, store: str | None = None, name_folders: str | None = None
+) -> DataFrame:
+    """Load a folder of delivered CSV files into the ingest store and return its readings.
+
+    Files are known by their path, or, where each lies in a folder ``<name_folders>=<name>``,
+    by that name.
+    """
+    store = store or new_output_dir(spark, "csv_folder_ingest")
+    readings, _ = ingest(spark, csv_drops.csv_lines(spark, folder, name_folders), store)
+    return readings.drop("line_no")
+
+
 def parsed_drops(spark: SparkSession, root: str) -> DataFrame:
     """Valid typed rows of every delivered line, parsed on the fly (no store)."""
     return csv_drops.valid_readings(csv_drops.classify(reading_files(spark, root)))

@@ -132,14 +132,19 @@ def load_summary(classified: DataFrame, header: str = SOURCE_HEADER) -> DataFram
     )
 
 
-def csv_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+def csv_lines(spark: SparkSession, paths: Sequence[str] | str, name_folders: str | None = None) -> DataFrame:
     """Read raw CSV files as (file_name, line_no, line), for deliveries that arrive as
-    files rather than as a lines table.
+    files rather than as a lines table. ``file_name`` is the path or, with ``name_folders``,
+    the value of the partition folder of that name that holds the file.
 
     Each file is read whole by one task (``wholetext``) so line numbers are exact;
     delivery drops are small files, and many files spread over many tasks.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).withColumn("file_name", F.input_file_name())
+    reader = spark.read.option("wholetext", "true")
+    if name_folders:
+        raw = reader.schema(f"value string, `{name_folders}` string").text(paths).withColumnRenamed(name_folders, "file_name")
+    else:
+        raw = reader.text(paths).withColumn("file_name", F.input_file_name())
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     exploded = raw.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

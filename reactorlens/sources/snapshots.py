@@ -1,79 +1,91 @@
-"""Versioned tables: a folder of immutable snapshots, the newest committed one current.
-
-A table that is replaced or merged (the ingested readings, the current-readings
-table) is stored as ``<root>/v00000001``, ``<root>/v00000002``, ... Each update
-writes a whole new snapshot next to the old ones, and an empty ``_COMMITTED`` file, made once
-the data is written, commits it (some clusters don't write Spark's ``_SUCCESS``); readers always take the newest
-committed snapshot. Nothing is deleted or rewritten in place, so a failed or repeated
-update leaves the current snapshot as it was. Listing goes through the Hadoop file system of the path, so the same code works
-on a local folder, HDFS or an object store.
+"""Versioned tables: a folder of immutable versions, each written once.
+
+A table is stored as ``<root>/v00000001``, ``<root>/v00000002``, ... Such a version is the whole
+table. ``v00000005-00000003`` holds the rows of versions 3 to 5 only and adds to those before
+them, so a batch can be appended (``v00000006-00000006``) without writing the rest again.
+
+An empty ``_COMMITTED`` file, made once the data is written, commits a version (some clusters
+don't write Spark's ``_SUCCESS``). Nothing is deleted or rewritten in place, so a failed or
+repeated update leaves the table as it was. Listing goes through the Hadoop file system of
+the path, so the same code works on a local folder, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_NAME = re.compile(r"^v(\d{8})(?:-(\d{8}))?$")
 #: Written by :func:`commit`; Spark's own marker counts too, where the cluster writes it.
 _MARKER, _SPARK_MARKER = "_COMMITTED", "_SUCCESS"
 
 
+class Version(NamedTuple):
+    number: int
+    since: int
+    path: str
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers under ``root``, ascending."""
+def _versions(spark: SparkSession, root: str) -> list[Version]:
+    """Every version folder under ``root``, committed or not, ascending."""
     fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if m and status.isDirectory():
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-            if any(fs.exists(path(status.getPath(), marker)) for marker in (_MARKER, _SPARK_MARKER)):
-                out.append(int(m.group(1)))
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    found = [(m, f"{root.rstrip('/')}/{m[0]}") for m in map(_NAME.match, names) if m]
+    return sorted(Version(int(m[1]), int(m[2] or 1), path) for m, path in found)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:08d}"
+def _is_committed(spark: SparkSession, version: Version) -> bool:
+    fs, p = _fs(spark, version.path)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return any(fs.exists(path(p, marker)) for marker in (_MARKER, _SPARK_MARKER))
 
 
-def current_path(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return version_path(root, versions[-1]) if versions else None
+def live_versions(spark: SparkSession, root: str) -> list[Version]:
+    """The committed versions that together make up the table, newest first."""
+    live: list[Version] = []
+    for version in reversed(_versions(spark, root)):
+        if (not live or version.number < live[-1].since) and _is_committed(spark, version):
+            live.append(version)
+    return live
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed snapshot, or None when the table has none yet."""
-    path = current_path(spark, root)
-    return spark.read.parquet(path) if path else None
+    """All rows of the table, or None when nothing is committed yet."""
+    paths = [v.path for v in live_versions(spark, root)]
+    return spark.read.option("basePath", root).parquet(*paths) if len(paths) > 1 else spark.read.parquet(*paths) if paths else None
 
 
-def commit(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next snapshot and return its path.
+def size(spark: SparkSession, version: Version) -> int:
+    """Bytes that a version holds."""
+    fs, p = _fs(spark, version.path)
+    return fs.getContentSummary(p).getLength()
 
-    The next number follows every folder present, committed or not, so a snapshot
-    left half-written by a failed run is never reused.
+
+def commit(spark: SparkSession, root: str, df: DataFrame, since: int = 1) -> Version:
+    """Write ``df`` as the next version, in place of all versions from number ``since`` on:
+    the whole table unless told otherwise.
+
+    The next number follows every folder present, committed or not, so a version left
+    half-written by a failed run is never reused.
     """
-    fs, p = _fs(spark, root)
-    taken = [0]
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                taken.append(int(m.group(1)))
-    path = version_path(root, max(taken) + 1)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, _MARKER), False).close()
-    return path
+    number = max((v.number for v in _versions(spark, root)), default=0) + 1
+    since = min(since, number)
+    name = f"v{number:08d}" if since == 1 else f"v{number:08d}-{since:08d}"
+    version = Version(number, since, f"{root.rstrip('/')}/{name}")
+    df.write.mode("errorifexists").parquet(version.path)
+    fs, _ = _fs(spark, version.path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version.path, _MARKER), False).close()
+    return version
+
+
+def append(spark: SparkSession, root: str, df: DataFrame) -> Version:
+    """Write ``df`` as a version that adds to those before it."""
+    return commit(spark, root, df, since=10**8)

@@ -4,8 +4,8 @@ Every job reads a streaming DataFrame (any Structured Streaming source: a landin
 folder of delivery files, a message queue) and keeps its progress and state in a
 checkpoint folder, so it can be stopped and restarted at any point without losing or
 repeating rows. Outputs are exactly-once: the file sink commits each micro-batch
-through its own log, and the table-updating sinks write a whole new snapshot per
-batch, so a replayed batch leaves the same result.
+through its own log, and the table-updating sinks add a version per batch in a way that
+makes a replayed batch leave the same result.
 
 Late data: a reading is late when it has no reading time or lands more than six
 hours after it was read. Late rows are dropped by an explicit row filter, so what is
@@ -25,9 +25,8 @@ from pyspark.sql import types as T
 
 from reactorlens.functions import count_missing, present, ratio, utc_date
 from reactorlens.operators import quality
-from reactorlens.operators.features import latest_copies
-from reactorlens.plans.current_readings import merge_latest
-from reactorlens.plans.file_jobs import stored_rows, read_store
+from reactorlens.plans.current_readings import merge_latest, read_latest
+from reactorlens.plans.file_jobs import by_outcome, read_rows, stored_rows
 from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, NORMAL
 from reactorlens.sources import csv_drops, snapshots
 
@@ -48,11 +47,12 @@ class StreamRun:
         return writer.trigger(availableNow=True) if self.available_now else writer.trigger(processingTime="30 seconds")
 
 
-def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Delivered readings landing as Parquet files in ``landing``, oldest file first."""
+def delivery_stream(spark: SparkSession, landing: str, schema: T.StructType, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Deliveries landing as Parquet files in ``landing``, oldest file first. A batch takes
+    files of about ``batch_bytes`` together, so it keeps a whole cluster busy."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(landing)
     )
@@ -251,17 +251,17 @@ def out_of_range_cells(
 def latest_readings(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
     """Upsert every micro-batch into the current-readings table at ``run.output``.
 
-    Each batch is first reduced to its latest copy per reading, then merged; the merge
-    keeps the greater ingested_at, so an older copy never replaces a newer one and a
+    The merge keeps the copy with the greatest ingested_at, so an older copy never replaces a newer one and a
     replayed batch changes nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, latest_copies(batch, "reading_id", "ingested_at"), run.output)
+        merge_latest(batch.sparkSession, batch, run.output)
 
     writer = stream.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(upsert)
     _await(run.trigger(writer).start())
-    return snapshots.read_current(spark, run.output)
+    current = read_latest(spark, run.output)
+    return spark.createDataFrame([], stream.schema) if current is None else current
 
 
 # ---- CSV ingest -------------------------------------------------------------------------
@@ -280,4 +280,4 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, run: StreamRun) -> tuple
         .option("checkpointLocation", run.checkpoint)
     )
     _await(run.trigger(writer).start(run.output))
-    return read_store(spark, run.output)
+    return by_outcome(read_rows(spark, run.output))

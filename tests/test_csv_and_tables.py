@@ -150,9 +150,51 @@ def test_snapshot_counts_only_once_marked(spark, tmp_path):
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
         snapshots.commit(spark, root, spark.range(3))
-        spark.range(9).write.parquet(snapshots.version_path(root, 2))  # a run that ended before its marker
+        spark.range(9).write.parquet(f"{root}/v00000002")  # a run that ended before its marker
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    assert snapshots.committed_versions(spark, root) == [1]
+    (tmp_path / "store/v00000002/_SUCCESS").unlink(missing_ok=True)
+    assert [v.number for v in snapshots.live_versions(spark, root)] == [1]
     assert snapshots.read_current(spark, root).count() == 3
-    assert snapshots.commit(spark, root, spark.range(4)) == snapshots.version_path(root, 3)
+    assert snapshots.commit(spark, root, spark.range(4)).number == 3
+
+
+def _files(folder) -> dict[str, int]:
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def test_small_merge_leaves_stored_files_alone(spark, tmp_path):
+    schema = spark.read.parquet(f"{data_dir('odd')}/sensor_readings.parquet").select(*READING_COLUMNS).schema
+    store = str(tmp_path / "current")
+    large = spark.createDataFrame([_reading(i, 1, float(i)) for i in range(5000)], schema)
+    current_readings.merge_latest(spark, large.coalesce(1), store)
+    for n in range(1, 6):
+        before = _files(tmp_path)
+        batch = spark.createDataFrame([_reading(7, 1 + n, 100.0 + n), _reading(9, 0, -1.0), _reading(5000 + n, 1, 1.0)], schema)
+        now = current_readings.merge_latest(spark, batch.coalesce(1), store)
+        assert before.items() <= _files(tmp_path).items()
+        found = {r["reading_id"]: r["power_range_sensor_1"] for r in now.collect()}
+        assert len(found) == now.count() == 5000 + n and found[7] == 100.0 + n and found[9] == 9.0
+    live = snapshots.live_versions(spark, store)
+    assert live[-1].number == 1 and len(live) <= 3
+
+
+def test_ingest_of_one_file_writes_only_its_rows(spark, made_up_lines, tmp_path):
+    lines = spark.createDataFrame(made_up_lines + [(f"b{n}.csv", 1, l) for n, (_, _, l) in enumerate(made_up_lines)], csv_drops.LINE_SCHEMA)
+    store = str(tmp_path / "ingest")
+    first = spark_rows(file_jobs.ingest(spark, lines, store)[0])
+    before = _files(tmp_path)
+    emptied = spark.createDataFrame([("b1.csv", 1, "")], csv_drops.LINE_SCHEMA)
+    readings, _ = file_jobs.ingest(spark, emptied, store)
+    assert before.items() <= _files(tmp_path).items()
+    assert_same_rows(spark_rows(readings), [r for r in first if r["file_name"] != "b1.csv"], ["file_name", "line_no"])
+
+
+def test_csv_folder_gives_the_rows_of_its_lines(spark, made_up_lines, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes("".join(l + "\n" for _, _, l in made_up_lines).encode())
+    loaded = file_jobs.load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    lines = spark.createDataFrame(made_up_lines, csv_drops.LINE_SCHEMA)
+    expected = csv_drops.valid_readings(csv_drops.classify(lines)).drop("file_name", "line_no")
+    assert_same_rows(spark_rows(loaded.drop("file_name")), spark_rows(expected))
+    assert {r[0].rsplit("/", 1)[1] for r in loaded.select("file_name").distinct().collect()} == {"a.csv"}

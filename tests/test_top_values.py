@@ -26,7 +26,7 @@ def _brute(rows, k):
     return out
 
 
-@pytest.mark.parametrize("spread", [None, 1, 3, 1024])
+@pytest.mark.parametrize("spread", [1, 3, 1024])
 def test_top_values_match_brute_force(spark, spread):
     rng = random.Random(11)
     rows = []
