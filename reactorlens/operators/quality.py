@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,3 +117,21 @@ def duplicates(df: DataFrame, key: str, version_cols: Sequence[str], order_col:
         F.max("_last").alias(f"last_{order_col}"),
     )
     return out.where(F.col("copies") > 1)
+
+
+def corrections(df: DataFrame, key: str, order_col: str, keep: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Cells that a later copy of a row changed: ``key``, ``corrected_at`` (the later copy's
+    ``order_col``), ``feature``, ``keep`` of the later copy, ``old_value`` and ``new_value``.
+
+    NULL equals NULL and NaN equals NaN. Most rows are delivered once, so those with several
+    times of delivery are found from the two key columns alone; only they are compared.
+    """
+    times = df.groupBy(F.col(key).alias("_key")).agg(F.min(order_col).alias("_first"), F.max(order_col).alias("_last"))
+    copies = df.join(times.where("_first < _last"), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    in_time = Window.partitionBy(key).orderBy(order_col)
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(f"_old.{c}").alias("old_value"), F.col(c).alias("new_value")) for c in cols]
+    compared = copies.withColumn("_old", F.lag(F.struct(*cols)).over(in_time)).where(F.col("_old").isNotNull())
+    changed = F.filter(F.array(*cells), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return compared.select(key, F.col(order_col).alias("corrected_at"), *keep, F.inline(changed)).select(
+        key, "corrected_at", "feature", *keep, "old_value", "new_value"
+    )

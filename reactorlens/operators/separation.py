@@ -21,36 +21,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reactorlens.functions import present
+from reactorlens.functions import present, ratio
 from reactorlens.operators.joins import broadcast_if_small
 from reactorlens.operators.reshape import to_long
 from reactorlens.session import checkpoint_dir
 
 
-def best_threshold(
-    df: DataFrame,
-    cols: Sequence[str],
-    class_col: str,
-    positive: str,
-    negative: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Per column: ``n`` (rows of either class with a number), ``threshold``,
-    ``positive_below`` (True: predict ``positive`` for values below the threshold;
-    False: for values at or above it), ``correct`` and ``accuracy`` = correct / n.
-
-    Ties go to the smaller threshold, then to ``positive_below``. A threshold equal to
-    the smallest value predicts one class for every row.
-    """
-    spark = df.sparkSession
-    labelled = df.where(F.col(class_col).isin(positive, negative))
-    long = to_long(labelled, [class_col], cols).where(present("value").isNotNull())
-    is_pos = F.col(class_col) == F.lit(positive)
+def running_counts(long: DataFrame, is_positive: Column, partitions: int | None = None) -> DataFrame:
+    """For every ``feature`` and distinct ``value`` of ``long``: ``pos`` and ``neg`` (rows for
+    which ``is_positive`` holds, and the others), ``pos_upto`` and ``neg_upto`` (the same
+    over all values up to this one), ``pos_total`` and ``neg_total``."""
+    spark = long.sparkSession
     counts = long.groupBy("feature", "value").agg(
-        F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg")
+        F.count_if(is_positive).alias("pos"), F.count_if(~is_positive).alias("neg")
     )
 
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,14 +54,50 @@ def best_threshold(
         "_part",
         F.coalesce(F.sum("_pp").over(before), F.lit(0)).alias("_pos_before"),
         F.coalesce(F.sum("_np").over(before), F.lit(0)).alias("_neg_before"),
-        F.sum("_pp").over(whole).alias("_pos_total"),
-        F.sum("_np").over(whole).alias("_neg_total"),
+        F.sum("_pp").over(whole).alias("pos_total"),
+        F.sum("_np").over(whole).alias("neg_total"),
+    )
+    return local.join(broadcast_if_small(offsets), ["feature", "_part"]).select(
+        "feature", "value", "pos", "neg",
+        (F.col("_pos_before") + F.col("_pos_upto")).alias("pos_upto"),
+        (F.col("_neg_before") + F.col("_neg_upto")).alias("neg_upto"),
+        "pos_total", "neg_total",
+    )
+
+
+def distribution_distance(first: DataFrame, second: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov statistic ``ks`` per column (feature): the greatest gap
+    between the shares of either table's values that lie at or below any value. Missing
+    cells are left out; a column without values on either side has no row."""
+    both = to_long(first.withColumn("_first", F.lit(True)), ["_first"], cols).unionByName(
+        to_long(second.withColumn("_first", F.lit(False)), ["_first"], cols)
     )
-    joined = local.join(broadcast_if_small(offsets), ["feature", "_part"])
+    counts = running_counts(both.where(present("value").isNotNull()), F.col("_first"))
+    gap = F.abs(ratio(F.col("pos_upto"), F.col("pos_total")) - ratio(F.col("neg_upto"), F.col("neg_total")))
+    return counts.groupBy("feature").agg(F.max(gap).alias("ks"))
+
+
+def best_threshold(
+    df: DataFrame,
+    cols: Sequence[str],
+    class_col: str,
+    positive: str,
+    negative: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Per column: ``n`` (rows of either class with a number), ``threshold``,
+    ``positive_below`` (True: predict ``positive`` for values below the threshold;
+    False: for values at or above it), ``correct`` and ``accuracy`` = correct / n.
+
+    Ties go to the smaller threshold, then to ``positive_below``. A threshold equal to
+    the smallest value predicts one class for every row.
+    """
+    labelled = df.where(F.col(class_col).isin(positive, negative))
+    long = to_long(labelled, [class_col], cols).where(present("value").isNotNull())
+    joined = running_counts(long, F.col(class_col) == F.lit(positive), partitions)
 
-    pos_lt = F.col("_pos_before") + F.col("_pos_upto") - F.col("pos")
-    neg_lt = F.col("_neg_before") + F.col("_neg_upto") - F.col("neg")
-    pos_total, neg_total = F.col("_pos_total"), F.col("_neg_total")
+    pos_lt, neg_lt = F.col("pos_upto") - F.col("pos"), F.col("neg_upto") - F.col("neg")
+    pos_total, neg_total = F.col("pos_total"), F.col("neg_total")
     below = pos_lt + (neg_total - neg_lt)
     above = neg_lt + (pos_total - pos_lt)
     pick = F.struct(

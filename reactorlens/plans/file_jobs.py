@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reactorlens.functions import all_present, is_missing
-from reactorlens.operators import correlation, features, models, profile
+from reactorlens.operators import correlation, features, models, profile, separation
 from reactorlens.operators.joins import keyed_join
 from reactorlens.plans.model_jobs import Prepared, class_labels, compare
 from reactorlens.plans.output import write_table
@@ -163,3 +163,17 @@ def score_bulk_readings(spark: SparkSession, root: str, output: str | None = Non
     scored = model.transform(current.where(all_present(MEASUREMENTS)))
     out = scored.select("reading_id", "unit_id", "status", features.class_expr(p.labels).alias("predicted_status"))
     return write_table(spark, out, "score_bulk_readings", output)
+
+
+def training_data_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per measurement, how far the current bulk readings lie from the delivered files that
+    models are trained on: the Kolmogorov-Smirnov statistic over complete rows. NULL when
+    either side has none."""
+    complete = all_present(MEASUREMENTS)
+    training = parsed_drops(spark, root).where(complete)
+    bulk = features.latest_copies(
+        sensor_readings(spark, root).select("reading_id", "ingested_at", *MEASUREMENTS), "reading_id", "ingested_at"
+    ).where(complete)
+    sizes = training.agg(F.count("*").alias("training_rows")).crossJoin(bulk.agg(F.count("*").alias("bulk_rows")))
+    names = sizes.select(F.explode(F.array(*map(F.lit, MEASUREMENTS))).alias("feature"), "training_rows", "bulk_rows")
+    return names.join(separation.distribution_distance(training, bulk, MEASUREMENTS), "feature", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reactorlens.operators import evaluation, features, models
 from reactorlens.plans.output import write_table
-from reactorlens.schema import MEASUREMENTS, NORMAL
+from reactorlens.schema import ABNORMAL, MEASUREMENTS, NORMAL
 from reactorlens.session import new_output_dir
 from reactorlens.sources.tables import sensor_readings
 
@@ -51,7 +51,7 @@ def prepare(spark: SparkSession, readings: DataFrame) -> Prepared:
     labelled = features.labelled_set(readings, MEASUREMENTS)
     table = write_table(
         spark,
-        labelled.select("reading_id", "unit_id", "status", *MEASUREMENTS, features.split_column().alias("split")),
+        labelled.select("reading_id", "unit_id", "read_at", "status", *MEASUREMENTS, features.split_column().alias("split")),
         "labelled_readings",
     )
     labels = class_labels(table)
@@ -207,3 +207,47 @@ def unit_classifier_comparison(spark: SparkSession, root: str, output: str | Non
     once on the shared split and their test predictions counted per (model, unit), to
     show where a model fails on one unit's sensors while looking fine overall."""
     return compare(spark, _prepared(spark, root), "unit_classifier_comparison", output, by=("model", "unit_id"))
+
+
+def missed_abnormal_readings(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Abnormal test readings that at least one of the three classifiers takes for normal,
+    with each one's prediction; written."""
+    p = _prepared(spark, root)
+    own = ["reading_id", "unit_id", "read_at"]
+    scored = score_test_rows(spark, p, new_output_dir(spark, "missed_abnormal_models"), keep=[*own, "status"])
+    predicted = scored.where(F.col("status") == ABNORMAL).withColumn("predicted", features.class_expr(p.labels))
+    by_model = [F.max(F.when(F.col("model") == m, F.col("predicted"))).alias(m) for m in models.MODEL_NAMES]
+    missed = F.count_if(F.col("predicted") == NORMAL).cast("int").alias("missed_by")
+    return write_table(spark, predicted.groupBy(*own).agg(*by_model, missed).where("missed_by > 0"), "missed_abnormal", output)
+
+
+DEPTHS = (2, 3, 5, 8)
+FOLDS = 5
+
+
+def tune_decision_tree(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Depth limits of the decision tree compared by cross-validation on the training
+    readings. The best one (ties to the smaller) is fitted on all of them, saved under
+    ``output`` and tried on the test readings."""
+    p = _prepared(spark, root)
+    prepared = models.preparation(MEASUREMENTS).fit(p.train)
+    fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col("reading_id").cast("string")).cast("binary")), 1, 8), 16, 10)
+    vectors = prepared.transform(p.table).select("split", "label", "features", (fold.cast("long") % FOLDS).alias("fold"))
+    vectors = write_table(spark, vectors, "tuning_vectors")
+    train, test = (vectors.where(F.col("split") == side) for side in ("train", "test"))
+
+    def share_right(fitted, rows: DataFrame) -> float | None:
+        return fitted.transform(rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+    found = {}
+    for depth in DEPTHS:
+        tree = models.decision_tree(max_depth=depth)
+        shares = [share_right(tree.fit(train.where(F.col("fold") != k)), train.where(F.col("fold") == k)) for k in range(FOLDS)]
+        shares = [s for s in shares if s is not None]  # a few rows may leave a fold empty
+        found[depth] = sum(shares) / max(1, len(shares))
+    best = max(DEPTHS, key=lambda d: (found[d], -d))
+    fitted = models.decision_tree(max_depth=best).fit(train)
+    models.joined("decision_tree", prepared, fitted).write().save(output or new_output_dir(spark, "tuned_decision_tree"))
+    accuracy, rows = share_right(fitted, test), train.count()
+    report = [(d, rows, found[d], d == best, accuracy if d == best else None) for d in DEPTHS]
+    return spark.createDataFrame(report, "max_depth int, train_rows long, cv_accuracy double, chosen boolean, test_accuracy double")

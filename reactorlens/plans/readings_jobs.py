@@ -277,3 +277,8 @@ def unit_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
         sensor_readings(spark, root), ["unit_id"], MEASUREMENTS, {"q1": 0.25, "median": 0.5, "q3": 0.75}
     )
     return out.select("unit_id", "feature", "n", "q1", "median", "q3")
+
+
+def reading_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of measurements that a later delivery of the same reading changed."""
+    return quality.corrections(sensor_readings(spark, root), "reading_id", "ingested_at", ["unit_id"], MEASUREMENTS)

@@ -461,3 +461,24 @@ SELECT file_name, line_no,
   CASE WHEN lower(regexp_replace(regexp_replace(f[1], '^\\s+|\\s+$', '', 'g'), '^"(.*)"$', '\\1')) = 'normal' THEN 'Normal' ELSE 'Abnormal' END AS status,
   {", ".join(_CELL.format(i=i + 2, c=c) for i, c in enumerate(MEASUREMENTS))}
 FROM cls WHERE NOT is_blank AND NOT is_header AND count_ok AND status_ok AND numbers_ok"""
+
+READING_CORRECTIONS_SQL = "WITH d AS (SELECT DISTINCT ON (reading_id, ingested_at) * FROM sensor_readings)\n" + "\nUNION ALL ".join(
+    f"""SELECT reading_id, ingested_at AS corrected_at, '{c}' AS feature, unit_id, old_value, {c} AS new_value FROM (
+  SELECT *, lag({c}) OVER w AS old_value, row_number() OVER w AS nth FROM d WINDOW w AS (PARTITION BY reading_id ORDER BY ingested_at)
+) WHERE nth > 1 AND old_value IS DISTINCT FROM {c}"""
+    for c in MEASUREMENTS
+)
+
+TRAINING_DATA_SHIFT_SQL = f"""
+WITH t AS (SELECT * FROM ({INGEST_READING_FILES_SQL}) WHERE {_COMPLETE}),
+b AS (SELECT * FROM ({LATEST_READINGS_SQL}) WHERE {_COMPLETE}),
+""" + "\nUNION ALL ".join(
+    f"""{"v AS (" if c == MEASUREMENTS[0] else ""}SELECT '{c}' AS feature, {c} AS value, 1 AS t, 0 AS b FROM t
+UNION ALL SELECT '{c}', {c}, 0, 1 FROM b"""
+    for c in MEASUREMENTS
+) + """),
+r AS (SELECT feature, sum(t) OVER w AS t, sum(b) OVER w AS b FROM v WINDOW w AS (PARTITION BY feature ORDER BY value))
+SELECT feature, (SELECT count(*) FROM t) AS training_rows, (SELECT count(*) FROM b) AS bulk_rows,
+  max(abs(r.t / (SELECT count(*) FROM t) - r.b / (SELECT count(*) FROM b))) AS ks
+FROM r GROUP BY feature
+"""

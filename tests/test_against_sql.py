@@ -39,6 +39,9 @@ CASES = [
     ("late_readings_by_unit", readings_jobs.late_readings_by_unit, sql.LATE_READINGS_BY_UNIT_SQL, ["unit_id"]),
     ("out_of_range_cells", readings_jobs.out_of_range_cells, sql.OUT_OF_RANGE_CELLS_SQL, None),
     ("duplicate_readings", readings_jobs.duplicate_readings, sql.DUPLICATE_READINGS_SQL, ["reading_id"]),
+    ("reading_corrections", readings_jobs.reading_corrections, sql.READING_CORRECTIONS_SQL,
+     ["reading_id", "corrected_at", "feature"]),
+    ("training_data_shift", file_jobs.training_data_shift, sql.TRAINING_DATA_SHIFT_SQL, ["feature"]),
     ("unit_class_summary", readings_jobs.unit_class_summary, sql.UNIT_CLASS_SUMMARY_SQL, ["unit_id", "status", "feature"]),
     ("reactor_type_class_means", readings_jobs.reactor_type_class_means, sql.REACTOR_TYPE_CLASS_MEANS_SQL,
      ["reactor_type", "status"]),

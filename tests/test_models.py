@@ -48,3 +48,18 @@ def test_comparison_reports_three_good_models_on_one_test_set(spark, sf001, job)
     assert set(rows) == {"decision_tree", "linear_svm", "mlp"}
     assert len({r["test_rows"] for r in rows.values()}) == 1
     assert all(r["accuracy"] > 0.85 for r in rows.values())
+
+
+def test_missed_readings_are_abnormal_ones_taken_for_normal(spark, sf001):
+    rows = model_jobs.missed_abnormal_readings(spark, sf001).collect()
+    tree = predictions(spark, sf001, model_jobs.decision_tree)
+    assert all(tree[r["reading_id"]] == ("Abnormal", r["decision_tree"]) for r in rows)
+    assert all(r["missed_by"] == [r["decision_tree"], r["linear_svm"], r["mlp"]].count("Normal") > 0 for r in rows)
+    assert sum(r["decision_tree"] == "Normal" for r in rows) == sum(p == ("Abnormal", "Normal") for p in tree.values())
+
+
+def test_tuning_picks_the_depth_with_the_best_folds(spark, sf001):
+    rows = model_jobs.tune_decision_tree(spark, sf001).collect()
+    best = max(rows, key=lambda r: (r["cv_accuracy"], -r["max_depth"]))
+    assert [r["max_depth"] for r in rows if r["chosen"]] == [best["max_depth"]]
+    assert best["test_accuracy"] > 0.88 and all(r["cv_accuracy"] > 0.85 for r in rows)
