@@ -16,7 +16,7 @@ def latest_copies(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the stored row with the greatest ``order_col``.
 
     A keyed ``max_by`` aggregation: one shuffle by key with map-side partial
-    aggregation, and no sort of a key's copies. Copies that tie on ``order_col`` are
+    aggregation. Copies that tie on ``order_col`` are
     identical, so whichever wins is the same row.
     """
     rest = [c for c in df.columns if c != key]
