@@ -4,9 +4,10 @@ Four kinds are found: e-mail addresses, IPv4 addresses, payment card numbers (Lu
 and international phone numbers. Each text is searched twice:
 
 1. As it is, with the plain pattern of each kind.
-2. Deobfuscated: look-alike letters and digits become ASCII, spelled digits become digits,
-   and written-out ``at`` and ``dot`` become signs. Every character of the result knows
-   which source characters it came from, so what is found there maps back to the source.
+2. Deobfuscated: look-alike letters and digits become ASCII, digits spelled in English,
+   German, French or Spanish become digits, and written-out ``at`` and ``dot`` become signs.
+   Every character of the result knows which source characters it came from, so what is
+   found there maps back to the source.
 
 Plain findings always stay; a finding of the second search counts if it overlaps none.
 Positions are code points, the end exclusive. A null text is empty.
@@ -16,13 +17,15 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reactorlens.llm.top_level_domains import TOP_LEVEL_DOMAINS
+
 KINDS = ("email", "ip", "card", "phone")
 
 Span = tuple[str, int, int]
@@ -72,24 +75,53 @@ _LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "һ": "h",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "α": "a", "ο": "o", "ρ": "p", "ν": "v", "ι": "i", "κ": "k", "Α": "A", "Β": "B", "Ε": "E", "Ο": "O", "Τ": "T",
+    "ı": "i", "İ": "I", "ſ": "s", "\u212a": "K",
     "․": ".", "。": ".", "‐": "-", "‑": "-", "–": "-", "−": "-", "\u00a0": " ", "\u2009": " ", "\u202f": " ",
 }
 #: Full-width forms of the printable ASCII characters, and Arabic-Indic digits.
 _FOLD = str.maketrans(_LOOK_ALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)} | {chr(0x660 + d): str(d) for d in range(10)})
+
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern of any of ``words`` that tries a shared beginning only once."""
+    heads: dict[str, list[str]] = {}
+    for word in words:
+        heads.setdefault(word[:1], []).append(word[1:])
+    parts = [head + _one_of(rest) for head, rest in heads.items() if head]
+    return f"(?:{'|'.join(parts)}){'?' if '' in heads else ''}" if parts else ""
+
+
 _DIGITS = {w: str(d) for d, words in enumerate((
-    ("zero", "oh"), ("one",), ("two",), ("three",), ("four",), ("five",), ("six",), ("seven",), ("eight",), ("nine",),
-)) for w in words}
-_SPELLED = re.compile(rf"\b(?:{'|'.join(_DIGITS)})(?:[ -]+(?:{'|'.join(_DIGITS)}|[0-9]+))+\b", re.I)
-_SPELLED_DIGIT = re.compile(rf"\b({'|'.join(_DIGITS)})\b[ -]*", re.I)
+    "zero oh null zéro cero", "one eins un uno", "two zwei zwo deux dos", "three drei trois tres", "four vier quatre cuatro",
+    "five fünf fuenf cinq cinco", "six sechs seis", "seven sieben sept siete", "eight acht huit ocho", "nine neun neuf nueve",
+)) for w in words.split()}
+_DIGIT = rf"(?:{_one_of(_DIGITS)}|[0-9]++)\b"
+_DOT = "(?:dot|punto|punkt|point)"
+#: For lower-cased text.
+_SPELLED = re.compile(rf"\b{_DIGIT}(?:(?:[ -]+| {_DOT} ){_DIGIT})+")
+#: A spelled digit, with the space up to a next one.
+_SPELLED_DIGIT = re.compile(rf"\b({_one_of(_DIGITS)})\b(?:[ -]+(?={_DIGIT}))?")
+_NUMBER_DOT = re.compile(rf"(?<=[0-9]) {_DOT} (?=[0-9])", re.I)
 _SIGN = {"at": "@", "dot": ".", "punkt": ".", "point": ".", "punto": ".", "arroba": "@", "plus": "+"}
-#: A bracketed word counts alone; bare ones only in the form name at host dot ending, with an
-#: ending that plain words of a sentence rarely are.
-_ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|ch|at|example|test"
+#: A bracketed word counts alone; bare ones only in the form name at host dot ending, with a
+#: top-level domain as the ending.
 _BRACKETED = re.compile(r"(?<!\s)\s*+[\[({<]\s*(at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]\s*", re.I)
-_BARE = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++( at | arroba |@)[A-Za-z0-9-]+(?:(?: dot | punto | punkt |\.)[A-Za-z0-9-]+)*?( dot | punto | punkt )(?:{_ENDINGS})\b", re.I)
+_NAME, _LABEL, _BARE_DOT = "[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++", "(?: dot | punto | punkt )"
+#: No host is an article (look at the dot in the middle), and a capital after a full stop
+#: starts a sentence (we met at noon.It rained).
+_BARE = re.compile(
+    rf"(?<![A-Za-z0-9._%+-])(?<! dot )(?<! punto )(?<! punkt )({_NAME}(?:{_BARE_DOT}{_NAME})*+)(?: at | arroba |@)(?!(?:the|an?|this|that|each|every) )"
+    rf"{_LABEL}(?:(?:{_BARE_DOT}|\.){_LABEL})*(?:{_BARE_DOT}|\.(?!(?-i:[A-Z][a-z]))){_one_of(sorted(TOP_LEVEL_DOMAINS))}(?![A-Za-z0-9-])", re.I)
+#: Words before ``at`` that lead to a web site (find us at host.com) and are no mailbox.
+_LEADS_TO_SITE = frozenset("""
+    us me him her it them you one this that these those here there and or is are was were be been am not only also now today
+    available found find look looking looked see seen visit visited online site sites website websites page pages web blog shop store
+    more information info details read reading buy bought order ordered sold published posted hosted listed located live work works
+    worked working directly free out up back over again s shopping download downloaded downloads register registered
+""".split())
 _BARE_SIGN = re.compile(r" (at|arroba|dot|punto|punkt) ", re.I)
 _PLUS = re.compile(r"\bplus (?=[0-9])", re.I)
-_HINT = re.compile(r"[\[({<]\s*(?:at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]| (?:dot|punto|punkt) |\bplus [0-9]", re.I)
+_HINT = re.compile(r"[\[({<]\s*(?:at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]| (?:dot|punto|punkt|point) | (?:at|arroba) [A-Za-z0-9-]++\.|\bplus [0-9]", re.I)
 
 
 class _Mapped:
@@ -137,19 +169,25 @@ class _Mapped:
         self.text, self.starts, self.pieces = "".join(text), starts or [0], pieces or [(0, 0, True)]
 
 
+def _is_address(bare: re.Match) -> bool:
+    """Whether a match of ``_BARE`` names a mailbox; one with a written dot always does."""
+    return bare[1].lower() not in _LEADS_TO_SITE or " " in bare[0][bare.end(1) - bare.start() + 4 :]
+
+
 def deobfuscate(text: str) -> _Mapped:
     """``text`` with look-alikes, spelled digits and at/dot disguises undone."""
     mapped = _Mapped(text if text.isascii() else text.translate(_FOLD))
     mapped.rewrite([
-        (m.start() + d.start(), m.start() + d.end() - (d.end() == len(m[0]) and len(d[0]) - len(d[0].rstrip(" -"))), _DIGITS[d[1].lower()])
-        for m in _SPELLED.finditer(mapped.text) for d in _SPELLED_DIGIT.finditer(m[0])
+        (m.start() + d.start(), m.start() + d.end(), _DIGITS[d[1]])
+        for m in _SPELLED.finditer(mapped.text.lower()) for d in _SPELLED_DIGIT.finditer(m[0])
     ])
     if _HINT.search(mapped.text):
         mapped.rewrite([(*m.span(), _SIGN.get(m[1].lower(), m[1])) for m in _BRACKETED.finditer(mapped.text)])
         mapped.rewrite([
             (m.start() + s.start(), m.start() + s.end(), _SIGN[s[1].lower()])
-            for m in _BARE.finditer(mapped.text) for s in _BARE_SIGN.finditer(m[0])
+            for m in _BARE.finditer(mapped.text) if _is_address(m) for s in _BARE_SIGN.finditer(m[0])
         ])
+        mapped.rewrite([(*m.span(), ".") for m in _NUMBER_DOT.finditer(mapped.text)])
         mapped.rewrite([(*m.span(), "+") for m in _PLUS.finditer(mapped.text)])
     return mapped
 

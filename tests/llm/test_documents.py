@@ -86,6 +86,14 @@ def test_plain_findings_equal_the_patterns(signs):
     ("jоe@hоst.com", "email", "jоe@hоst.com"),
     ("call plus 4 4 20 7946 0958", "phone", "plus 4 4 20 7946 0958"),
     ("ip １９２.１６８.0.1 x", "ip", "１９２.１６８.0.1"),
+    ("write to joe at host dot nl, please", "email", "joe at host dot nl"),
+    ("write to joe dot doe at mail dot host dot co dot uk now", "email", "joe dot doe at mail dot host dot co dot uk"),
+    ("write to joe at host.com. Thanks", "email", "joe at host.com"),
+    ("ping 192 dot 168 dot 0 dot 1 now", "ip", "192 dot 168 dot 0 dot 1"),
+    ("ping one nine two dot 168 dot zero dot one now", "ip", "one nine two dot 168 dot zero dot one"),
+    ("Ruf +49 drei null eins zwei drei vier fünf sechs sieben an", "phone", "+49 drei null eins zwei drei vier fünf sechs sieben"),
+    ("le +33 un deux trois quatre cinq six sept huit neuf zéro merci", "phone", "+33 un deux trois quatre cinq six sept huit neuf zéro"),
+    ("al +34 nueve uno dos tres cuatro cinco seis siete ocho cero gracias", "phone", "+34 nueve uno dos tres cuatro cinco seis siete ocho cero"),
 ])
 def test_disguises_are_found_in_place(text, kind, found):
     """The contact data is made up for the test."""
@@ -93,9 +101,15 @@ def test_disguises_are_found_in_place(text, kind, found):
     assert pii.redact(text) == text.replace(found, f"[{kind.upper()}]")
 
 
-def test_clean_and_odd_texts_stay(spark, docs):
-    clean = "Look at the dot matrix. One two, buckle my shoe at 3.14."
+@pytest.mark.parametrize("clean", [
+    "Look at the dot matrix. One two, buckle my shoe at 3.14.", "Look at the dot in the middle.", "We met at noon.It rained.",
+    "Find us at host.com or read more at www.host.org.", "They arrive at some point in May.", "Sıx one, ſix two, SİX three.",
+])
+def test_clean_texts_stay(clean):
     assert pii.redact(clean) == clean
+
+
+def test_odd_texts_stay(spark, docs):
     assert pii.redacted(docs).select("text").exceptAll(docs.select("text")).count() == 0
     assert pii.with_spans(docs.limit(0)).count() == 0
 
@@ -124,7 +138,7 @@ def test_page_language_weighs_all_evidence(spark, docs):
     assert by_page[20] == "de" and by_page[21] == "en" and by_page[0] == "de"
 
 
-@pytest.mark.parametrize("long", ["a." * 100_000, " " * 200_000, "1" * 200_000, "+1(" * 60_000, "one " * 50_000, "a@" * 100_000, "1.2." * 50_000])
+@pytest.mark.parametrize("long", ["a." * 100_000, " " * 200_000, "1" * 200_000, "+1(" * 60_000, "one " * 50_000, "a@" * 100_000, "a dot " * 30_000, "a at b dot " * 20_000, "x at " + "b." * 100_000, "1 dot " * 30_000, "1.2." * 50_000])
 def test_long_runs_take_no_longer_than_their_length(long):
     started = time.process_time()
     pii.redact(long + " [at] x dot com " + long)
