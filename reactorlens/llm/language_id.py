@@ -39,12 +39,15 @@ def visible_text(html: str) -> Column:
     return F.regexp_replace(text, r"\s+", " ")
 
 
-def fit_text_model(texts: DataFrame, max_rows: int = 4_000) -> tuple[list[str], np.ndarray]:
-    """Languages of ``texts`` (text, lang) and the log-likelihood of each trigram bucket in
-    each, from at most ``max_rows`` texts picked by a hash."""
-    chosen = texts.where("lang is not null and text is not null").select("text", "lang")
-    keys = chosen.select(F.xxhash64("text").alias("hash"), "lang").distinct().orderBy("hash", "lang").limit(max_rows)
-    sample = chosen.withColumn("hash", F.xxhash64("text")).join(F.broadcast(keys), ["hash", "lang"]).dropDuplicates(["hash", "lang"])
+def fit_text_model(texts: DataFrame, rows_each: int = 4_000) -> tuple[list[str], np.ndarray]:
+    """All languages of ``texts`` (text, lang) and the log-likelihood of each trigram bucket in
+    each, from about ``rows_each`` texts of a language, picked by a hash, or all it has."""
+    chosen = texts.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = chosen.groupBy("lang").agg(F.approx_count_distinct("hash").alias("size"))
+    # The estimated size may be some hundredths too high; a small language is still taken whole.
+    share = F.lit(1.2 * rows_each) / F.col("size")
+    picked = F.pmod("hash", F.lit(1 << 52)) / F.lit(float(1 << 52)) < share
+    sample = chosen.join(broadcast_if_small(sizes), "lang").where(picked).dropDuplicates(["hash", "lang"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
@@ -54,7 +57,7 @@ def fit_text_model(texts: DataFrame, max_rows: int = 4_000) -> tuple[list[str],
                 counts[lang] = counts.get(lang, 0) + found
         yield pd.DataFrame({"lang": list(counts), "counts": [c.astype(np.int64).tobytes() for c in counts.values()]})
 
-    fitted = sample.repartition(1).mapInPandas(count, "lang string, counts binary").orderBy("lang").collect()
+    fitted = sample.repartition("lang").mapInPandas(count, "lang string, counts binary").orderBy("lang").collect()
     if not fitted:
         raise ValueError("no text with a language to learn from")
     counts = np.stack([np.frombuffer(r["counts"], np.int64) for r in fitted]) + 0.5

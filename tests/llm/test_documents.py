@@ -138,6 +138,12 @@ def test_page_language_weighs_all_evidence(spark, docs):
     assert by_page[20] == "de" and by_page[21] == "en" and by_page[0] == "de"
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(f"the house number {i}", "en") for i in range(500)] + [("talo on joen rannalla", "fi")]
+    languages, likelihoods = language_id.fit_text_model(spark.createDataFrame(rows, "text string, lang string"), 10)
+    assert languages == ["en", "fi"] and likelihoods.shape[1] == 2
+
+
 @pytest.mark.parametrize("long", ["a." * 100_000, " " * 200_000, "1" * 200_000, "+1(" * 60_000, "one " * 50_000, "a@" * 100_000, "a dot " * 30_000, "a at b dot " * 20_000, "x at " + "b." * 100_000, "1 dot " * 30_000, "1.2." * 50_000])
 def test_long_runs_take_no_longer_than_their_length(long):
     started = time.process_time()
