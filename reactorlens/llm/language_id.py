@@ -39,6 +39,15 @@ def visible_text(html: str) -> Column:
     return F.regexp_replace(text, r"\s+", " ")
 
 
+def declared_language(html: str) -> Column:
+    """The language that a page's ``html`` tag declares, wherever the tag stands outside of
+    comments, scripts and styles; empty without one."""
+    hidden = r"<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+    tag = r"<html\b(?:[^>]*?\blang\s*=\s*[\"']?\s*([A-Za-z]+))?[^>]*+"
+    found = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(f"(?is){hidden}|{tag}"), F.lit(2))
+    return F.lower(F.coalesce(F.get(F.array_remove(found, ""), F.lit(0)), F.lit("")))
+
+
 def fit_text_model(texts: DataFrame, rows_each: int = 4_000) -> tuple[list[str], np.ndarray]:
     """All languages of ``texts`` (text, lang) and the log-likelihood of each trigram bucket in
     each, from about ``rows_each`` texts of a language, picked by a hash, or all it has."""
@@ -103,8 +112,7 @@ def identify(pages: DataFrame, texts: DataFrame) -> DataFrame:
         return pd.Series(out)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    declared = F.lower(F.regexp_extract(F.substring(F.coalesce("html", F.lit("")), 1, 4096), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?\s*([A-Za-z]+)", 1))
-    evidence = pages.select("page_id", host.alias("host"), declared.alias("declared"), text_probabilities(visible_text("html")).alias("by_text"))
+    evidence = pages.select("page_id", host.alias("host"), declared_language("html").alias("declared"), text_probabilities(visible_text("html")).alias("by_text"))
     evidence = evidence.withColumns({
         "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1),
     })

@@ -144,6 +144,15 @@ def test_rare_languages_are_learnt(spark):
     assert languages == ["en", "fi"] and likelihoods.shape[1] == 2
 
 
+def test_declared_language_is_found_anywhere(spark):
+    pages = [
+        ("<!-- <html lang=fr> " + "x" * 9_000 + " --><HTML lang='de-AT'>", "de"), (" " * 9_000 + "<html lang=es>", "es"),
+        ("<html data-x='" + "x" * 9_000 + "' lang=\"en\">", "en"), ("<html><p lang=de>", ""), (None, ""),
+    ]
+    found = spark.createDataFrame(pages, "html string, lang string").select(language_id.declared_language("html").alias("found"), "lang")
+    assert all(r["found"] == r["lang"] for r in found.collect())
+
+
 @pytest.mark.parametrize("long", ["a." * 100_000, " " * 200_000, "1" * 200_000, "+1(" * 60_000, "one " * 50_000, "a@" * 100_000, "a dot " * 30_000, "a at b dot " * 20_000, "x at " + "b." * 100_000, "1 dot " * 30_000, "1.2." * 50_000])
 def test_long_runs_take_no_longer_than_their_length(long):
     started = time.process_time()
