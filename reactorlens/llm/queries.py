@@ -20,11 +20,13 @@ def tokenizer_file() -> str:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes."""
-    docs = read(spark, folder, "documents").select("doc_id", "source", mixture.word_count("text").alias("size"))
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "source", mixture.word_count("text").alias("size"), F.xxhash64("text").alias("text_hash")
+    )
     docs = keep(docs, "document_sizes")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = mixture.source_targets(mixture.cycled_weights(sizes))
-    taken = mixture.with_copies(docs, targets, "doc_id")
+    taken = mixture.with_copies(docs, targets, "doc_id", "text_hash")
     return taken.select(
         "row.doc_id", "row.size", "source_size", "target", (F.col("copies") * F.col("row.size")).alias("taken"), "copies"
     )

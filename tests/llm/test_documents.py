@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from reactorlens.llm import co_training, language_id, mixture, pii, toxicity
+from reactorlens.llm import co_training, language_id, mixture, pii, queries, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, copies string, score string"
 
@@ -53,6 +53,15 @@ def test_mix_takes_what_the_targets_say(spark, docs):
     assert mixed.count() == taken.selectExpr("sum(copies)").first()[0]
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark, tmp_path):
+    rows = [(None, f"word {i}", source) for i in range(400) for source in "abc"]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    taken = queries.source_mixture(spark, str(tmp_path)).groupBy("target").agg({"taken": "sum"}).collect()
+    assert len(taken) == 3
+    for r in taken:
+        assert r["sum(taken)"] == pytest.approx(r["target"], rel=0.1)
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
