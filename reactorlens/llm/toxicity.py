@@ -48,23 +48,37 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[found].sum(dtype=np.float64), -30, 30))))
 
 
-def fit_weights(features: list[np.ndarray], toxic: np.ndarray, settings: Settings) -> tuple[np.ndarray, float]:
+#: Log-odds that a usual text starts from where naive Bayes weights are the start.
+_USUAL_ODDS = 3.0
+
+
+def fit_weights(
+    features: list[np.ndarray], toxic: np.ndarray, settings: Settings, counted: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, float]:
     """Per-bucket weights and the intercept from each text's distinct buckets and labels.
 
+    ``counted`` adds texts known only by their counts: the texts of either class, and how many
+    of them hold each bucket. Weights then start as scaled naive Bayes ones, so that buckets
+    which only these texts hold count as well.
+
     With one class only (or no rows) there is nothing to tell apart: all weights are zero
     and the intercept is the smoothed log odds of the labels seen.
     """
-    positives, negatives = int(toxic.sum()), int((1 - toxic).sum())
+    texts, holding = counted or (np.zeros(2, np.int64), np.zeros((2, 1), np.int64))
+    positives, negatives = int(toxic.sum() + texts[1]), int((1 - toxic).sum() + texts[0])
     intercept = float(np.log((positives + 0.5) / (negatives + 0.5)))
     weights = np.zeros(1 << settings.bits, np.float32)
     if not positives or not negatives:
         return weights, intercept
-    held = [np.full(len(weights), settings.smoothing) for _ in range(2)]
+    held = [np.full(len(weights), settings.smoothing) + holding[label] for label in range(2)]
     for found, label in zip(features, toxic):
         held[label][found] += 1
     ratio = np.log(held[1] / (positives + 2 * settings.smoothing)) - np.log(held[0] / (negatives + 2 * settings.smoothing))
     rare = held[0] + held[1] < settings.min_texts + 2 * settings.smoothing
     ratio = np.where(rare, 0, ratio).astype(np.float32)
+    if counted and features:
+        sums = np.array([ratio[found].sum() for found in features])
+        weights += _USUAL_ODDS / max(float(np.sqrt((sums**2).mean())), _USUAL_ODDS)
     squares = np.full(len(weights), 1.0, np.float32)
     order = np.random.default_rng(7)
     for _ in range(settings.epochs):

@@ -137,6 +137,17 @@ def test_quality_is_learnt_from_both_views(spark, docs):
     assert sum((r["quality"] >= 0.5) == (r["doc_id"] % 5 > 0) for r in scored) >= 0.9 * 400
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    """Rows made up for the test: no label covers the source ``rare``, whose texts are all bad."""
+    words = {True: "clear careful useful lesson about rivers", False: "click cheap winner casino bonus now"}
+    rows = [(i, words[i % 2 == 0], "book" if (i % 2 == 0) == (i // 7 % 5 > 0) else "forum", "en", 40) for i in range(20_000)]
+    rows += [(20_000 + i, words[False], "rare", "en", 40) for i in range(8)] + [(30_000, None, "rare", "en", 40), (30_001, None, "unseen", "en", 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = docs.where("doc_id < 600").selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as quality")
+    found = {r["doc_id"]: r["quality"] for r in co_training.score_quality(docs, labels).where("doc_id >= 30000").collect()}
+    assert found[30_000] < found[30_001] - 0.1
+
+
 def test_page_language_weighs_all_evidence(spark, docs):
     """Pages made up for the test: one has no text, one declares the wrong language."""
     rows = [(i, f"http://a.example.de/{i}", "<html lang='de'><p>der und mit haus fluss stein") for i in range(20)]
