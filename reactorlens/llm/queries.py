@@ -9,13 +9,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reactorlens.llm import co_training, impact_search, language_id, mixture, packing, pii, simhash_dedup, toxicity, vector_dedup
+from reactorlens.llm import co_training, impact_search, language_id, mixture, packing, piece_encoding, pii, simhash_dedup, toxicity, vector_dedup
 from reactorlens.llm.tables import keep, read
 from reactorlens.llm.vectors import is_finite
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +90,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
     scored = co_training.score_quality(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out, F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many pieces it has, and digests of their ids and of the text decoded
+    from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    pieces = piece_encoding.encoded(read(spark, folder, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return piece_encoding.decoded(pieces, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.array_join("ids", ",")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"),
+    )
