@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reactorlens.llm import co_training, impact_search, language_id, mixture, packing, piece_encoding, pii, simhash_dedup, toxicity, vector_dedup
+from reactorlens.llm import co_training, impact_search, language_id, mixture, packing, piece_encoding, pii, simhash_dedup, sketch_search, toxicity, vector_dedup, whitening
 from reactorlens.llm.tables import keep, read
 from reactorlens.llm.vectors import is_finite
 
@@ -102,3 +102,19 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join("ids", ",")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and each of the eight strongest components: its whitened value there. A
+    ``deviation`` beyond 64 bits is null."""
+    usable = read(spark, folder, "embeddings").where(is_finite("embedding"))
+    codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    found = whitening.whitened(keep(usable.select("vec_id", codes.alias("codes")), "vector_codes"), count=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their common words, to find test
+    passages in training data."""
+    indexed = sketch_search.index(read(spark, folder, "documents"))
+    return sketch_search.search(indexed, read(spark, folder, "benchmark"), k=10)
