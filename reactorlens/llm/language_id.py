@@ -50,7 +50,8 @@ def declared_language(html: str) -> Column:
 
 def fit_text_model(texts: DataFrame, rows_each: int = 4_000) -> tuple[list[str], np.ndarray]:
     """All languages of ``texts`` (text, lang) and the log-likelihood of each trigram bucket in
-    each, from about ``rows_each`` texts of a language, picked by a hash, or all it has."""
+    each, from about ``rows_each`` texts of a language, picked by a hash, or all it has. Without
+    any text that has a language, both are empty."""
     chosen = texts.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
     sizes = chosen.groupBy("lang").agg(F.approx_count_distinct("hash").alias("size"))
     # The estimated size may be some hundredths too high; a small language is still taken whole.
@@ -64,12 +65,11 @@ def fit_text_model(texts: DataFrame, rows_each: int = 4_000) -> tuple[list[str],
             for text, lang in zip(rows["text"], rows["lang"]):
                 found = np.bincount(ngram_buckets(text, _ORDERS, _BITS), minlength=1 << _BITS)
                 counts[lang] = counts.get(lang, 0) + found
-        yield pd.DataFrame({"lang": list(counts), "counts": [c.astype(np.int64).tobytes() for c in counts.values()]})
+        if counts:
+            yield pd.DataFrame({"lang": list(counts), "counts": [c.astype(np.int64).tobytes() for c in counts.values()]})
 
     fitted = sample.repartition("lang").mapInPandas(count, "lang string, counts binary").orderBy("lang").collect()
-    if not fitted:
-        raise ValueError("no text with a language to learn from")
-    counts = np.stack([np.frombuffer(r["counts"], np.int64) for r in fitted]) + 0.5
+    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in fitted]).reshape(-1, 1 << _BITS) + 0.5
     return [r["lang"] for r in fitted], np.log(counts / counts.sum(axis=1, keepdims=True)).T.astype(np.float32)
 
 
@@ -95,9 +95,17 @@ def identify(pages: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``by_text`` is the language its text alone points to. Missing evidence (no text, no
     declared language, an address without a host) counts as a value of its own, so pages
-    without any of it get what such pages mostly are.
+    without any of it get what such pages mostly are. If ``texts`` names no language, all that is
+    found out is null, but for ``host`` and ``declared``.
     """
     languages, likelihoods = fit_text_model(texts)
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    if not languages:
+        unknown = F.lit(None).cast("string")
+        return pages.select(
+            "page_id", host.alias("host"), unknown.alias("language"), unknown.cast("double").alias("probability"),
+            unknown.alias("by_text"), F.nullif(declared_language("html"), F.lit("")).alias("declared"),
+        )
     shared = pages.sparkSession.sparkContext.broadcast(likelihoods)
 
     @F.pandas_udf("array<double>")
@@ -111,7 +119,6 @@ def identify(pages: DataFrame, texts: DataFrame) -> DataFrame:
             out.append(weights / weights.sum())
         return pd.Series(out)
 
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     evidence = pages.select("page_id", host.alias("host"), declared_language("html").alias("declared"), text_probabilities(visible_text("html")).alias("by_text"))
     evidence = evidence.withColumns({
         "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1),

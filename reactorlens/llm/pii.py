@@ -61,7 +61,7 @@ def plain_spans(text: str) -> list[Span]:
     """Findings of the plain patterns, leftmost first and not overlapping within a kind. A
     match that fails its check is passed over whole."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m.groups()))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits):
             found.append(("card", *m.span()))
@@ -112,13 +112,20 @@ _NAME, _LABEL, _BARE_DOT = "[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++", "(?: dot | pu
 _BARE = re.compile(
     rf"(?<![A-Za-z0-9._%+-])(?<! dot )(?<! punto )(?<! punkt )({_NAME}(?:{_BARE_DOT}{_NAME})*+)(?: at | arroba |@)(?!(?:the|an?|this|that|each|every) )"
     rf"{_LABEL}(?:(?:{_BARE_DOT}|\.){_LABEL})*(?:{_BARE_DOT}|\.(?!(?-i:[A-Z][a-z]))){_one_of(sorted(TOP_LEVEL_DOMAINS))}(?![A-Za-z0-9-])", re.I)
-#: Words before ``at`` that lead to a web site (find us at host.com) and are no mailbox.
+#: What announces an address right before it. Without such a cue, a bare ``at`` before a host with
+#: a literal dot is taken for prose (an engineer at host.com), unless the name looks like a mailbox.
+_CUE = re.compile(
+    r"(?:mails?|write|contact|reach|address|adresse|schreib\w*|kontakt\w*|contact\w*|correo|courriel|escrib\w*|écri\w+)"
+    r"(?: (?:to|me|is|an|à|a|ist|est|es))?:? \Z", re.I)
+_MAILBOX = re.compile(r"(?=.*[A-Za-z]).*[0-9._+]")
+#: Words before ``at`` that lead to a web site (contact us at host.com) and are no mailbox.
 _LEADS_TO_SITE = frozenset("""
     us me him her it them you one this that these those here there and or is are was were be been am not only also now today
     available found find look looking looked see seen visit visited online site sites website websites page pages web blog shop store
     more information info details read reading buy bought order ordered sold published posted hosted listed located live work works
     worked working directly free out up back over again s shopping download downloaded downloads register registered
 """.split())
+_WRITTEN_DOT = re.compile(_BARE_DOT, re.I)
 _BARE_SIGN = re.compile(r" (at|arroba|dot|punto|punkt) ", re.I)
 _PLUS = re.compile(r"\bplus (?=[0-9])", re.I)
 _HINT = re.compile(r"[\[({<]\s*(?:at|dot|@|\.|punkt|point|punto|arroba)\s*[\])}>]| (?:dot|punto|punkt|point) | (?:at|arroba) [A-Za-z0-9-]++\.|\bplus [0-9]", re.I)
@@ -171,7 +178,11 @@ class _Mapped:
 
 def _is_address(bare: re.Match) -> bool:
     """Whether a match of ``_BARE`` names a mailbox; one with a written dot always does."""
-    return bare[1].lower() not in _LEADS_TO_SITE or " " in bare[0][bare.end(1) - bare.start() + 4 :]
+    if "@" in bare[0] or _WRITTEN_DOT.search(bare[0]):
+        return True
+    if bare[1].lower() in _LEADS_TO_SITE:
+        return False
+    return bool(_MAILBOX.match(bare[1]) or _CUE.search(bare.string[max(0, bare.start() - 30) : bare.start()]))
 
 
 def deobfuscate(text: str) -> _Mapped:

@@ -98,6 +98,9 @@ def test_plain_findings_equal_the_patterns(signs):
     ("write to joe at host dot nl, please", "email", "joe at host dot nl"),
     ("write to joe dot doe at mail dot host dot co dot uk now", "email", "joe dot doe at mail dot host dot co dot uk"),
     ("write to joe at host.com. Thanks", "email", "joe at host.com"),
+    ("my colleague joe.doe at host.com knows", "email", "joe.doe at host.com"),
+    ("E-mail: joe at host.com", "email", "joe at host.com"),
+    ("ping " + "0" * 5_000 + "1.1.1.1 now", "ip", "0" * 5_000 + "1.1.1.1"),
     ("ping 192 dot 168 dot 0 dot 1 now", "ip", "192 dot 168 dot 0 dot 1"),
     ("ping one nine two dot 168 dot zero dot one now", "ip", "one nine two dot 168 dot zero dot one"),
     ("Ruf +49 drei null eins zwei drei vier fünf sechs sieben an", "phone", "+49 drei null eins zwei drei vier fünf sechs sieben"),
@@ -112,6 +115,8 @@ def test_disguises_are_found_in_place(text, kind, found):
 
 @pytest.mark.parametrize("clean", [
     "Look at the dot matrix. One two, buckle my shoe at 3.14.", "Look at the dot in the middle.", "We met at noon.It rained.",
+    "She is an engineer at google.com and lives here.", "The team at booking.com", "Deals at amazon.de today", "Contact us at host.com.",
+    "The prices at ebay.co.uk fell.", "He was editor at nytimes.com until May.", "My account at github.com is old.", "A review at imdb.com says so.",
     "Find us at host.com or read more at www.host.org.", "They arrive at some point in May.", "Sıx one, ſix two, SİX three.",
 ])
 def test_clean_texts_stay(clean):
@@ -164,6 +169,25 @@ def test_rare_languages_are_learnt(spark):
     assert languages == ["en", "fi"] and likelihoods.shape[1] == 2
 
 
+def test_languages_are_learnt_over_many_partitions(spark):
+    """More tasks than languages, so some have nothing to count."""
+    rows = [("the house", "en"), ("das haus", "de")] * 20
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(12)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert language_id.fit_text_model(texts)[0] == ["de", "en"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_pages_without_known_languages(spark, docs):
+    pages = spark.createDataFrame([(1, "http://a.de/x", "<html lang=de>hallo"), (2, None, None)], "page_id long, url string, html string")
+    found = {r["page_id"]: r for r in language_id.identify(pages, docs.limit(0)).collect()}
+    assert found[1]["declared"] == "de" and found[1]["host"] == "a.de" and found[1]["language"] is None and len(found) == 2
+    assert language_id.identify(pages.limit(0), docs).count() == 0
+
+
 def test_declared_language_is_found_anywhere(spark):
     pages = [
         ("<!-- <html lang=fr> " + "x" * 9_000 + " --><HTML lang='de-AT'>", "de"), (" " * 9_000 + "<html lang=es>", "es"),
