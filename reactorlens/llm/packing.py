@@ -5,7 +5,7 @@
 2. Pieces are dealt at random to groups of about ``GROUP_SEQUENCES`` sequences' worth of
    tokens, so a group fits one task at any corpus size. What is lost against packing all
    at once is less than one sequence for each group.
-3. Within a group, pieces are placed best-fit, longest first. Local search then exchanges
+3. Within a group, pieces are placed best-fit as they come. Local search then exchanges
    documents between underfull sequences, each time raising the sum of squared fills, until
    sequences run empty and no exchange helps or the count can't be lower.
 """
@@ -15,9 +15,9 @@ from __future__ import annotations
 import math
 import string
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from unicodedata import combining
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 GROUP_SEQUENCES = 2_000
 #: Words whose ids a worker remembers at most; beyond, it starts anew.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 400_000
 
 
 _CLOSING = string.punctuation.replace("'", "")
@@ -38,7 +38,8 @@ class _Words(dict):
     ignores case and keeps letters apart from other characters.
 
     Words repeat, so most are only looked up. Of new ones, many are known ones with a capital
-    or closing signs; a plain lower-case word goes straight to the tokenizer's model.
+    or closing signs; a plain lower-case word goes straight to the tokenizer's model. A mark
+    that combines with the letter before it (İ has one in lower case) joins closing signs, too.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +57,7 @@ class _Words(dict):
                 ids = self[lower] if len(lower) == len(word) else self._encoded(word)
             else:
                 ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
-        elif (body := word.rstrip(_CLOSING)) != word and body.isalpha():
+        elif (body := word.rstrip(_CLOSING)) != word and body.isalpha() and not combining(body.lower()[-1]):
             ids = self[body] + self[word[len(body) :]]
         else:
             ids = self._encoded(word)
@@ -86,7 +87,7 @@ def token_ids(text: str | None, words: _Words) -> bytes:
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of every document: its token ids, closed with
     ``end_id`` and cut only where longer than ``capacity``. ``ids`` holds little-endian
-    unsigned 32-bit numbers, as training files do.
+    unsigned 32-bit numbers, as training files do. ``piece_id`` is unique once written.
 
     ``tokenizer_file`` is a definition of the tokenizers library of the kind :class:`_Words` describes.
     It is read here and sent to the executors.
@@ -107,16 +108,16 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return pieces.withColumn("piece_id", F.monotonically_increasing_id())
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Places items, longest first, in the fullest bin with room; returns items by bin."""
+    """Places items, as they come, in the fullest bin with room; returns items by bin."""
     bins: list[list[int]] = []
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     open_rooms = 0  # bit r is set if some bin has room r
-    for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        length = lengths[item]
+    for item, length in enumerate(lengths):
         fitting = open_rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -133,79 +134,99 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+class _Exchange:
+    """The search for exchanges between underfull bins.
+
+    ``home`` names each item's bin and ``fill`` what each bin holds.
+    """
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], capacity: int):
+        self.bins, self.capacity = [b for b in bins if b], capacity
+        self.lengths, self.home = np.array(lengths, np.int64), np.zeros(len(lengths), np.int64)
+        for number, items in enumerate(self.bins):
+            self.home[items] = number
+        self.fill = np.bincount(self.home, self.lengths, len(self.bins)).astype(np.int64)
+        #: Per underfull bin, each sum of two of its items (sum, one, other); made when first needed.
+        self.pairs: dict[int, np.ndarray] = {}
+
+    def _best(self, length: int, source: int, target: np.ndarray, back: np.ndarray) -> int | None:
+        """Which target takes an item of ``length`` and gives ``back`` for it, so that the sum of
+        squared fills rises most."""
+        gained, fills = length - back, self.fill[target]
+        fits = (gained > 0) & (gained <= self.capacity - fills) & (fills >= self.fill[source]) & (target != source)
+        if not fits.any():
+            return None
+        return int(np.where(fits, gained * (fills - self.fill[source] + gained), 0).argmax())
+
+    def _all_pairs(self) -> np.ndarray:
+        for b in np.flatnonzero((self.fill > 0) & (self.fill < self.capacity)).tolist():
+            if b not in self.pairs:
+                sums = {int(self.lengths[i] + self.lengths[j]): (i, j) for i, j in combinations(self.bins[b], 2)}
+                self.pairs[b] = np.array([(total, i, j) for total, (i, j) in sums.items()], np.int64).reshape(-1, 3)
+        return np.concatenate([np.zeros((0, 3), np.int64), *self.pairs.values()])
+
+    def step(self, source: int) -> bool:
+        """Moves an item out of ``source``, longest first: alone, for a shorter one or for two that
+        are shorter together."""
+        items = sorted({int(self.lengths[i]): i for i in self.bins[source]}.items(), reverse=True)
+        open_bins = np.flatnonzero((self.fill > 0) & (self.fill < self.capacity))
+        for length, item in items:
+            at = self._best(length, source, open_bins, np.zeros(len(open_bins), np.int64))
+            if at is not None:
+                return self._swap(item, int(open_bins[at]), [])
+        for length, item in items:
+            at = self._best(length, source, self.home, self.lengths)
+            if at is not None:
+                return self._swap(item, int(self.home[at]), [at])
+        pairs = self._all_pairs()
+        for length, item in items if len(pairs) else ():
+            at = self._best(length, source, self.home[pairs[:, 1]], pairs[:, 0])
+            if at is not None:
+                return self._swap(item, int(self.home[pairs[at, 1]]), pairs[at, 1:].tolist())
+        return False
+
+    def _swap(self, item: int, target: int, back: list[int]) -> bool:
+        source = int(self.home[item])
+        for i, start, end in [(item, source, target), *((i, target, source) for i in back)]:
+            self.bins[start].remove(i), self.bins[end].append(i)
+            self.home[i] = end
+            self.fill[start] -= self.lengths[i]
+            self.fill[end] += self.lengths[i]
+        self.pairs.pop(source, None), self.pairs.pop(target, None)
+        return True
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int, tried: int = 32) -> list[list[int]]:
     """Empties bins by local search.
 
-    Takes an item of the emptiest underfull bins and gives it to a fuller one, alone (a
-    move) or against one or two smaller items that together are shorter. Each step raises
-    the sum of squared fills, so the search ends; it stops early when the number of bins
-    is the least that could hold all items.
+    Takes an item of the emptiest bin and gives it to a fuller one, alone (a move) or against
+    one or two items that together are shorter. Each step raises the sum of squared fills, so
+    the search ends: when the number of bins is the least that could hold all items, or none of
+    the ``tried`` emptiest bins has anything to exchange.
     """
-    bins = [b for b in bins if b]
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    least = math.ceil(sum(fill) / capacity)
-    alive = len(bins)
-
-    def offers(b: int) -> np.ndarray:
-        """Lengths that bin ``b`` can give back, none, one item or two, and which."""
-        found = {0: (0, 0)}
-        held = Counter(lengths[i] for i in bins[b])
-        for x in held:
-            found.setdefault(x, (x, 0))
-        for x, y in combinations(sorted(held), 2):
-            found.setdefault(x + y, (x, y))
-        for x, n in held.items():
-            if n > 1:
-                found.setdefault(2 * x, (x, x))
-        return np.array([(b, back, *pair) for back, pair in found.items()], np.int64)
-
-    open_bins = {b: offers(b) for b in range(len(bins)) if fill[b] < capacity}
-    while alive > least and len(open_bins) > 1:
-        table = np.concatenate(list(open_bins.values()))
-        fills = np.array(fill)[table[:, 0]]
-        for source in sorted(open_bins, key=lambda b: fill[b]):
-            best = (0, None, None)
-            for length in {lengths[i] for i in bins[source]}:
-                gained = length - table[:, 1]
-                fits = (gained > 0) & (gained <= capacity - fills) & (fills >= fill[source]) & (table[:, 0] != source)
-                if fits.any():
-                    gain = np.where(fits, gained * (fills - fill[source] + gained), 0)
-                    at = int(gain.argmax())
-                    best = max(best, (int(gain[at]), length, at), key=lambda x: x[0])
-            if best[1] is not None:
-                break
-        else:
+    search = _Exchange(bins, lengths, capacity)
+    least = math.ceil(sum(lengths) / capacity)
+    while (alive := np.flatnonzero(search.fill)).size > least:
+        emptiest = alive[np.argsort(search.fill[alive], kind="stable")[:tried]]
+        if not any(search.step(b) for b in emptiest.tolist()):
             break
-        _, length, at = best
-        target, _, *back = table[at].tolist()
-        item = next(i for i in bins[source] if lengths[i] == length)
-        bins[source].remove(item), bins[target].append(item)
-        for x in filter(None, back):
-            returned = next(i for i in bins[target] if lengths[i] == x and i != item)
-            bins[target].remove(returned), bins[source].append(returned)
-        for b in (source, target):
-            fill[b] = sum(lengths[i] for i in bins[b])
-            open_bins.pop(b, None)
-            if 0 < fill[b] < capacity:
-                open_bins[b] = offers(b)
-        alive -= not bins[source]
-    return [b for b in bins if b]
+    return [b for b in search.bins if b]
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: the sequence each lies in and its
-    place there, without gaps. Lengths must be 1 to ``capacity``; other columns stay.
+    place there, without gaps. Lengths must be 1 to ``capacity``; other columns stay, but for
+    ``piece_id``, which must be unique.
 
-    ``pieces`` is read twice, for its size and to pack it, so it should be a written table.
+    Only lengths go through the tasks that pack; the result is joined to the rest. ``pieces``
+    is read three times, so it should be a written table.
     """
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (capacity * GROUP_SEQUENCES)))
-    dealt = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("nth"))
-    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("nth"), F.lit(groups)))
+    dealt = pieces.select("piece_id", F.col("length").cast("int").alias("length"), F.pmod(F.xxhash64("piece_id"), F.lit(groups)).alias("group"))
 
     def place(rows: pa.Table) -> pa.Table:
-        _tokenizers.clear()  # texts are tokenised by now; the remembered words only take memory
-        rows = rows.sort_by("nth")
+        rows = rows.sort_by("piece_id")
         lengths = rows["length"].to_pylist()
         bins = improve(best_fit(lengths, capacity), lengths, capacity)
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
@@ -213,7 +234,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             sequence[items] = n
             offset[items] = np.cumsum([0, *(lengths[i] for i in items[:-1])])
         sequence += rows["group"][0].as_py() << 32
-        return pa.table({"row": rows["row"], "sequence_id": sequence, "offset": offset})
+        return pa.table({"piece_id": rows["piece_id"], "sequence_id": sequence, "offset": offset})
 
-    schema = f"row {dealt.schema['row'].dataType.simpleString()}, sequence_id long, offset long"
-    return dealt.groupBy("group").applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    placed = dealt.groupBy("group").applyInArrow(place, "piece_id long, sequence_id long, offset long")
+    return pieces.join(placed, "piece_id").drop("piece_id")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from reactorlens.llm import packing
 from reactorlens.llm.queries import tokenizer_file
 
-TEXTS = ["", None, "Don't stop. 'tis it's!", "a\tb\x0bc\x1cd\r\n e", "É ÉCOLE İstanbul ΑΣ áb ́", "x<|endoftext|>y <|endoftext|>", "word. " * 3000, "123 4.5 @@..", "ß ſ ǅ ŉ"]
+TEXTS = ["", None, "Don't stop. 'tis it's!", "a\tb\x0bc\x1cd\r\n e", "É ÉCOLE İstanbul ΑΣ áb ́", "x<|endoftext|>y <|endoftext|>", "word. " * 3000, "123 4.5 @@..", "ß ſ ǅ ŉ", "ANKARA BELEDİYESİ. (İ) İ."]
 
 
 def test_pieces_hold_the_tokenizers_ids(spark):
