@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or thinned until sources have their share of words."""
     sizes = docs.groupBy("source").agg(F.sum(mixture.word_count("text")).alias("source_size"))
     targets = mixture.source_targets(mixture.cycled_weights(sizes))
-    taken = mixture.with_copies(docs.withColumn("text_hash", F.xxhash64("text")), targets, "doc_id", "text_hash")
-    return mixture.repeat_rows(taken).drop("text_hash")
+    return mixture.repeat_rows(mixture.with_copies(docs, targets, "doc_id", "text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
