@@ -36,3 +36,8 @@ def reactor_units(spark: SparkSession, root: str) -> DataFrame:
 def sensor_channels(spark: SparkSession, root: str) -> DataFrame:
     """Reference table of the twelve measurement channels (small and fixed)."""
     return read_table(spark, root, "sensor_channels")
+
+
+def unit_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous telemetry: one row per sample sent, copies included."""
+    return read_table(spark, root, "unit_samples")

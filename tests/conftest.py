@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("sensor_readings", "reading_files", "reactor_units", "sensor_channels")
+TABLES = ("sensor_readings", "reading_files", "reactor_units", "sensor_channels", "unit_samples")
 
 
 def data_dir(name: str) -> str:
