@@ -59,15 +59,6 @@ def label_expr(mapping: dict[str, float], class_col: str = "status") -> Column:
     return expr
 
 
-def class_expr(mapping: dict[str, float], prediction_col: str = "prediction") -> Column:
-    """Inverse of ``label_expr``: predicted label back to the class name."""
-    expr = None if mapping else F.lit(None).cast("string")
-    for name, label in mapping.items():
-        cond = F.col(prediction_col) == F.lit(float(label))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
-
-
 def train_flag(key: str = "reading_id", seed: int = SPLIT_SEED, share: float = TRAIN_SHARE) -> Column:
     """True for training rows: the key's md5 bucket (0-9999) is below share * 10000.
 

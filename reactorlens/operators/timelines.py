@@ -72,18 +72,22 @@ def fill_missing(samples: DataFrame, cols: Sequence[str], seconds: int = SLICE_S
     return timed.unionByName(timeless.select(*rest, *[present(c).alias(c) for c in cols], F.lit(0).alias("filled_cells")))
 
 
-def abnormal_episodes(samples: DataFrame, seconds: int = SLICE_SECONDS) -> DataFrame:
-    """One row for each unbroken stretch of abnormal samples in a unit: ``unit_id, first_sample_id,
-    started_at, ended_at, cleared_at, samples``. Samples of no known ``status`` play no part.
+def in_episodes(samples: DataFrame, seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The samples of abnormal stretches, each once, and the normal one that clears each stretch, with
+    ``last_normal``: the last normal sample before. Samples of no known ``status`` are left out.
 
-    All samples of an episode, and the normal one that clears it, have the same last normal
-    sample before them. So an episode is a group, combined before it is shuffled.
+    All samples of a stretch share ``unit_id`` and ``last_normal``, so these tell stretches apart.
     """
-    known = samples.where(F.col("status").isin(*CLASSES)).select("sample_id", "unit_id", "sampled_at", "status")
     last = {"last_normal": F.expr(f"IF(status = '{NORMAL}', {_PLACE}, NULL)"), "last_status": F.col("status")}
-    seen = last_known(known, last, before=True, seconds=seconds)
+    seen = last_known(samples.where(F.col("status").isin(*CLASSES)), last, before=True, seconds=seconds)
+    return seen.where(f"status = '{ABNORMAL}' OR last_status = '{ABNORMAL}'").drop("last_status")
+
+
+def abnormal_episodes(samples: DataFrame, seconds: int = SLICE_SECONDS) -> DataFrame:
+    """One row for each unbroken stretch of abnormal samples in a unit: ``unit_id, first_sample_id,
+    started_at, ended_at, cleared_at, samples``. Samples of no known ``status`` play no part."""
     abnormal = f"status = '{ABNORMAL}'"
-    groups = seen.where(f"{abnormal} OR last_status = '{ABNORMAL}'").groupBy("unit_id", "last_normal")
+    groups = in_episodes(samples.select("sample_id", "unit_id", "sampled_at", "status"), seconds).groupBy("unit_id", "last_normal")
     return groups.agg(*exprs([
         f"min({_PLACE}) FILTER (WHERE {abnormal}) AS first",
         f"max(sampled_at) FILTER (WHERE {abnormal}) AS ended_at",

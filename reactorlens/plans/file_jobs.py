@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reactorlens.functions import all_present, is_missing
 from reactorlens.operators import correlation, features, models, profile, separation
 from reactorlens.operators.joins import keyed_join
-from reactorlens.plans.model_jobs import Prepared, class_labels, compare
+from reactorlens.plans.model_jobs import Prepared, class_labels, compare, fit_models
 from reactorlens.plans.output import write_table
 from reactorlens.schema import MEASUREMENTS
 from reactorlens.session import new_output_dir
@@ -151,17 +151,18 @@ def file_classifier_comparison(spark: SparkSession, root: str, output: str | Non
     return compare(spark, p, "file_classifier_comparison", output)
 
 
-def score_bulk_readings(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def score_bulk_readings(spark: SparkSession, root: str, output: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Fit a tree on the labelled CSV drops and score every current bulk reading.
 
     Scored rows are the latest copy of each reading with all twelve measurements
-    present, whatever its label; the scored table is written.
+    present, whatever its label; the scored table is written, and the model is saved in ``model_dir``.
     """
     p = prepare_drops(spark, root, "bulk_training_rows")
-    model = models.fit("decision_tree", p.table, MEASUREMENTS)
+    folder = model_dir or new_output_dir(spark, "bulk_scoring_model")
+    model = fit_models(spark, p, p.table, folder, ["decision_tree"])["decision_tree"]
     current = features.latest_copies(sensor_readings(spark, root), "reading_id", "ingested_at")
-    scored = model.transform(current.where(all_present(MEASUREMENTS)))
-    out = scored.select("reading_id", "unit_id", "status", features.class_expr(p.labels).alias("predicted_status"))
+    scored = models.score(model, current.where(all_present(MEASUREMENTS)))
+    out = scored.select("reading_id", "unit_id", "status", "predicted_status")
     return write_table(spark, out, "score_bulk_readings", output)
 
 

@@ -110,34 +110,54 @@ def split_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- models -------------------------------------------------------------------------
 
-def _predictions(p: Prepared, model: PipelineModel, scored: DataFrame) -> DataFrame:
-    out = model.transform(scored)
-    return out.select("reading_id", "status", features.class_expr(p.labels).alias("predicted_status"))
+def fit_models(
+    spark: SparkSession, p: Prepared, rows: DataFrame, folder: str, names: Sequence[str] = models.MODEL_NAMES
+) -> dict[str, PipelineModel]:
+    """The named classifiers fitted on ``rows`` of the labelled set, each saved as ``folder/name``.
 
-
-def _fit(p: Prepared, name: str) -> PipelineModel:
-    """The network's result depends on how its rows are grouped, so they are dealt by key."""
-    return models.fit(name, models.dealt_by_key(p.train, p.key) if name == "mlp" else p.train, MEASUREMENTS)
+    Vectors and scaling are prepared once and written. What MLlib fits depends on how rows are
+    grouped, so they are dealt by key; the same rows then give the same models in every job.
+    """
+    prepared = models.preparation(MEASUREMENTS, scaled="mlp" in names).fit(models.dealt_by_key(rows, p.key))
+    inputs = [stage.getOutputCol() for stage in prepared.stages]
+    vectors = write_table(spark, prepared.transform(rows).select(*p.key, "label", *inputs), "model_vectors")
+    vectors = models.dealt_by_key(vectors, p.key)
+    classes, found = sorted(p.labels, key=p.labels.get), {}
+    for name in names:
+        fitted = models.classifier(name, len(MEASUREMENTS)).fit(vectors)
+        found[name] = models.joined(name, prepared, fitted, classes)
+        found[name].write().save(f"{folder}/{name}")
+    return found
+
+
+def store_models(spark: SparkSession, root: str, folder: str) -> Prepared:
+    """Fit the three classifiers on the training readings and save them in ``folder``, for
+    ``models.load``; returns the labelled set."""
+    p = _prepared(spark, root)
+    fit_models(spark, p, p.train, folder)
+    return p
 
 
-def _fit_and_predict(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _fit_and_predict(spark: SparkSession, root: str, name: str, output: str | None) -> DataFrame:
     p = _prepared(spark, root)
-    return _predictions(p, _fit(p, name), p.test)
+    fitted = fit_models(spark, p, p.train, output or new_output_dir(spark, f"{name}_model"), [name])
+    return models.score(fitted[name], p.test).select("reading_id", "status", "predicted_status")
 
 
-def decision_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Decision tree fitted on the training readings; predicted class of each test reading."""
-    return _fit_and_predict(spark, root, "decision_tree")
+def decision_tree(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Decision tree fitted on the training readings; predicted class of each test reading.
+    The model is saved under ``output``."""
+    return _fit_and_predict(spark, root, "decision_tree", output)
 
 
-def linear_svm(spark: SparkSession, root: str) -> DataFrame:
+def linear_svm(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Linear SVM fitted on the training readings; predicted class of each test reading."""
-    return _fit_and_predict(spark, root, "linear_svm")
+    return _fit_and_predict(spark, root, "linear_svm", output)
 
 
-def mlp(spark: SparkSession, root: str) -> DataFrame:
+def mlp(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Neural network fitted on scaled training readings; predicted class of each test reading."""
-    return _fit_and_predict(spark, root, "mlp")
+    return _fit_and_predict(spark, root, "mlp", output)
 
 
 def preview_predictions(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -147,8 +167,9 @@ def preview_predictions(spark: SparkSession, root: str, n: int = 20) -> DataFram
     per task, not by a full sort.
     """
     p = _prepared(spark, root)
-    first = p.test.orderBy("reading_id").limit(n)
-    return _predictions(p, _fit(p, "decision_tree"), first).orderBy("reading_id")
+    fitted = fit_models(spark, p, p.train, new_output_dir(spark, "preview_model"), ["decision_tree"])
+    first = models.score(fitted["decision_tree"], p.test.orderBy("reading_id").limit(n))
+    return first.select("reading_id", "status", "predicted_status").orderBy("reading_id")
 
 
 METRIC_COLUMNS = (
@@ -156,31 +177,21 @@ METRIC_COLUMNS = (
 )
 
 
-def metrics_by_model(scored: DataFrame, positive_label: float, by: Sequence[str] = ("model",)) -> DataFrame:
+def metrics_by_model(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """Confusion counts and rates per group (the model, by default) from a union of
     scored test rows; one aggregation."""
     by = list(by)
-    counts = evaluation.confusion_matrix(scored, "label", "prediction", positive_label, by=by)
+    counts = evaluation.confusion_matrix(scored, "status", "predicted_status", NORMAL, by=by)
     out = evaluation.with_rates(counts.withColumn("test_rows", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")))
     return out.select(*by, *METRIC_COLUMNS)
 
 
 def score_test_rows(spark: SparkSession, p: Prepared, model_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Fit the three models on the training rows, save each under ``model_dir``, and
-    return the test rows scored by every model: (model, keep..., label, prediction).
-
-    Vectors and scaling are prepared once and written; all fits and scores read them.
-    """
-    prepared = models.preparation(MEASUREMENTS).fit(models.dealt_by_key(p.train, p.key))
-    vectors = prepared.transform(p.table).select(*{*p.key, *keep}, "split", "label", "features", "scaled_features")
-    vectors = write_table(spark, vectors, "model_vectors")
-    train = models.dealt_by_key(vectors.where(F.col("split") == "train"), p.key)
-    test = vectors.where(F.col("split") == "test")
+    return the test rows scored by every model: (model, keep..., status, predicted_status)."""
     scored = None
-    for name in models.MODEL_NAMES:
-        fitted = models.classifier(name, len(MEASUREMENTS)).fit(train)
-        models.joined(name, prepared, fitted).write().save(f"{model_dir}/{name}")
-        one = fitted.transform(test).select(F.lit(name).alias("model"), *keep, "label", "prediction")
+    for name, model in fit_models(spark, p, p.train, model_dir).items():
+        one = models.score(model, p.test).select(F.lit(name).alias("model"), *keep, "status", "predicted_status")
         scored = one if scored is None else scored.unionByName(one)
     return scored
 
@@ -192,7 +203,7 @@ def compare(
     metrics table (one row per group of ``by``, positive class Normal)."""
     model_dir = new_output_dir(spark, f"{name}_models")
     scored = score_test_rows(spark, p, model_dir, keep=[c for c in by if c != "model"])
-    metrics = metrics_by_model(scored, p.labels[NORMAL], by)
+    metrics = metrics_by_model(scored, by)
     return write_table(spark, metrics, name, output)
 
 
@@ -214,10 +225,10 @@ def missed_abnormal_readings(spark: SparkSession, root: str, output: str | None
     with each one's prediction; written."""
     p = _prepared(spark, root)
     own = ["reading_id", "unit_id", "read_at"]
-    scored = score_test_rows(spark, p, new_output_dir(spark, "missed_abnormal_models"), keep=[*own, "status"])
-    predicted = scored.where(F.col("status") == ABNORMAL).withColumn("predicted", features.class_expr(p.labels))
-    by_model = [F.max(F.when(F.col("model") == m, F.col("predicted"))).alias(m) for m in models.MODEL_NAMES]
-    missed = F.count_if(F.col("predicted") == NORMAL).cast("int").alias("missed_by")
+    scored = score_test_rows(spark, p, new_output_dir(spark, "missed_abnormal_models"), keep=own)
+    predicted = scored.where(F.col("status") == ABNORMAL)
+    by_model = [F.max(F.when(F.col("model") == m, F.col("predicted_status"))).alias(m) for m in models.MODEL_NAMES]
+    missed = F.count_if(F.col("predicted_status") == NORMAL).cast("int").alias("missed_by")
     return write_table(spark, predicted.groupBy(*own).agg(*by_model, missed).where("missed_by > 0"), "missed_abnormal", output)
 
 
@@ -230,9 +241,9 @@ def tune_decision_tree(spark: SparkSession, root: str, output: str | None = None
     readings. The best one (ties to the smaller) is fitted on all of them, saved under
     ``output`` and tried on the test readings."""
     p = _prepared(spark, root)
-    prepared = models.preparation(MEASUREMENTS).fit(p.train)
+    prepared = models.preparation(MEASUREMENTS, scaled=False).fit(p.train)
     fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col("reading_id").cast("string")).cast("binary")), 1, 8), 16, 10)
-    vectors = prepared.transform(p.table).select("split", "label", "features", (fold.cast("long") % FOLDS).alias("fold"))
+    vectors = prepared.transform(p.table).select(*p.key, "split", "label", "features", (fold.cast("long") % FOLDS).alias("fold"))
     vectors = write_table(spark, vectors, "tuning_vectors")
     train, test = (vectors.where(F.col("split") == side) for side in ("train", "test"))
 
@@ -242,12 +253,12 @@ def tune_decision_tree(spark: SparkSession, root: str, output: str | None = None
     found = {}
     for depth in DEPTHS:
         tree = models.decision_tree(max_depth=depth)
-        shares = [share_right(tree.fit(train.where(F.col("fold") != k)), train.where(F.col("fold") == k)) for k in range(FOLDS)]
+        shares = [share_right(tree.fit(models.dealt_by_key(train.where(F.col("fold") != k), p.key)), train.where(F.col("fold") == k)) for k in range(FOLDS)]
         shares = [s for s in shares if s is not None]  # a few rows may leave a fold empty
         found[depth] = sum(shares) / max(1, len(shares))
     best = max(DEPTHS, key=lambda d: (found[d], -d))
-    fitted = models.decision_tree(max_depth=best).fit(train)
-    models.joined("decision_tree", prepared, fitted).write().save(output or new_output_dir(spark, "tuned_decision_tree"))
+    fitted = models.decision_tree(max_depth=best).fit(models.dealt_by_key(train, p.key))
+    models.joined("decision_tree", prepared, fitted, sorted(p.labels, key=p.labels.get)).write().save(output or new_output_dir(spark, "tuned_decision_tree"))
     accuracy, rows = share_right(fitted, test), train.count()
     report = [(d, rows, found[d], d == best, accuracy if d == best else None) for d in DEPTHS]
     return spark.createDataFrame(report, "max_depth int, train_rows long, cv_accuracy double, chosen boolean, test_accuracy double")

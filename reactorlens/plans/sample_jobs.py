@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reactorlens.operators import timelines
+from reactorlens.functions import all_present
+from reactorlens.functions.sql_text import exprs, text, unfold
+from reactorlens.operators import models, timelines
+from reactorlens.plans.model_jobs import store_models
 from reactorlens.plans.output import write_table
-from reactorlens.schema import MEASUREMENTS
+from reactorlens.schema import ABNORMAL, MEASUREMENTS
+from reactorlens.session import new_output_dir
 from reactorlens.sources.tables import unit_samples
 
 
@@ -29,3 +34,32 @@ def fill_missing_cells(spark: SparkSession, root: str, output: str | None = None
 def telemetry_outages(spark: SparkSession, root: str) -> DataFrame:
     """When each unit's telemetry fell silent, for how long, and its last known state."""
     return timelines.outages(unit_samples(spark, root))
+
+
+def episode_detection(
+    spark: SparkSession, root: str, model_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Per abnormal episode and stored classifier, how soon it noticed the episode, if at all; written.
+
+    ``model_dir`` is where ``store_models`` saved the classifiers; without it, they are fitted and
+    saved first. Samples with a missing measurement count for the episode, but nothing scores them.
+    """
+    if model_dir is None:
+        store_models(spark, root, model_dir := new_output_dir(spark, "episode_models"))
+    seen = timelines.in_episodes(unit_samples(spark, root)).where(F.col("status") == ABNORMAL)
+    complete = all_present(MEASUREMENTS)
+    scored, keys = seen.where(complete), ["unit_id", "last_normal", "sampled_at", "sample_id"]
+    for name in models.MODEL_NAMES:
+        scored = models.score(models.load(f"{model_dir}/{name}"), scored, into=name)
+    scored = scored.select(*keys, *models.MODEL_NAMES).unionByName(seen.where(~complete).select(*keys), allowMissingColumns=True)
+    found = scored.groupBy("unit_id", "last_normal").agg(*exprs([
+        "min(struct(sampled_at, sample_id)) AS first", "count(*) AS samples", "count(mlp) AS scored_samples",
+        *[f"count_if({m} = '{ABNORMAL}') AS alarms_{m}" for m in models.MODEL_NAMES],
+        *[f"min(IF({m} = '{ABNORMAL}', sampled_at, NULL)) AS noticed_{m}" for m in models.MODEL_NAMES],
+    ])).selectExpr("*", "first.sample_id AS first_sample_id", "first.sampled_at AS started_at")
+    report = unfold(found, ["unit_id", "first_sample_id", "started_at", "samples", "scored_samples"], [
+        [("model", text(m)), ("alarm_samples", f"alarms_{m}"), ("detected_at", f"noticed_{m}"),
+         ("delay_seconds", f"(unix_micros(noticed_{m}) - unix_micros(started_at)) / 1e6D")] for m in models.MODEL_NAMES
+    ])
+    columns = ["unit_id", "first_sample_id", "model", "started_at", "samples", "scored_samples", "alarm_samples", "detected_at", "delay_seconds"]
+    return write_table(spark, report.select(*columns), "episode_detection", output)

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reactorlens.functions import count_missing, present, ratio, utc_date
-from reactorlens.operators import quality
+from reactorlens.functions import all_present, count_missing, present, ratio, utc_date
+from reactorlens.operators import models, quality
 from reactorlens.plans.current_readings import merge_latest, read_latest
 from reactorlens.plans.file_jobs import by_outcome, read_rows, stored_rows
 from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, NORMAL
@@ -246,6 +246,26 @@ def out_of_range_cells(
     return _read_sink(spark, run.output, flagged.schema)
 
 
+# ---- live scoring -------------------------------------------------------------------
+
+def score_samples(spark: SparkSession, stream: DataFrame, model_dir: str, run: StreamRun) -> DataFrame:
+    """Score samples as they arrive with the classifiers that ``store_models`` saved in ``model_dir``:
+    ``sample_id, unit_id, sampled_at, status``, and what each classifier predicts.
+
+    Samples with a missing measurement are left out. Nothing is kept in state: a sample sent
+    again is appended again, with the same predictions, and counts once in the result.
+    """
+    loaded = {name: models.load(f"{model_dir}/{name}") for name in models.MODEL_NAMES}
+    needed = {c for model in loaded.values() for c in models.input_columns(model, stream)}
+    scored = stream.where(all_present(sorted(needed)))
+    for name, model in loaded.items():
+        scored = models.score(model, scored, into=name)
+    scored = scored.select("sample_id", "unit_id", "sampled_at", "status", *loaded)
+    writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", run.checkpoint)
+    _await(run.trigger(writer).start(run.output))
+    return _read_sink(spark, run.output, scored.schema).dropDuplicates(["sample_id"])
+
+
 # ---- current readings -----------------------------------------------------------------
 
 def latest_readings(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:

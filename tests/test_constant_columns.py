@@ -41,5 +41,4 @@ def test_drift_is_null(stuck):
 
 
 def test_no_classes_give_null_labels(spark):
-    row = spark.range(1).selectExpr("'x' as status", "1.0D as prediction").select(features.label_expr({}).alias("a"), features.class_expr({}).alias("b")).first()
-    assert tuple(row) == (None, None)
+    assert spark.range(1).selectExpr("'x' as status").select(features.label_expr({})).first()[0] is None

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from reactorlens.plans.model_jobs import metrics_by_model
+from reactorlens.schema import CLASSES
 
 
 def _brute(rows, positive):
@@ -22,16 +23,16 @@ def _brute(rows, positive):
 
 def test_metrics_per_model_and_unit_match_brute_force(spark):
     rng = random.Random(3)
-    # Made-up scored test rows: two models, a few units (one of them missing), labels 0/1.
+    # Made-up scored test rows: two models, a few units (one of them missing), and their classes.
     rows = [
-        (rng.choice(["tree", "svm"]), rng.choice([1, 2, 3, None]), float(rng.randint(0, 1)), float(rng.randint(0, 1)))
+        (rng.choice(["tree", "svm"]), rng.choice([1, 2, 3, None]), rng.choice(CLASSES), rng.choice(CLASSES))
         for _ in range(500)
     ]
     # A unit where the model is never wrong and never predicts the positive class.
-    rows += [("tree", 9, 0.0, 0.0)] * 4
-    df = spark.createDataFrame(rows, "model string, unit_id long, label double, prediction double")
-    got = {(r["model"], r["unit_id"]): r.asDict() for r in metrics_by_model(df, 1.0, by=("model", "unit_id")).collect()}
-    want = _brute(rows, 1.0)
+    rows += [("tree", 9, "Abnormal", "Abnormal")] * 4
+    df = spark.createDataFrame(rows, "model string, unit_id long, status string, predicted_status string")
+    got = {(r["model"], r["unit_id"]): r.asDict() for r in metrics_by_model(df, by=("model", "unit_id")).collect()}
+    want = _brute(rows, "Normal")
     assert set(got) == set(want)
     for key, c in want.items():
         g = got[key]

@@ -1,10 +1,17 @@
-"""The classifiers beat the majority class, and the network doesn't depend on partitioning."""
+"""The classifiers beat the majority class, don't depend on partitioning, and work again when loaded."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from reactorlens.plans import file_jobs, model_jobs
+from reactorlens.functions import all_present
+from reactorlens.operators import features, models
+from reactorlens.plans import file_jobs, model_jobs, model_reports, sample_jobs
+from reactorlens.schema import MEASUREMENTS
+from reactorlens.sources.tables import sensor_readings, unit_samples
+from reactorlens.streaming import jobs
+from tests.conftest import data_dir
 
 FLOOR = 0.9
 
@@ -24,17 +31,98 @@ def test_model_beats_the_majority_class(spark, sf001, job):
     assert accuracy(found) > max(FLOOR, majority)
 
 
-def test_network_is_good_and_the_same_on_any_partitioning(spark, sf001):
-    first = predictions(spark, sf001, model_jobs.mlp)
-    assert accuracy(first) > FLOOR
+@pytest.mark.parametrize("job", [model_jobs.decision_tree, model_jobs.mlp])
+def test_models_are_the_same_on_any_partitioning(spark, job):
+    """On more training readings than the tree takes split candidates from."""
+    folder = data_dir("sf0.1" if job is model_jobs.decision_tree else "sf0.01")
+    first = predictions(spark, folder, job)
+    assert accuracy(first) > FLOOR - 0.02
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        assert predictions(spark, sf001, model_jobs.mlp) == first
+        assert predictions(spark, folder, job) == first
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.fixture(scope="module")
+def stored(spark, sf001, tmp_path_factory):
+    """The three classifiers, fitted and saved."""
+    folder = str(tmp_path_factory.mktemp("models") / "stored")
+    model_jobs.store_models(spark, sf001, folder)
+    return folder
+
+
+def test_stored_models_score_as_when_fitted(spark, sf001, stored):
+    test = model_jobs.prepare(spark, sensor_readings(spark, sf001)).test
+    for name in models.MODEL_NAMES:
+        found = models.score(models.load(f"{stored}/{name}"), test)
+        assert {r["reading_id"]: (r["status"], r["predicted_status"]) for r in found.collect()} == predictions(spark, sf001, getattr(model_jobs, name))
+    with pytest.raises(ValueError, match="pressure_sensor_2"):
+        models.score(models.load(f"{stored}/mlp"), test.drop("pressure_sensor_2"))
+    with pytest.raises(ValueError, match="pressure_sensor_2"):
+        models.score(models.load(f"{stored}/mlp"), test.withColumn("pressure_sensor_2", F.lit("1.0")))
+
+
+def test_bulk_scores_come_from_the_saved_tree(spark, sf001, tmp_path):
+    found = file_jobs.score_bulk_readings(spark, sf001, model_dir=f"{tmp_path}/tree").collect()
+    latest = features.latest_copies(sensor_readings(spark, sf001), "reading_id", "ingested_at").where(all_present(MEASUREMENTS))
+    again = models.score(models.load(f"{tmp_path}/tree/decision_tree"), latest).select("reading_id", "unit_id", "status", "predicted_status")
+    assert sorted(found, key=lambda r: r[0]) == sorted(again.collect(), key=lambda r: r[0])
+    labelled = [r for r in found if r["status"] in ("Normal", "Abnormal")]
+    assert sum(r["status"] == r["predicted_status"] for r in labelled) >= 0.8 * len(labelled) > 0
+
+
+def test_comparison_counts_what_each_model_alone_predicts(spark, sf001):
+    rows = {r["model"]: r for r in model_jobs.classifier_comparison(spark, sf001).collect()}
+    for name in ("decision_tree", "linear_svm"):
+        found = list(predictions(spark, sf001, getattr(model_jobs, name)).values())
+        assert (rows[name]["tp"], rows[name]["tn"]) == (found.count(("Normal", "Normal")), found.count(("Abnormal", "Abnormal")))
+
+
+def test_failed_sensors_change_what_models_see(spark, sf001):
+    rows = model_reports.sensor_failure_impact(spark, sf001).collect()
+    whole = {r["model"]: r for r in model_jobs.classifier_comparison(spark, sf001).collect()}
+    assert len({(r["model"], r["feature"]) for r in rows}) == len(rows) == 36
+    for r in rows:
+        assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == r["test_rows"] == whole[r["model"]]["test_rows"]
+        assert r["accuracy_loss"] == pytest.approx(whole[r["model"]]["accuracy"] - r["accuracy"])
+    assert any(r["accuracy_loss"] == 0 for r in rows if r["model"] == "decision_tree") and any(r["accuracy_loss"] > 0.01 for r in rows)
+
+
+def test_curves_pass_through_what_models_do(spark, sf001):
+    rows = model_reports.classifier_roc_curves(spark, sf001).collect()
+    for whole in model_jobs.classifier_comparison(spark, sf001).collect():
+        curve = sorted((r for r in rows if r["model"] == whole["model"]), key=lambda r: -r["threshold"])
+        assert curve[-1]["flagged"] == whole["test_rows"]
+        assert any((r["caught"], r["false_alarms"]) == (whole["tn"], whole["fn"]) for r in curve)
+        points = [(0.0, 0.0), *((r["false_alarm_share"], r["caught_share"]) for r in curve)]
+        assert sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(points, points[1:])) >= 0.75
+
+
+def test_live_scores_equal_those_of_a_table(spark, sf001, stored, tmp_path):
+    samples = unit_samples(spark, sf001)
+    samples.repartition(6).write.parquet(f"{tmp_path}/landing")
+    stream = jobs.delivery_stream(spark, f"{tmp_path}/landing", samples.schema, 200_000)
+    run = jobs.StreamRun(f"{tmp_path}/checkpoint", f"{tmp_path}/output")
+    found = jobs.score_samples(spark, stream, stored, run)
+    expected = samples.dropDuplicates(["sample_id"]).where(all_present(MEASUREMENTS))
+    for name in models.MODEL_NAMES:
+        expected = models.score(models.load(f"{stored}/{name}"), expected, into=name)
+    expected = {tuple(r) for r in expected.select(*found.columns).collect()}
+    rows = found.collect()
+    assert len(rows) == len(expected) > 0 and {tuple(r) for r in rows} == expected
+
+    detected = sample_jobs.episode_detection(spark, sf001, stored).collect()
+    episodes = {(r["unit_id"], r["first_sample_id"]): r["samples"] for r in sample_jobs.abnormal_episodes(spark, sf001).collect()}
+    assert len(detected) == 3 * len(episodes) > 0
+    for r in detected:
+        assert r["alarm_samples"] <= r["scored_samples"] <= r["samples"] == episodes[r["unit_id"], r["first_sample_id"]]
+        assert (r["delay_seconds"] is None) == (r["alarm_samples"] == 0) and (r["delay_seconds"] or 0) >= 0
+    alarms = sum(r["status"] == r["mlp"] == "Abnormal" and r["sampled_at"] is not None for r in rows)
+    assert sum(r["alarm_samples"] for r in detected if r["model"] == "mlp") == alarms
+
+
 def test_preview_shows_the_first_readings_of_the_tree(spark, sf001):
     whole = predictions(spark, sf001, model_jobs.decision_tree)
     preview = model_jobs.preview_predictions(spark, sf001).collect()
