@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from unicodedata import combining
 
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 GROUP_SEQUENCES = 2_000
 #: Words whose ids a worker remembers at most; beyond, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 
 _CLOSING = string.punctuation.replace("'", "")
@@ -112,12 +112,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     return pieces.withColumn("piece_id", F.monotonically_increasing_id())
 
 
-def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Places items, as they come, in the fullest bin with room; returns items by bin."""
+def best_fit(lengths: list[int], capacity: int, order: Iterable[int] | None = None) -> list[list[int]]:
+    """Places items, as they come or in ``order``, in the fullest bin with room; returns items by bin."""
     bins: list[list[int]] = []
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     open_rooms = 0  # bit r is set if some bin has room r
-    for item, length in enumerate(lengths):
+    for item in range(len(lengths)) if order is None else order:
+        length = lengths[item]
         fitting = open_rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -196,7 +197,7 @@ class _Exchange:
         return True
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, tried: int = 32) -> list[list[int]]:
+def improve(bins: list[list[int]], lengths: list[int], capacity: int, tried: int = 8) -> list[list[int]]:
     """Empties bins by local search.
 
     Takes an item of the emptiest bin and gives it to a fuller one, alone (a move) or against
@@ -213,6 +214,16 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int, tried: int
     return [b for b in search.bins if b]
 
 
+def packed(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Items by bin, in as few bins as the search finds. Where it ends with more than the least that
+    could hold all items, it searches again from items placed longest first."""
+    found = improve(best_fit(lengths, capacity), lengths, capacity)
+    if len(found) > math.ceil(sum(lengths) / capacity):
+        longest_first = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
+        found = min(found, improve(best_fit(lengths, capacity, longest_first), lengths, capacity), key=len)
+    return found
+
+
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: the sequence each lies in and its
     place there, without gaps. Lengths must be 1 to ``capacity``; other columns stay, but for
@@ -228,7 +239,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("piece_id")
         lengths = rows["length"].to_pylist()
-        bins = improve(best_fit(lengths, capacity), lengths, capacity)
+        bins = packed(lengths, capacity)
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         for n, items in enumerate(bins):
             sequence[items] = n
