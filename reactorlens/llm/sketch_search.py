@@ -101,38 +101,42 @@ class Search:
     def __init__(self, queries: list[tuple[object, dict[bytes, int]]], corpus: Corpus, k: int):
         """``queries`` are item ids, each with what an impact of 1 of its terms adds to a score."""
         self.queries, self.corpus, self.k = queries, corpus, k
-        self.terms = sorted({t for _, weights in queries for t in weights})
-        place = {t: i for i, t in enumerate(self.terms)}
-        self.hashes = np.fromiter(map(crc32, self.terms), np.int64, len(self.terms))
-        self.weights = np.zeros((len(self.terms), len(queries)))
+        self.place = {t: i for i, t in enumerate(sorted({t for _, weights in queries for t in weights}))}
+        self.hashes = np.fromiter(map(crc32, self.place), np.int64, len(self.place))
+        #: Scores stay below 2^53, so sums of doubles are exact.
+        self.weights = np.zeros((len(self.place), len(queries)))
         for column, (_, weights) in enumerate(queries):
             for term, weight in weights.items():
-                self.weights[place[term], column] = weight
+                self.weights[self.place[term], column] = weight
         #: Per query (-score, id is null, id), best first.
         self.best: list[list[tuple]] = [[] for _ in queries]
 
     def bounds(self, lengths: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
         """The most that each document can score for each query."""
-        times = np.array([s[self.hashes & (len(s) - 1)] for s in sketches], np.int64)
-        most = _impact(times, self.corpus.length_norm(lengths)[:, None])
-        most[times == _MANY] = 1_000_000
-        return most @ self.weights
+        impacts = _impact(np.arange(_MANY + 1), self.corpus.length_norm(lengths)[:, None]).astype(float)
+        impacts[:, _MANY] = 1_000_000
+        return np.array([of[s[self.hashes & (len(s) - 1)]] for of, s in zip(impacts, sketches)]) @ self.weights
+
+    def scores(self, text: str | None, length: int) -> list[float]:
+        """What a document scores for each query."""
+        counts = [(self.place[t], n) for t, n in Counter(terms(text)).items() if t in self.place]
+        places, times = np.array(counts, np.int64).reshape(-1, 2).T
+        return (_impact(times, self.corpus.length_norm(length)) @ self.weights[places]).tolist()
 
     def add(self, batch: pa.RecordBatch) -> None:
         lengths = batch["length"].to_numpy()
         bounds = self.bounds(lengths, [np.frombuffer(s.as_py(), np.uint8) for s in batch["sketch"]])
-        counted: dict[int, Counter] = {}
-        for column, (_, weights) in enumerate(self.queries):
+        scored: dict[int, list[float]] = {}
+        for column in range(len(self.queries)):
             best, bound = self.best[column], bounds[:, column]
             needed = -best[-1][0] if len(best) == self.k else 1
             rows = np.flatnonzero(bound >= needed)
             for row in rows[np.argsort(-bound[rows])].tolist():
                 if bound[row] < needed:
                     break
-                if row not in counted:
-                    counted[row] = Counter(terms(batch["text"][row].as_py()))
-                norm, counts = self.corpus.length_norm(int(lengths[row])), counted[row]
-                score = sum(w * _impact(counts[t], norm) for t, w in weights.items() if t in counts)
+                if row not in scored:
+                    scored[row] = self.scores(batch["text"][row].as_py(), int(lengths[row]))
+                score = int(scored[row][column])
                 if score >= needed:
                     doc_id = batch["doc_id"][row].as_py()
                     best.append((-score, doc_id is None, doc_id))
