@@ -20,8 +20,9 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from math import inf
 
 import ahocorasick
@@ -37,6 +38,33 @@ _SPACE = "▁"
 REMEMBERED, _LONGEST_REMEMBERED = 300_000, 64
 
 
+class _Fitting(dict):
+    """Whether each piece stays as it is when merged anew after ``left``, found when first asked
+    for; an empty ``left`` stands for the beginning."""
+
+    def __init__(self, left: str, coder: PieceCoder):
+        super().__init__()
+        self.left, self.coder = left, coder
+
+    def __missing__(self, right: str) -> bool:
+        parts = self.coder.merged(self.left + right)
+        known = self[right] = parts == ([self.left, right] if self.left else [right])
+        self.coder.pairs += 1
+        return known
+
+
+class _Pairs(dict):
+    """:class:`_Fitting` by left piece."""
+
+    def __init__(self, coder: PieceCoder):
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, left: str) -> _Fitting:
+        found = self[left] = _Fitting(left, self.coder)
+        return found
+
+
 class PieceCoder(dict):
     """Ids (32-bit numbers, as bytes) by stretch of normalised text, found when first asked for.
 
@@ -59,10 +87,8 @@ class PieceCoder(dict):
             self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids if len(p) > 1}
-        self.together: dict[tuple[str, str], bool] = {}
-        #: Texts fall apart before a space sign that follows another character, unless a piece spans that.
-        spans = any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in self.ids)
-        self.stretches = re.compile("(?s).+" if spans else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
+        self.after, self.pairs = _Pairs(self), 0
+        self.stretches = self._stretches()
         self.surface = [n.replace(_SPACE, " ").encode() for n in names]
         self.surface[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self.controls = {i for i in range(len(names)) if library.is_control(i)}
@@ -70,6 +96,17 @@ class PieceCoder(dict):
         for byte, i in self.byte_ids.items():
             self.surface[i] = bytes([byte])
 
+    def _stretches(self) -> Callable[[str], list[str]]:
+        """Texts fall apart where no piece holds the two characters that meet, and each part can be
+        encoded alone. Such places are looked for before space signs, and between a letter or digit
+        and a sign after it; characters that some piece does join with a sign count as signs."""
+        meeting = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        if any(other == _SPACE != one for one, other in meeting):
+            return re.compile("(?s).+").findall
+        joined = re.escape("".join(sorted({one for one, other in meeting if one.isalnum() and not other.isalnum()})))
+        letter, sign = rf"[^\W_{joined}]", rf"(?!{_SPACE})[\W_{joined}]"
+        return re.compile(f"{_SPACE}*+(?:{letter}++|(?:{sign})++{letter}*+)|{_SPACE}++").findall
+
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by merging, best piece first."""
         score, parts = self.scores.get, list(text)
@@ -84,44 +121,40 @@ class PieceCoder(dict):
                 joined[i] = score(parts[i] + parts[i + 1], -inf)
         return parts
 
-    def go_together(self, left: str, right: str) -> bool:
-        """Whether ``left`` and ``right`` stay as they are when merged anew; an empty ``left``
-        stands for the beginning."""
-        known = self.together.get((left, right))
-        if known is None:
-            if len(self.together) > REMEMBERED:
-                self.together.clear()
-            known = self.together[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
-
     def pieces(self, text: str) -> list[str]:
         """The pieces of a stretch of normalised text; a character may have none and stand for itself."""
-        longest = list(text)
+        if self.pairs > REMEMBERED:
+            self.after, self.pairs = _Pairs(self), 0
+        after, longest = self.after, list(text)
         for end, (back, piece) in self.automaton.iter(text):
             longest[end - back] = piece  # ends ascend, so the longest comes last
-        failed = bytearray(len(text) // 8 + 1)
-        taken, at, piece = [""], 0, longest[0]
+        failed = None  # the bitfield, once there is anything to mark
+        taken, at, piece, size = [""], 0, longest[0], len(text)
+        fitting = after[""]
         while True:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and self.go_together(taken[-1], piece):
+            if (failed is None or not failed[end >> 3] >> (end & 7) & 1) and fitting[piece]:
                 taken.append(piece)
-                if end == len(text):
+                if end == size:
                     return taken[1:]
+                fitting = after[piece]
                 at, piece = end, longest[end]
             elif len(piece) > 1:
                 piece = self.shorter[piece]
             else:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = taken.pop()
                 at -= len(piece)
+                fitting = after[taken[-1]]
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = array("i")
-        for piece in self.pieces(stretch):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
+        pieces = self.pieces(stretch)
+        try:
+            ids = array("i", map(self.ids.__getitem__, pieces))
+        except KeyError:  # some characters have no piece
+            each = ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()] for p in pieces)
+            ids = array("i", chain.from_iterable(each))
         found = ids.tobytes()
         if len(stretch) <= _LONGEST_REMEMBERED:
             if len(self) > REMEMBERED:
