@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reactorlens.functions import all_present
 from reactorlens.functions.sql_text import exprs, text, unfold
-from reactorlens.operators import models, timelines
+from reactorlens.operators import models, timelines, wide_correlation
 from reactorlens.plans.model_jobs import store_models
 from reactorlens.plans.output import write_table
 from reactorlens.schema import ABNORMAL, MEASUREMENTS
@@ -63,3 +63,26 @@ def episode_detection(
     ])
     columns = ["unit_id", "first_sample_id", "model", "started_at", "samples", "scored_samples", "alarm_samples", "detected_at", "delay_seconds"]
     return write_table(spark, report.select(*columns), "episode_detection", output)
+
+
+def fleet_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every channel of every unit with every other, over the minutes in which both
+    have a number; a channel's value in a minute is its last one there."""
+    samples = unit_samples(spark, root)
+    units = [r[0] for r in samples.select("unit_id").distinct().orderBy("unit_id").collect()]
+    features = sorted(MEASUREMENTS)
+    finite = lambda c: f"IF(abs({c}) < double('Infinity'), struct(sampled_at, sample_id), NULL)"
+    by_minute = samples.where("sampled_at IS NOT NULL").groupBy("unit_id", F.floor(F.unix_micros("sampled_at") / F.lit(60_000_000)).alias("minute"))
+    ends = by_minute.agg(F.array(*exprs(f"max_by({c}, {finite(c)})" for c in features)).alias("cells"))
+    # One row for each minute: the units' cells side by side, NULL for units without a sample.
+    gap = F.array(*[F.lit(None).cast("double")] * len(features))
+    row = ends.groupBy("minute").agg(F.map_from_entries(F.collect_list(F.struct("unit_id", "cells"))).alias("of_unit"))
+    side_by_side = F.flatten(F.transform(F.lit(units).cast("array<bigint>"), lambda u: F.coalesce(F.col("of_unit")[u], gap)))
+    rows = write_table(spark, row.select(side_by_side.alias("cells")), "fleet_minutes")
+    found = wide_correlation.pairwise(rows, len(units) * len(features))
+    unit = lambda place: F.lit(units).cast("array<bigint>")[F.floor(F.col(place) / len(features)).cast("int")]
+    feature = lambda place: F.lit(features)[F.col(place) % len(features)]
+    return found.select(
+        unit("a").alias("unit_a"), feature("a").alias("feature_a"), unit("b").alias("unit_b"), feature("b").alias("feature_b"),
+        F.col("n").alias("minutes"), F.round("r", 6).alias("r"),
+    )
