@@ -38,6 +38,13 @@ _SPACE = "▁"
 REMEMBERED, _LONGEST_REMEMBERED = 300_000, 64
 
 
+class _Scores(dict):
+    """How early each piece is made; what is no piece never is."""
+
+    def __missing__(self, text: str) -> float:
+        return -inf
+
+
 class _Fitting(dict):
     """Whether each piece stays as it is when merged anew after ``left``, found when first asked
     for; an empty ``left`` stands for the beginning."""
@@ -81,10 +88,11 @@ class PieceCoder(dict):
         self.byte_ids = {int(names[i][3:-1], 16): i for i in in_bytes}
         special = lambda i: library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i)
         self.ids = {p: i for i, p in enumerate(names) if not special(i)}
-        self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
+        self.scores = _Scores((p, library.get_score(i)) for p, i in self.ids.items())
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, (len(piece) - 1, piece))
+            if len(piece) > 1:  # a single character is what stands there anyway
+                self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids if len(p) > 1}
         self.after, self.pairs = _Pairs(self), 0
@@ -109,16 +117,16 @@ class PieceCoder(dict):
 
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by merging, best piece first."""
-        score, parts = self.scores.get, list(text)
-        joined = [score(a + b, -inf) for a, b in zip(parts, parts[1:])]
+        scores, parts = self.scores, list(text)
+        joined = [scores[a + b] for a, b in zip(parts, parts[1:])]
         while joined and (best := max(joined)) > -inf:
             i = joined.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            new = parts[i] = parts[i] + parts.pop(i + 1)
             del joined[i]
             if i:
-                joined[i - 1] = score(parts[i - 1] + parts[i], -inf)
+                joined[i - 1] = scores[parts[i - 1] + new]
             if i < len(joined):
-                joined[i] = score(parts[i] + parts[i + 1], -inf)
+                joined[i] = scores[new + parts[i + 1]]
         return parts
 
     def pieces(self, text: str) -> list[str]:
