@@ -39,9 +39,9 @@ def min_row(df: DataFrame, order_cols: Sequence[str], label: str = "status") ->
 def extremes_report(df: DataFrame, label: str, cols: Sequence[str]) -> DataFrame:
     """Greatest row, least row and per-class means stacked under the column names.
 
-    One scan: a single aggregation per class keeps that class's greatest and least
-    complete rows and its means; the overall extremes are then taken over the few
-    class rows. Both branches read the same shuffle, which Spark reuses.
+    A single aggregation per class keeps that class's greatest and least complete rows and
+    its means; the overall extremes are then taken over the few class rows. The two branches
+    scan the table once each, unless Spark reuses the first one's shuffle.
     """
     order = [label, *cols]
     eligible = _eligible(order, label)
