@@ -1,17 +1,19 @@
 """Exact top-k search by inner product over an impact-ordered, score-at-a-time index.
 
 Vectors hold whole numbers. An index block keeps, for every dimension, its vectors ordered
-by their value there and cut into segments of equal length. For a query, the impact of a
-segment is the most that it can add to a score. Segments are taken by descending impact
-and their impacts added up per vector, which gives each an upper bound of its score:
-what has been added, plus the greatest impact left in every dimension.
+by their value there and cut into segments of equal length. For a query, the most that any
+value of a segment can add to a score, above the least that this dimension adds to any, is
+the segment's impact. Segments are taken by descending impact and their impacts added up per
+vector. With the greatest impact left in every dimension, that bounds each vector's score from
+above. Segments that lower a score take part like all others, which keeps the bounds tight.
 
 The exact scores of the vectors that lead give a threshold. Once few vectors' bounds reach
-it, or only segments that lower scores are left, every vector whose bound reaches it is
-scored exactly. Nothing else can belong to the result, so the result is exact.
+it, or no segment is left, every vector whose bound reaches it is scored exactly. Nothing
+else can belong to the result, so the result is exact.
 
 Blocks of queries meet blocks of the index, one pair in a task, so neither side has to fit
-one machine and no group grows with the data.
+one machine and no group grows with the data. A task builds its index block once and asks it
+a whole block of queries, beside which the building costs next to nothing.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-INDEX_BLOCK, QUERY_BLOCK = 4_096, 1_024
+INDEX_BLOCK, QUERY_BLOCK = 8_192, 16_384
 _SEGMENTS = 64
-#: Shares of the segments that raise a score after which the bounds are checked.
-_CHECKS = (0.25, 0.5, 0.75, 1.0)
+#: Shares of the segments after which the bounds are checked.
+_CHECKS = (0.5, 0.75, 0.9, 1.0)
 
 
 class ImpactIndex:
@@ -38,10 +40,10 @@ class ImpactIndex:
         length = max(1, math.ceil(n / _SEGMENTS))
         order = np.argsort(-rows, axis=0, kind="stable").T
         count = math.ceil(n / length)
-        #: Row numbers by (dimension, segment, place); the last segment is filled up with n.
-        self.segments = np.full((dims, count * length), n, np.int64)
-        self.segments[:, :n] = order
-        self.segments = self.segments.reshape(dims, count, length)
+        filled = np.full((dims, count * length), n, np.int64)
+        filled[:, :n] = order
+        #: Row numbers of every segment, dimension by dimension; the last one of each is filled up with n.
+        self.segments = filled.reshape(dims * count, length)
         values = np.take_along_axis(rows.T, order, axis=1)
         starts = np.arange(count) * length
         self.highest = values[:, starts]
@@ -53,15 +55,15 @@ class ImpactIndex:
         if n <= k:
             return np.arange(n)
         impact = np.maximum(query[:, None] * self.highest, query[:, None] * self.lowest)
-        dims, places = np.nonzero(impact > 0)
-        gains = impact[dims, places]
+        least = impact.min(axis=1)
+        gains = (impact - least[:, None]).ravel()
         order = np.argsort(-gains, kind="stable")
-        dims, places, gains = dims[order], places[order], gains[order]
-        bound, done = np.zeros(n + 1), 0
+        gains, dims = gains[order], order // impact.shape[1]
+        bound, done = np.full(n + 1, float(least.sum())), 0
         chosen = np.arange(n)
         for share in _CHECKS:
             upto = math.ceil(share * len(gains))
-            taken = self.segments[dims[done:upto], places[done:upto]]
+            taken = self.segments[order[done:upto]]
             bound += np.bincount(taken.ravel(), np.repeat(gains[done:upto], taken.shape[1]), n + 1)
             done = upto
             left = np.zeros(len(query))

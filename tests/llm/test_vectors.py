@@ -27,6 +27,16 @@ def test_search_equals_all_pairs(spark, monkeypatch, blocks):
     assert impact_search.top_k(frame.limit(0), frame).count() == 0
 
 
+def test_search_scores_few_vectors_exactly():
+    draw = np.random.default_rng(3)
+    rows = draw.normal(0, 128, (4000, 64)).astype(np.int64)
+    index = impact_search.ImpactIndex(rows)
+    for query in rows[:20]:
+        possible = index.possible(query, 10)
+        assert set(np.argsort(-(rows @ query), kind="stable")[:10]) <= set(possible)
+        assert len(possible) < 0.1 * len(rows)
+
+
 @pytest.mark.parametrize("block", [4096, 30])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
