@@ -1,58 +1,37 @@
 """The current-readings table: one row per reading, its latest delivered copy.
 
-The table is versioned (see ``snapshots``). A merge appends the batch and leaves what is
-stored alone; readers keep, per reading_id, the copy with the greatest ingested_at. So a
-new id is inserted, a later copy replaces an earlier one, an older copy never replaces a
-newer one, and merging the same deliveries again changes nothing.
-
-To keep reading cheap, a merge then joins the newest versions into one as long as the next
-older one is at most twice as large as they are together. Each version left is therefore
-over twice as large as all newer ones, so there are few of them, and a row is written again
-only when what holds it has grown by half: a small batch never rewrites a large table.
+The store is a plain Parquet folder that merges only append to. Readers take, for every
+reading_id, the stored copy with the greatest ingested_at. So a new id is inserted, a later
+copy replaces an earlier one, an older copy never replaces a newer one, and merging the same
+deliveries again changes nothing. A merge costs as much as its batch, however large the table
+is, and a reader one shuffle by key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from reactorlens.operators.features import latest_copies
 from reactorlens.schema import READING_COLUMNS
 from reactorlens.session import new_output_dir
-from reactorlens.sources import snapshots
-from reactorlens.sources.tables import sensor_readings
+from reactorlens.sources.tables import sensor_readings, stored_table
 
 KEY = "reading_id"
 ORDER = "ingested_at"
 
 
-def read_latest(spark: SparkSession, store: str) -> DataFrame | None:
-    """The current-readings table at ``store``, or None when nothing was merged yet."""
-    live = snapshots.live_versions(spark, store)
-    return _latest(spark, live) if live else None
-
-
-def _latest(spark: SparkSession, versions: list[snapshots.Version]) -> DataFrame:
-    rows = [spark.read.parquet(v.path).select(*READING_COLUMNS) for v in versions]
-    if len(rows) == 1:  # every version holds a reading once
-        return rows[0]
-    together = rows[0]
-    for more in rows[1:]:
-        together = together.unionByName(more)
-    return latest_copies(together, KEY, ORDER).select(*READING_COLUMNS)
+def read_latest(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """The current-readings table at ``store``; without rows when nothing was merged yet."""
+    return latest_copies(stored_table(spark, store, schema), KEY, ORDER).select(*READING_COLUMNS)
 
 
 def merge_latest(spark: SparkSession, deliveries: DataFrame, store: str) -> DataFrame:
     """Merge a batch of delivered rows into the current-readings table at ``store`` and
     return the new current table."""
-    snapshots.append(spark, store, latest_copies(deliveries.select(*READING_COLUMNS), KEY, ORDER).select(*READING_COLUMNS))
-    live = snapshots.live_versions(spark, store)
-    sizes = [snapshots.size(spark, v) for v in live]
-    joined = 1
-    while joined < len(live) and sizes[joined] <= 2 * sum(sizes[:joined]):
-        joined += 1
-    if joined > 1:
-        snapshots.commit(spark, store, _latest(spark, live[:joined]), since=live[joined - 1].since)
-    return read_latest(spark, store)
+    batch = latest_copies(deliveries.select(*READING_COLUMNS), KEY, ORDER).select(*READING_COLUMNS)
+    batch.write.mode("append").parquet(store)
+    return read_latest(spark, store, batch.schema)
 
 
 def latest_readings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from reactorlens.plans.model_jobs import Prepared, class_labels, compare, fit_mo
 from reactorlens.plans.output import write_table
 from reactorlens.schema import MEASUREMENTS
 from reactorlens.session import new_output_dir
-from reactorlens.sources import csv_drops, snapshots
-from reactorlens.sources.tables import reading_files, sensor_readings
+from reactorlens.sources import csv_drops
+from reactorlens.sources.tables import reading_files, sensor_readings, stored_table
 
 
 def stored_rows(classified: DataFrame) -> DataFrame:
@@ -39,23 +39,25 @@ def ingest(spark: SparkSession, lines: DataFrame, store: str) -> tuple[DataFrame
 
     ``<store>/rows`` takes the batch's rows, marked with the load they came in and
     partitioned by ``outcome``: ``valid`` holds the typed readings, ``quarantined`` the
-    invalid lines with their reason. ``<store>/files`` then names the load that counts for
-    each file. So ingesting a file again replaces its rows without touching any others,
-    and a load that failed midway is never read. Returns (readings, quarantine).
+    invalid lines with their reason. ``<store>/loads`` then lists the batch's files with the
+    load they came in, and a file's last load counts. So ingesting a file again replaces its
+    rows without touching any others, and a load that failed midway is never read. One batch
+    is ingested at a time. Returns (readings, quarantine).
     """
     load = F.lit(uuid.uuid4().hex).alias("load")
     stored_rows(csv_drops.classify(lines)).select("*", load).write.mode("append").partitionBy("outcome").parquet(f"{store}/rows")
-    files = lines.select("file_name", load, F.lit(1).alias("nth"))
-    previous = snapshots.read_current(spark, f"{store}/files")
-    if previous is not None:
-        files = files.unionByName(previous.withColumn("nth", F.lit(0)))
-    snapshots.commit(spark, f"{store}/files", files.groupBy("file_name").agg(F.max_by("load", "nth").alias("load")))
+    last = _loads(spark, store).agg(F.max("nth")).first()[0] or 0
+    lines.select("file_name", load, F.lit(last + 1).cast("long").alias("nth")).distinct().write.mode("append").parquet(f"{store}/loads")
     return read_store(spark, store)
 
 
+def _loads(spark: SparkSession, store: str) -> DataFrame:
+    return stored_table(spark, f"{store}/loads", "file_name string, load string, nth long")
+
+
 def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """(readings, quarantine) of every file's last load."""
-    files = snapshots.read_current(spark, f"{store}/files")
+    files = _loads(spark, store).groupBy("file_name").agg(F.max_by("load", "nth").alias("load"))
     return by_outcome(keyed_join(read_rows(spark, f"{store}/rows"), files, ["file_name", "load"]))
 
 

@@ -148,25 +148,3 @@ def csv_lines(spark: SparkSession, paths: Sequence[str] | str, name_folders: str
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     exploded = raw.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def source_schema() -> T.StructType:
-    """The export's columns under their source spelling, status then twelve doubles."""
-    names = SOURCE_HEADER.split(",")
-    return T.StructType(
-        [T.StructField(names[0], T.StringType(), True)]
-        + [T.StructField(n, T.DoubleType(), True) for n in names[1:]]
-    )
-
-
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read clean CSV exports with a header line. With no schema given, the source's
-    fixed schema is used, so no inference pass runs; names keep their spelling,
-    empty cells read as NULL and ``NaN`` cells as NaN."""
-    return (
-        spark.read.option("header", "true")
-        .option("nanValue", "NaN")
-        .option("mode", "PERMISSIVE")
-        .schema(schema or source_schema())
-        .csv(path)
-    )

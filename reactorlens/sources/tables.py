@@ -6,7 +6,9 @@ pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,6 +20,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What jobs have written to the Parquet folder ``path`` so far: no rows before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
     """Delivered readings: one row per delivered copy of a reading."""
     return read_table(spark, root, "sensor_readings")

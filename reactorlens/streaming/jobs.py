@@ -4,8 +4,8 @@ Every job reads a streaming DataFrame (any Structured Streaming source: a landin
 folder of delivery files, a message queue) and keeps its progress and state in a
 checkpoint folder, so it can be stopped and restarted at any point without losing or
 repeating rows. Outputs are exactly-once: the file sink commits each micro-batch
-through its own log, and the table-updating sinks add a version per batch in a way that
-makes a replayed batch leave the same result.
+through its own log, and the table-updating sinks append each batch in a way that makes a
+replayed batch leave the same result.
 
 Late data: a reading is late when it has no reading time or lands more than six
 hours after it was read. Late rows are dropped by an explicit row filter, so what is
@@ -13,13 +13,17 @@ kept never depends on batch boundaries. Deliveries arrive in ingested_at order a
 kept row is at most six hours old when it lands, so a watermark of six hours plus a
 margin on read_at never drops a kept row; it only tells Spark when a window can no
 longer change, so the window is emitted once and its state freed.
+
+A reading whose clock runs further ahead than that margin would close windows that still
+miss rows. It is therefore left out of the watermarked stream, and the windows such readings
+fall in are aggregated in batch, like those still open.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +32,8 @@ from reactorlens.operators import models, quality
 from reactorlens.plans.current_readings import merge_latest, read_latest
 from reactorlens.plans.file_jobs import by_outcome, read_rows, stored_rows
 from reactorlens.schema import ABNORMAL, LATE_AFTER_SECONDS, MEASUREMENTS, NORMAL
-from reactorlens.sources import csv_drops, snapshots
+from reactorlens.sources import csv_drops
+from reactorlens.sources.tables import stored_table
 
 # Extra watermark delay beyond the lateness limit, against small clock differences
 # between the sensors and the delivery system.
@@ -64,8 +69,13 @@ def kept_rows(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("read_at").isNotNull() & (delay_us <= LATE_AFTER_SECONDS * 1_000_000))
 
 
+def _runs_ahead() -> Column:
+    """True for readings dated later than their own delivery, by more than clocks may differ."""
+    return F.unix_micros("read_at") - F.unix_micros("ingested_at") > WATERMARK_MARGIN_SECONDS * 1_000_000
+
+
 def _watermarked(stream: DataFrame) -> DataFrame:
-    return kept_rows(stream).withWatermark("read_at", f"{LATE_AFTER_SECONDS + WATERMARK_MARGIN_SECONDS} seconds")
+    return kept_rows(stream).where(~_runs_ahead()).withWatermark("read_at", f"{LATE_AFTER_SECONDS + WATERMARK_MARGIN_SECONDS} seconds")
 
 
 def _await(query) -> None:
@@ -102,7 +112,8 @@ def _with_open_windows(spark: SparkSession, finished: DataFrame, source: DataFra
     """Finished windows plus the windows the watermark has not closed yet.
 
     Windows close in time order, so every window starting after the newest finished
-    one is still open; those are aggregated in batch from the rows read so far.
+    one is still open; those are aggregated in batch from the rows read so far. So are
+    finished windows that readings with a clock running ahead belong to.
     """
     # As a number: a Python time would be ambiguous in the hour that autumn repeats.
     micros = finished.agg(F.unix_micros(F.max("window_start"))).first()[0]
@@ -113,6 +124,10 @@ def _with_open_windows(spark: SparkSession, finished: DataFrame, source: DataFra
     open_windows = aggregate(tail)
     if micros is not None:
         open_windows = open_windows.where(F.col("window_start") > last)
+        ahead = aggregate(kept_rows(source).where(_runs_ahead())).where(F.col("window_start") <= last).select("window_start")
+        if not ahead.isEmpty():
+            again = aggregate(kept_rows(source)).join(ahead, "window_start", "left_semi")
+            finished = finished.join(ahead, "window_start", "left_anti").unionByName(again)
     return finished.unionByName(open_windows)
 
 
@@ -203,7 +218,7 @@ def missing_totals(spark: SparkSession, stream: DataFrame, run: StreamRun) -> Da
     """Running data-quality totals per unit; no row is dropped.
 
     The totals live in the streaming state; after each batch the whole totals table
-    (one row per unit) is written as a new snapshot of ``run.output``.
+    (one row per unit) is added to ``run.output``, in a partition of its own. The last one counts.
     """
     missing = count_missing(MEASUREMENTS)
     totals = stream.groupBy("unit_id").agg(
@@ -214,14 +229,15 @@ def missing_totals(spark: SparkSession, stream: DataFrame, run: StreamRun) -> Da
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshots.commit(batch.sparkSession, run.output, batch)
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(run.output)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", run.checkpoint).foreachBatch(write)
     _await(run.trigger(writer).start())
-    current = snapshots.read_current(spark, run.output)
-    if current is None:
-        return spark.createDataFrame([], "unit_id bigint, rows bigint, incomplete_rows bigint, missing_cells bigint, unlabelled_rows bigint")
-    return current.select("unit_id", "rows", "incomplete_rows", "missing_cells", "unlabelled_rows")
+    counts = ["unit_id", "rows", "incomplete_rows", "missing_cells", "unlabelled_rows"]
+    written = stored_table(spark, run.output, ", ".join(f"{c} long" for c in [*counts, "batch"]))
+    last = written.agg(F.max("batch")).first()[0]
+    # A batch replayed after a stop may have written its totals twice.
+    return written.where(F.col("batch") == F.lit(last)).select(*counts).distinct()
 
 
 # ---- range checks ---------------------------------------------------------------------
@@ -280,8 +296,7 @@ def latest_readings(spark: SparkSession, stream: DataFrame, run: StreamRun) -> D
 
     writer = stream.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(upsert)
     _await(run.trigger(writer).start())
-    current = read_latest(spark, run.output)
-    return spark.createDataFrame([], stream.schema) if current is None else current
+    return read_latest(spark, run.output, stream.schema)
 
 
 # ---- CSV ingest -------------------------------------------------------------------------

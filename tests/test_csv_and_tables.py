@@ -9,9 +9,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from reactorlens.plans import current_readings, file_jobs
 from reactorlens.schema import MEASUREMENTS, READING_COLUMNS, SOURCE_HEADER
-from reactorlens.sources import csv_drops, snapshots
+from reactorlens.sources import csv_drops
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 _NUM = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -145,18 +147,13 @@ def test_merge_keeps_latest_copy_and_is_idempotent(spark):
     assert again == out
 
 
-def test_snapshot_counts_only_once_marked(spark, tmp_path):
-    root = str(tmp_path / "store")
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        snapshots.commit(spark, root, spark.range(3))
-        spark.range(9).write.parquet(f"{root}/v00000002")  # a run that ended before its marker
-    finally:
-        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    (tmp_path / "store/v00000002/_SUCCESS").unlink(missing_ok=True)
-    assert [v.number for v in snapshots.live_versions(spark, root)] == [1]
-    assert snapshots.read_current(spark, root).count() == 3
-    assert snapshots.commit(spark, root, spark.range(4)).number == 3
+def test_load_that_failed_midway_is_not_read(spark, made_up_lines, tmp_path):
+    lines = spark.createDataFrame(made_up_lines, csv_drops.LINE_SCHEMA)
+    store = str(tmp_path / "ingest")
+    first = spark_rows(file_jobs.ingest(spark, lines, store)[0])
+    rows = spark.read.parquet(f"{store}/rows").withColumn("load", F.lit("ended before its files were listed"))
+    rows.write.mode("append").partitionBy("outcome").parquet(f"{store}/rows")
+    assert_same_rows(spark_rows(file_jobs.read_store(spark, store)[0]), first, ["file_name", "line_no"])
 
 
 def _files(folder) -> dict[str, int]:
@@ -175,8 +172,6 @@ def test_small_merge_leaves_stored_files_alone(spark, tmp_path):
         assert before.items() <= _files(tmp_path).items()
         found = {r["reading_id"]: r["power_range_sensor_1"] for r in now.collect()}
         assert len(found) == now.count() == 5000 + n and found[7] == 100.0 + n and found[9] == 9.0
-    live = snapshots.live_versions(spark, store)
-    assert live[-1].number == 1 and len(live) <= 3
 
 
 def test_ingest_of_one_file_writes_only_its_rows(spark, made_up_lines, tmp_path):

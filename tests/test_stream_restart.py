@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reactorlens.plans import current_readings, file_jobs
 from reactorlens.sources.tables import reading_files, sensor_readings
@@ -35,6 +36,22 @@ def test_hourly_means(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(out), spark_rows(expected), ["unit_id", "window_start"])
 
 
+def test_a_clock_running_ahead_drops_no_other_reading(spark, sf001, tmp_path):
+    table = sensor_readings(spark, sf001)
+    first = table.agg(F.min_by("reading_id", "ingested_at")).first()[0]
+    ahead = F.when(F.col("reading_id") == first, F.col("ingested_at") + F.expr("INTERVAL 300 DAYS")).otherwise(F.col("read_at"))
+    table = table.withColumn("read_at", ahead)
+    out = run_twice(spark, table, "ingested_at", tmp_path, lambda stream, run, source: jobs.unit_hourly_means(spark, stream, run, source))
+    assert_same_rows(spark_rows(out), spark_rows(jobs._hourly(jobs.kept_rows(table))), ["unit_id", "window_start"])
+
+
+def test_missing_totals(spark, sf001, tmp_path):
+    table = sensor_readings(spark, sf001)
+    out = run_twice(spark, table, "ingested_at", tmp_path, lambda stream, run, _: jobs.missing_totals(spark, stream, run))
+    found = {r["unit_id"]: r["rows"] for r in out.collect()}
+    assert found == {r["unit_id"]: r["count"] for r in table.groupBy("unit_id").count().collect()}
+
+
 def test_ingested_lines(spark, sf001, tmp_path):
     out = run_twice(spark, reading_files(spark, sf001), "line_no", tmp_path, lambda stream, run, _: jobs.ingest_lines(spark, stream, run)[0])
     assert_same_rows(spark_rows(out), spark_rows(file_jobs.parsed_drops(spark, sf001)), ["file_name", "line_no"])
