@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE = "▁"
-#: A worker forgets what it remembers of words and of pairs of pieces beyond so many, and never
-#: remembers stretches longer than this.
+#: A worker remembers so many words and pairs of pieces at most, and no stretches longer than this.
 REMEMBERED, _LONGEST_REMEMBERED = 300_000, 64
 
 
@@ -74,12 +73,15 @@ class _Pairs(dict):
 
 class PieceCoder(dict):
     """Ids (32-bit numbers, as bytes) by stretch of normalised text, found when first asked for.
+    Once half of what may be remembered is new, the older half is forgotten, but for what was
+    asked for since. So frequent words stay known.
 
     ``model`` is the content of a merge-type model file with a piece for every byte.
     """
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = library = SentencePieceProcessor(model_proto=model)
         names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
         in_bytes = [i for i in range(len(names)) if library.is_byte(i)]
@@ -157,18 +159,22 @@ class PieceCoder(dict):
                 fitting = after[taken[-1]]
 
     def __missing__(self, stretch: str) -> bytes:
+        found = self.older.pop(stretch, None) or self._found(stretch)
+        if len(stretch) <= _LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
+                self.clear()
+            self[stretch] = found
+        return found
+
+    def _found(self, stretch: str) -> bytes:
         pieces = self.pieces(stretch)
         try:
             ids = array("i", map(self.ids.__getitem__, pieces))
         except KeyError:  # some characters have no piece
             each = ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()] for p in pieces)
             ids = array("i", chain.from_iterable(each))
-        found = ids.tobytes()
-        if len(stretch) <= _LONGEST_REMEMBERED:
-            if len(self) > REMEMBERED:
-                self.clear()
-            self[stretch] = found
-        return found
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian 32-bit numbers on common machines."""
