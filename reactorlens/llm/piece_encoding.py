@@ -226,6 +226,7 @@ def decoded(encodings: DataFrame, model_file: str) -> DataFrame:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         coder = _coder(model.value)
-        return pa.array([coder.decode(i.as_py() or []) for i in ids], pa.string())
+        # A list's own as_py makes an object of every number first, which takes longer than decoding.
+        return pa.array([coder.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
 
     return encodings.withColumn("decoded", decode("ids"))
