@@ -2,36 +2,33 @@
 
 A group here can hold a third of all rows, so neither an exact percentile aggregate
 nor a window over the whole group is safe: both put every value of the group into one
-task. Instead the rank is located in bounded steps:
-
-1. One aggregation gives each group's count ``n`` and approximate quantiles just
-   below and above each wanted probability: a low and a high value that should enclose
-   the answer.
-2. One pass counts, for each target, the values below the low one, equal to it, between
-   the two, and equal to the high one. If the rank falls on one of the two, that is the
-   answer. Otherwise it lies in an open interval that holds neither.
-3. While such an interval holds more than ``limit`` values, quantiles are taken within
-   it and step 2 is repeated. Each pass rules out at least one distinct value, and nearly
-   always all but a small share, whatever the values are (spikes, ties, infinities).
-4. The values left, at most ``limit`` per target, are counted per distinct value and
-   ranked with a window, which is now bounded.
-
-Steps 1-3 collect only per-target summaries to the driver; the values themselves never
-leave the executors.
+task. Instead the table is read twice:
+
+1. One aggregation gives each group's count ``n`` and approximate quantiles just below
+   and above each wanted share: a low and a high value that enclose the answer.
+2. One aggregation counts every distinct value that is enclosed, and between them only
+   how many values there are. That leaves a small share of a large group.
+
+``running_sums`` over these counts then gives every enclosed value its exact rank. Should
+a rank ever lie outside, all distinct values of its group are counted, so the result is
+exact whatever the sketches say.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reactorlens.functions.sql_text import local_frame
 from reactorlens.operators.joins import keyed_join
+from reactorlens.operators.running_sums import running_sums
+from reactorlens.session import checkpoint_dir
+
+#: Ranks of the sketches are off by at most this share of a group, inverted.
+ACCURACY = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,162 +56,69 @@ def floor_rank(name: str, p: float, offset: int = 0) -> RankTarget:
     )
 
 
+def _shares(targets: Sequence[RankTarget]) -> list[float]:
+    return sorted({t.p for t in targets})
+
+
+def sketch_sql(value: str, targets: Sequence[RankTarget], accuracy: int = ACCURACY) -> str:
+    """SQL aggregate over the expression ``value``: for each share among ``targets``, the values
+    that enclose it."""
+    margin = 3 / accuracy
+    probes = [repr(q) for p in _shares(targets) for q in (max(0.0, p - margin), min(1.0, p + margin))]
+    return f"percentile_approx({value}, array({', '.join(probes)}), {accuracy})"
+
+
 def order_statistics(
     values: DataFrame,
     keys: Sequence[str],
     targets: Sequence[RankTarget],
     *,
-    limit: int = 2_000_000,
-    accuracy: int = 10_000,
+    sketches: DataFrame | None = None,
+    accuracy: int = ACCURACY,
 ) -> DataFrame:
     """Exact value at each target rank, per group.
 
     ``values`` holds the group ``keys`` and a non-NULL, non-NaN double ``value``.
     Returns one row per group with at least one value and per target: the keys, ``n``,
-    ``target`` (the target's name), ``rank`` and ``value``. At most ``limit`` candidates
-    per target ever reach the final window.
+    ``target`` (the target's name), ``rank`` and ``value``.
 
-    The driver only ever holds per-group, per-target summaries; the number of groups
-    must therefore be small next to the data (classes, units, features), which is what
-    every caller groups by.
+    ``sketches`` spares the first pass if the caller has its result already: the keys,
+    ``n`` and ``probes`` (``sketch_sql`` with the same targets and accuracy), best stored.
     """
-    spark = values.sparkSession
     keys = list(keys)
-    eps = 3.0 / accuracy
-    probes: list[float] = []
-    for t in targets:
-        probes += [max(0.0, t.p - eps), min(1.0, t.p + eps)]
-
-    # Step 1: counts and sketch brackets, one aggregation.
-    summary = values.groupBy(*keys).agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", probes, accuracy).alias("_probe"),
-    )
-    target_rows = summary.select(
-        *keys,
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(t.name).alias("target"),
-                        t.rank(F.col("n")).alias("rank"),
-                        F.col("_probe")[2 * i].alias("lo"),
-                        F.col("_probe")[2 * i + 1].alias("hi"),
-                    )
-                    for i, t in enumerate(targets)
-                ]
-            )
-        ),
-    ).collect()
-
-    state = [r.asDict() | {"after": None, "until": None, "below": 0, "inside": r["n"], "value": None} for r in target_rows]
-    wide = state
-    while wide:
-        _narrow(spark, values, keys, wide)
-        wide = [d for d in state if d["value"] is None and d["inside"] > limit]
-        if wide:
-            _bracket(spark, values, keys, wide, accuracy)
-
-    # Step 4: rank the bounded candidates with a window.
-    open_targets = [d for d in state if d["value"] is None]
-    done = [d for d in state if d["value"] is not None]
-    result_schema = _state_schema(values, keys)
-    parts: list[DataFrame] = []
-    if done:
-        parts.append(local_frame(
-            spark,
-            result_schema,
-            [tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], d["value"]) for d in done],
-        ))
-    if open_targets:
-        tdf = _targets_frame(spark, values, keys, open_targets)
-        cand = keyed_join(values, tdf, keys, known_rows=len(open_targets)).where(_INSIDE)
-        counts = cand.groupBy(*keys, "n", "target", "rank", "below", "value").agg(F.count("*").alias("c"))
-        w = Window.partitionBy(*keys, "target").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = counts.withColumn("upto", F.col("below") + F.sum("c").over(w))
-        picked = (
-            ranked.where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("c") < F.col("rank")))
-            .select(*keys, "n", "target", "rank", "value")
-        )
-        parts.append(picked)
-    if not parts:
-        return local_frame(spark, result_schema, [])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-#: A target's enclosing values and the open interval that its rank lies in.
-_BOUNDS = ("lo", "hi", "after", "until")
-_INSIDE = "(after IS NULL OR value > after) AND (until IS NULL OR value < until)"
-
-
-def _tkey(d: dict, keys: Sequence[str]) -> tuple:
-    return tuple(d[k] for k in keys) + (d["target"],)
-
-
-def _key_fields(values: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
-    return [T.StructField(k, values.schema[k].dataType, True) for k in keys]
-
-
-def _state_schema(values: DataFrame, keys: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        _key_fields(values, keys)
-        + [
-            T.StructField("n", T.LongType(), False),
-            T.StructField("target", T.StringType(), False),
-            T.StructField("rank", T.LongType(), False),
-            T.StructField("value", T.DoubleType(), True),
-        ]
+    checkpoint_dir(values.sparkSession)
+    if sketches is None:
+        probes = F.expr(sketch_sql("value", targets, accuracy)).alias("probes")
+        sketches = values.groupBy(*keys).agg(F.count("value").alias("n"), probes).checkpoint()
+    ranks = [F.struct(F.lit(t.name).alias("target"), t.rank(F.col("n")).alias("rank")) for t in targets]
+    wanted = sketches.select(*keys, "n", F.inline(F.array(*ranks)))
+
+    # In a small group, rounding can move a rank past the sketch's margin.
+    end = lambda i, beyond: F.when(F.col("n") < 2 * accuracy, F.lit(beyond)).otherwise(F.col("probes")[i])
+    every = range(len(_shares(targets)))
+    enclosing = sketches.select(
+        *keys, *[end(2 * i, -inf).alias(f"lo_{i}") for i in every], *[end(2 * i + 1, inf).alias(f"hi_{i}") for i in every]
     )
-
-
-def _targets_frame(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict]) -> DataFrame:
-    schema = T.StructType(
-        _key_fields(values, keys)
-        + [
-            T.StructField("n", T.LongType(), False),
-            T.StructField("target", T.StringType(), False),
-            T.StructField("rank", T.LongType(), False),
-            T.StructField("below", T.LongType(), False),
-            *[T.StructField(name, T.DoubleType(), True) for name in _BOUNDS],
-        ]
+    found = _located(values, keys, enclosing, wanted)
+    missed = found.where("value IS NULL")
+    if missed.isEmpty():
+        return found
+    whole = missed.select(*keys).distinct().select(*keys, F.lit(-inf).alias("lo_0"), F.lit(inf).alias("hi_0"))
+    return found.where("value IS NOT NULL").unionByName(_located(values, keys, whole, missed.drop("value")))
+
+
+def _located(values: DataFrame, keys: list[str], enclosing: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (keys, n, target, rank) with the ``value`` at each rank, NULL where it lies in
+    none of its group's ranges ``lo_i`` to ``hi_i``."""
+    every = range((len(enclosing.columns) - len(keys)) // 2)
+    begun = " + ".join(f"CAST(value >= lo_{i} AS INT)" for i in every)
+    ended = " + ".join(f"CAST(value > hi_{i} AS INT)" for i in every)
+    # The place grows with the value, so both together order the counts as the values are ordered.
+    counts = (
+        keyed_join(values, enclosing, keys)
+        .selectExpr(*[f"`{k}`" for k in keys], f"{begun} + {ended} AS place", f"CASE WHEN {begun} > {ended} THEN value END AS value")
+        .groupBy(*keys, "place", "value").agg(F.count("*").alias("rows"))
     )
-    data = [
-        tuple(d[k] for k in keys) + (d["n"], d["target"], d["rank"], d["below"], *(d[b] for b in _BOUNDS))
-        for d in rows
-    ]
-    return local_frame(spark, schema, data)
-
-
-def _bracket(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict], accuracy: int) -> None:
-    """One pass: quantiles within each open interval, of which the two around the rank are kept."""
-    joined = keyed_join(values, _targets_frame(spark, values, keys, rows), keys, known_rows=len(rows)).where(_INSIDE)
-    steps = 256
-    grid = F.percentile_approx("value", [i / steps for i in range(steps + 1)], accuracy).alias("grid")
-    found = {tuple(r[k] for k in keys) + (r["target"],): r["grid"] for r in joined.groupBy(*keys, "target").agg(grid).collect()}
-    for d in rows:
-        at = (d["rank"] - d["below"]) / d["inside"] * steps
-        grid = found[_tkey(d, keys)]
-        d["lo"], d["hi"] = grid[max(0, math.ceil(at) - 2)], grid[min(steps, math.floor(at) + 2)]
-
-
-def _narrow(spark: SparkSession, values: DataFrame, keys: Sequence[str], rows: list[dict]) -> None:
-    """One pass: find which part of its interval holds each rank: below ``lo``, equal to it,
-    between, equal to ``hi``, or above."""
-    joined = keyed_join(values, _targets_frame(spark, values, keys, rows), keys, known_rows=len(rows)).where(_INSIDE)
-    parts = ("value < lo", "value = lo", "value > lo AND value < hi", "value = hi AND hi > lo", "value > hi")
-    counts = joined.groupBy(*keys, "target").agg(*[F.count_if(F.expr(p)).alias(f"part_{i}") for i, p in enumerate(parts)])
-    found = {tuple(r[k] for k in keys) + (r["target"],): r for r in counts.collect()}
-    for d in rows:
-        lo, hi = d["lo"], d["hi"]
-        # For each part, the answer if it is one value, else the new open interval.
-        meaning = ((None, d["after"], lo), (lo, None, None), (None, lo, hi), (hi, None, None), (None, hi, d["until"]))
-        for i, (value, after, until) in enumerate(meaning):
-            inside = found[_tkey(d, keys)][f"part_{i}"]
-            if d["below"] + inside >= d["rank"]:
-                d |= {"value": value, "after": after, "until": until, "inside": inside}
-                break
-            d["below"] += inside
+    ranked = running_sums(counts, keys, ["place", "value"], ["rows"])
+    here = (F.col("rows_upto") >= F.col("rank")) & (F.col("rows_upto") - F.col("rows") < F.col("rank"))
+    return keyed_join(ranked, wanted, keys).where(here).select(*keys, "n", "target", "rank", "value").checkpoint()

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from reactorlens.functions import present
 from reactorlens.functions.sql_text import exprs, present_sql, quote, text, unfold
-from reactorlens.operators.order_stats import ceil_rank, order_statistics
+from reactorlens.operators.order_stats import ceil_rank, order_statistics, sketch_sql
 from reactorlens.operators.reshape import to_long
+from reactorlens.session import checkpoint_dir
 
 # Relative rank error of the approximate quantiles is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 20_000
@@ -151,6 +152,8 @@ def group_profile(
             aggs.append(
                 f"percentile_approx({present_sql(c)}, array(0.5, 0.25, 0.75), {QUANTILE_ACCURACY}) AS {quote('q__' + c)}"
             )
+    else:
+        aggs += _sketch_aggs(cols, _QUARTILES)
     agg = df.groupBy(*by).agg(*exprs(aggs))
     if not exact:
         parts = [quote(k) for k in by] + [quote(f"{p}__{c}") for c in cols for p in ("max", "min", "mean", "variance")]
@@ -162,48 +165,49 @@ def group_profile(
         stats.update({"median": "median", "mean": "mean", "variance": "variance", "q1": "q1", "q3": "q3"})
         moments = _stack(agg, by, cols, stats)
     else:
+        checkpoint_dir(df.sparkSession)
+        agg = agg.checkpoint()
         stats.update({"mean": "mean", "variance": "variance"})
-        moments = _stack(agg, by, cols, stats).unionByName(exact_quartiles(df, by, cols, groups=agg.select(*by)))
+        moments = _stack(agg, by, cols, stats).unionByName(exact_quantiles(df, by, cols, _QUARTILES, sketches=agg))
     modes = _wide(mode_long(df, by, cols), by, cols, "mode").withColumn("statistic", F.lit("mode"))
     return moments.unionByName(modes.select(*by, "statistic", *cols))
 
 
+def _sketch_aggs(cols: Sequence[str], probabilities: Mapping[str, float]) -> list[str]:
+    targets = [ceil_rank(name, p) for name, p in probabilities.items()]
+    return [f"count({present_sql(c)}) AS {quote('n__' + c)}" for c in cols] + [
+        f"{sketch_sql(present_sql(c), targets)} AS {quote('probes__' + c)}" for c in cols
+    ]
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
     cols: Sequence[str],
     probabilities: Mapping[str, float],
-    groups: DataFrame | None = None,
     label: str = "statistic",
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """The value at 1-based rank ceil(p*n) of each column for each named probability,
     one row per group and name; NULL where a group has no value in a column.
 
     Ranks are located by ``order_statistics``, so no group is gathered in one task.
+    ``sketches`` holds ``_sketch_aggs`` per group if the caller has them already.
     """
+    if sketches is None:
+        checkpoint_dir(df.sparkSession)
+        sketches = df.groupBy(*by).agg(*exprs(_sketch_aggs(cols, probabilities))).checkpoint()
+    per_column = [[("feature", text(c)), ("n", quote(f"n__{c}")), ("probes", quote(f"probes__{c}"))] for c in cols]
     long = to_long(df, by, cols).where(present("value").isNotNull())
     targets = [ceil_rank(name, p) for name, p in probabilities.items()]
-    stats = order_statistics(long, [*by, "feature"], targets)
+    stats = order_statistics(long, [*by, "feature"], targets, sketches=unfold(sketches, by, per_column).where("n > 0"))
     wide = stats.groupBy(*by, F.col("target").alias(label)).pivot("feature", list(cols)).agg(F.first("value"))
-    if groups is None:
-        groups = df.select(*by).distinct()
-    frame = unfold(groups, by, [[(label, text(n))] for n in probabilities])
+    frame = unfold(sketches, by, [[(label, text(n))] for n in probabilities])
     cond = [frame[k].eqNullSafe(wide[k]) for k in [*by, label]]
     joined = frame.join(wide, on=cond, how="left")
     return joined.select(*[frame[k] for k in by], frame[label], *[wide[c] for c in cols])
 
 
-def exact_quartiles(
-    df: DataFrame,
-    by: Sequence[str],
-    cols: Sequence[str],
-    groups: DataFrame | None = None,
-) -> DataFrame:
-    """Median, q1 and q3 at 1-based rank ceil(p*n) of each column, one row per group and
-    statistic; NULL where a group has no value in a column."""
-    return exact_quantiles(df, by, cols, _QUARTILES, groups)
-
-
 def top_values(
     df: DataFrame, by: Sequence[str], cols: Sequence[str], k: int, spread: int = 1024
 ) -> DataFrame:

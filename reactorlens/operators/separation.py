@@ -10,59 +10,30 @@ prefix sum over the sorted values of a column, which may hold about as many dist
 values as the table has rows. It is computed without ranking a column in one task:
 
 1. Rows are counted per (column, value, class), combined map-side.
-2. The counts are range-partitioned by (column, value); running sums are taken within
-   each range partition, and the result is checkpointed so every later step sees the
-   same partitions.
-3. Per-partition totals (a few rows per column) give each partition's offset.
-4. The best candidate per column is a mergeable max over (correct rows, -threshold).
+2. ``running_sums`` adds the counts up over ranges of the sorted values.
+3. The best candidate per column is a mergeable max over (correct rows, -threshold).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reactorlens.functions import present, ratio
-from reactorlens.operators.joins import broadcast_if_small
 from reactorlens.operators.reshape import to_long
-from reactorlens.session import checkpoint_dir
+from reactorlens.operators.running_sums import running_sums
 
 
 def running_counts(long: DataFrame, is_positive: Column, partitions: int | None = None) -> DataFrame:
     """For every ``feature`` and distinct ``value`` of ``long``: ``pos`` and ``neg`` (rows for
     which ``is_positive`` holds, and the others), ``pos_upto`` and ``neg_upto`` (the same
     over all values up to this one), ``pos_total`` and ``neg_total``."""
-    spark = long.sparkSession
     counts = long.groupBy("feature", "value").agg(
         F.count_if(is_positive).alias("pos"), F.count_if(~is_positive).alias("neg")
     )
-
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(parts, "feature", "value").withColumn("_part", F.spark_partition_id())
-    upto = Window.partitionBy("feature", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({"_pos_upto": F.sum("pos").over(upto), "_neg_upto": F.sum("neg").over(upto)})
-    checkpoint_dir(spark)
-    local = local.checkpoint(eager=True)
-
-    totals = local.groupBy("feature", "_part").agg(F.sum("pos").alias("_pp"), F.sum("neg").alias("_np"))
-    before = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("feature")
-    offsets = totals.select(
-        "feature",
-        "_part",
-        F.coalesce(F.sum("_pp").over(before), F.lit(0)).alias("_pos_before"),
-        F.coalesce(F.sum("_np").over(before), F.lit(0)).alias("_neg_before"),
-        F.sum("_pp").over(whole).alias("pos_total"),
-        F.sum("_np").over(whole).alias("neg_total"),
-    )
-    return local.join(broadcast_if_small(offsets), ["feature", "_part"]).select(
-        "feature", "value", "pos", "neg",
-        (F.col("_pos_before") + F.col("_pos_upto")).alias("pos_upto"),
-        (F.col("_neg_before") + F.col("_neg_upto")).alias("neg_upto"),
-        "pos_total", "neg_total",
-    )
+    return running_sums(counts, ["feature"], ["value"], ["pos", "neg"], partitions)
 
 
 def distribution_distance(first: DataFrame, second: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact rank selection: small golden cases and the bounded refinement path."""
+"""Exact rank selection: small golden cases, ranges of values, and sketches that are off."""
 
 from __future__ import annotations
 
@@ -33,8 +33,8 @@ def test_interpolated_box_quartiles(spark):
     assert (row["q1"], row["median"], row["q3"]) == (2.25, 3.5, 4.75)
 
 
-@pytest.mark.parametrize("limit,accuracy", [(10_000, 10_000), (50, 10_000), (5, 10_000), (2, 20)])
-def test_refinement_matches_brute_force(spark, limit, accuracy):
+@pytest.mark.parametrize("accuracy", [10_000, 500, 100, 20])
+def test_ranks_match_brute_force(spark, accuracy):
     rng = random.Random(7)
     rows = []
     groups = {"hot": 3000, "cold": 300, None: 40}
@@ -45,7 +45,7 @@ def test_refinement_matches_brute_force(spark, limit, accuracy):
             rows.append((g, v))
     df = _values(spark, rows)
     targets = [ceil_rank(f"p{p}", p) for p in (0.01, 0.25, 0.5, 0.75, 0.99, 1.0)]
-    got = order_statistics(df, ["g"], targets, limit=limit, accuracy=accuracy).collect()
+    got = order_statistics(df, ["g"], targets, accuracy=accuracy).collect()
     by_group: dict = {}
     for g, v in rows:
         by_group.setdefault(g, []).append(v)
@@ -59,6 +59,14 @@ def test_refinement_matches_brute_force(spark, limit, accuracy):
 def test_order_statistics_ignores_row_order(spark):
     rows = [("a", float(i % 97)) for i in range(2000)]
     df = _values(spark, rows)
-    a = order_statistics(df, ["g"], [ceil_rank("m", 0.5)], limit=100).collect()[0]["value"]
-    b = order_statistics(df.repartition(7).orderBy(F.rand(3)), ["g"], [ceil_rank("m", 0.5)], limit=100).collect()[0]["value"]
+    a = order_statistics(df, ["g"], [ceil_rank("m", 0.5)], accuracy=100).collect()[0]["value"]
+    b = order_statistics(df.repartition(7).orderBy(F.rand(3)), ["g"], [ceil_rank("m", 0.5)], accuracy=100).collect()[0]["value"]
     assert a == b == _exact([v for _, v in rows], 0.5)
+
+
+def test_sketches_that_are_off_do_no_harm(spark):
+    rows = [(g, float(i * i)) for g in ("a", None) for i in range(500)]
+    sketches = spark.createDataFrame([("a", 500, [7.0, 9.0]), (None, 500, [60_000.0, 70_000.0])], "g string, n long, probes array<double>")
+    got = order_statistics(_values(spark, rows), ["g"], [ceil_rank("m", 0.5)], sketches=sketches, accuracy=100).collect()
+    assert {r["g"]: r["value"] for r in got} == {"a": 249.0**2, None: 249.0**2}
+    assert len(got) == 2
