@@ -11,6 +11,9 @@ How many lists are enough is measured when the index is fitted: sample vectors a
 far as near-duplicates can lie apart, and so many lists are searched that nearly all moved
 vectors are still found.
 
+There are as many lists as keep them short, however many vectors there are: second centres,
+fitted on what the first leave of the sample, split every list in the same way.
+
 Copies of a vector are one entry. Lists are searched in blocks, so a list may hold any share
 of all vectors. A block returns counts and one link for each vector, not its pairs.
 """
@@ -18,6 +21,7 @@ of all vectors. A block returns counts and one link for each vector, not its pai
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +35,8 @@ from reactorlens.llm.vectors import is_finite
 from reactorlens.operators.joins import broadcast_if_small
 
 BLOCK = 4_096
+#: Entries wanted in a list. With the sample below, lists grow longer beyond some 260 million vectors.
+LIST = 4_096
 #: Vectors that the index is fitted on at most.
 SAMPLE = 10_000
 _CODES, _SUBSPACE = 64, 4
@@ -67,7 +73,13 @@ class Index:
 
     def lists(self, rows: np.ndarray) -> np.ndarray:
         """The ``probes`` nearest lists of each row, nearest first."""
-        return np.argsort(_squared_distances(rows, self.coarse), axis=1, kind="stable")[:, : self.probes]
+        found = []
+        for part in _few(rows, self.coarse):
+            distance = _squared_distances(part, self.coarse)
+            near = np.argpartition(distance, self.probes - 1, axis=1)[:, : self.probes]
+            order = np.argsort(np.take_along_axis(distance, near, axis=1), axis=1, kind="stable")
+            found.append(np.take_along_axis(near, order, axis=1))
+        return np.concatenate(found)
 
     def encode(self, rows: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's residual codes, and how far the rounded row is from it."""
@@ -91,20 +103,33 @@ class Index:
         return [rows[:, at : at + _SUBSPACE] for at in range(0, rows.shape[1], _SUBSPACE)]
 
 
-def fit_index(sample: np.ndarray, threshold: float) -> Index:
-    """An index from unit vectors, with as many probes as near-duplicates need."""
+def _few(rows: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows`` in parts whose distances to all ``centres`` fit some 64 MB."""
+    size = max(1, 2**23 // len(centres))
+    return (rows[at : at + size] for at in range(0, len(rows), size))
+
+
+def fit_index(sample: np.ndarray, threshold: float, vectors: int = 0) -> Index:
+    """An index for ``vectors`` unit vectors from a sample of them, with as many probes as
+    near-duplicates need."""
     draw = np.random.default_rng(11)
     coarse = _centres(sample, max(1, min(64, len(sample) // 100)), draw)
-    nearest = _squared_distances(sample, coarse).argmin(axis=1)
-    books = [_centres(part, _CODES, draw) for part in Index._parts(sample - coarse[nearest])]
+    left = sample - coarse[_squared_distances(sample, coarse).argmin(axis=1)]
+    splits = min(math.ceil(vectors / (LIST * len(coarse))), len(sample) // 10)
+    if splits > 1:
+        coarse = (coarse[:, None] + _centres(left, splits, draw)).reshape(-1, sample.shape[1])
+        left = np.concatenate([part - coarse[_squared_distances(part, coarse).argmin(axis=1)] for part in _few(sample, coarse)])
+    books = [_centres(part, _CODES, draw) for part in Index._parts(left)]
     moves = draw.normal(size=sample.shape)
     moves -= (moves * sample).sum(axis=1, keepdims=True) * sample
     moves /= np.maximum(np.linalg.norm(moves, axis=1, keepdims=True), 1e-12)
     moved = threshold * sample + math.sqrt(1 - threshold**2) * moves
-    home = _squared_distances(moved, coarse).argmin(axis=1)
-    order = np.argsort(_squared_distances(sample, coarse), axis=1, kind="stable")
-    places = np.argmax(order == home[:, None], axis=1)
-    return Index(coarse, books, int(np.quantile(places, 0.999, method="higher")) + 1)
+    needed = []  # lists at most as far from a vector as the one its near-duplicate lies in
+    for part, near in zip(_few(sample, coarse), _few(moved, coarse)):
+        home = _squared_distances(near, coarse).argmin(axis=1)
+        distance = _squared_distances(part, coarse)
+        needed.append((distance <= np.take_along_axis(distance, home[:, None], axis=1)).sum(axis=1))
+    return Index(coarse, books, int(np.quantile(np.concatenate(needed), 0.999, method="higher")))
 
 
 def _forest(a: np.ndarray, b: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -136,16 +161,19 @@ def _links(index: Index, rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     of_x, of_y = place[: len(x)], place[len(x) :]
     # A pair may meet in both vectors' lists, and in a shared list twice; it counts once.
     own = np.array([p[0] for p in asked["probes"]])
-    searched = np.zeros((len(x), len(index.coarse)), bool)
-    for i, probes in enumerate(entries["probes"]):
-        searched[i, probes] = True
+    homes, home = np.unique(own, return_inverse=True)
+    probes = np.stack(entries["probes"])
+    at = np.minimum(np.searchsorted(homes, probes), len(homes) - 1)
+    row, column = np.nonzero(homes[at] == probes)
+    searched = np.zeros((len(x), len(homes)), bool)
+    searched[row, at[row, column]] = True
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     copies_x, copies_y = entries["copies"].to_numpy(), asked["copies"].to_numpy()
     for start in range(0, len(y), 256):
         part = slice(start, start + 256)
         i, j = np.nonzero(index.products(y[part], here, codes) + moved >= threshold - 1e-9)
         i += start
-        counts = np.where(own[i] == here, of_x[j] < of_y[i], ~searched[j, own[i]] | (here < own[i]))
+        counts = np.where(own[i] == here, of_x[j] < of_y[i], ~searched[j, home[i]] | (here < own[i]))
         i, j = i[counts], j[counts]
         close = np.concatenate([np.zeros(0, bool), *(
             np.einsum("nd,nd->n", y[i[at : at + 65_536]], x[j[at : at + 65_536]]) >= threshold for at in range(0, len(i), 65_536)
@@ -175,7 +203,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
     if not len(sample):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    shared = spark.sparkContext.broadcast(fit_index(unit_rows(sample["vector"]), threshold))
+    shared = spark.sparkContext.broadcast(fit_index(unit_rows(sample["vector"]), threshold, distinct.count()))
 
     def assign(batches):
         index = shared.value

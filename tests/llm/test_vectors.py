@@ -37,9 +37,10 @@ def test_search_scores_few_vectors_exactly():
         assert len(possible) < 0.1 * len(rows)
 
 
-@pytest.mark.parametrize("block", [4096, 30])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,entries", [(4096, 4096), (30, 4096), (30, 10)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, entries):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
+    monkeypatch.setattr(vector_dedup, "LIST", entries)
     draw = np.random.default_rng(2)
     base = draw.normal(size=(60, 16))
     near = np.repeat(base[:8], 20, axis=0) + draw.normal(size=(160, 16)) * 0.12
@@ -65,3 +66,15 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     for i in [*range(1000, 1005), 2000]:
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
     assert vector_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_lists_stay_short_as_vectors_grow():
+    draw = np.random.default_rng(4)
+    rows = vector_dedup.unit_rows(draw.normal(size=(20, 32))[draw.integers(0, 20, 4000)] + 0.5 * draw.normal(size=(4000, 32)))
+    few, many = (vector_dedup.fit_index(rows[:2000], 0.98, n) for n in (4000, 4_000_000))
+    assert len(few.coarse) == 20 and len(many.coarse) >= 4_000_000 / vector_dedup.LIST
+    moved = vector_dedup.unit_rows(rows[2000:] + 0.19 / 32**0.5 * draw.normal(size=(2000, 32)) * np.linalg.norm(rows[2000:], axis=1, keepdims=True))
+    near = (rows[2000:] * moved).sum(axis=1) >= 0.98
+    found = (many.lists(rows[2000:]) == many.lists(moved)[:, :1]).any(axis=1)
+    assert near.sum() > 1000 and found[near].mean() > 0.99
+    assert many.probes < 0.1 * len(many.coarse)
