@@ -20,9 +20,10 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame
 def to_wide(long: DataFrame, ids: Sequence[str], features: Sequence[str], value: str = "value") -> DataFrame:
     """Undo ``to_long``: one row per ``ids``, one column per feature.
 
-    The feature list is given, so the pivot needs no extra job to find its values.
+    One aggregation over ``ids`` fills all columns, so cells stored near each other are put
+    together before the shuffle, which then moves wide rows instead of single cells.
     """
-    return long.groupBy(*ids).pivot("feature", list(features)).agg(F.first(value))
+    return long.groupBy(*ids).agg(*[F.max(F.when(F.col("feature") == f, F.col(value))).alias(f) for f in features])
 
 
 def select_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:

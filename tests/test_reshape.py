@@ -21,3 +21,11 @@ def test_to_wide_undoes_to_long(spark):
     columns = ["prediction", "pressure"]
     back = reshape.to_wide(reshape.to_long(df, ["id"], columns), ["id"], columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_to_wide_moves_rows_once(spark, capsys):
+    """Cells are put together before the shuffle, in one aggregation."""
+    df = spark.createDataFrame(ROWS, SCHEMA).select("id", "prediction", "pressure")
+    columns = ["prediction", "pressure"]
+    reshape.to_wide(reshape.to_long(df, ["id"], columns), ["id"], columns).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
