@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from reactorlens.functions import all_present
@@ -151,3 +153,29 @@ def test_tuning_picks_the_depth_with_the_best_folds(spark, sf001):
     best = max(rows, key=lambda r: (r["cv_accuracy"], -r["max_depth"]))
     assert [r["max_depth"] for r in rows if r["chosen"]] == [best["max_depth"]]
     assert best["test_accuracy"] > 0.88 and all(r["cv_accuracy"] > 0.85 for r in rows)
+
+
+def test_fits_read_rows_that_were_dealt_once(spark, monkeypatch, capsys):
+    """Every fit reads its rows several times, so they are kept, and released in the end."""
+    dealt, plans = [], []
+    deal, fit = models.dealt_by_key, Estimator.fit
+
+    def noted_deal(*args):
+        dealt.append(deal(*args))
+        return dealt[-1]
+
+    def noted_fit(self, rows, *args):
+        if type(self) is DecisionTreeClassifier:
+            capsys.readouterr()
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(models, "dealt_by_key", noted_deal)
+    monkeypatch.setattr(Estimator, "fit", noted_fit)
+    monkeypatch.setattr(model_jobs, "FOLDS", 2)
+    monkeypatch.setattr(model_jobs, "DEPTHS", (1, 2))
+    model_jobs.tune_decision_tree(spark, data_dir("sf0.001"))
+    assert (len(dealt), len(plans)) == (3, 5)
+    assert all("InMemoryTableScan" in plan for plan in plans)
+    assert not any(rows.is_cached for rows in dealt)
