@@ -179,3 +179,16 @@ def test_fits_read_rows_that_were_dealt_once(spark, monkeypatch, capsys):
     assert (len(dealt), len(plans)) == (3, 5)
     assert all("InMemoryTableScan" in plan for plan in plans)
     assert not any(rows.is_cached for rows in dealt)
+
+
+def test_scaling_and_models_share_one_dealing(spark, tmp_path, monkeypatch):
+    dealt, deal = [], models.dealt_by_key
+
+    def noted_deal(*args):
+        dealt.append(deal(*args))
+        return dealt[-1]
+
+    monkeypatch.setattr(models, "dealt_by_key", noted_deal)
+    p = model_jobs.prepare(spark, sensor_readings(spark, data_dir("sf0.001")))
+    model_jobs.fit_models(spark, p, p.train, str(tmp_path), ["decision_tree", "linear_svm"])
+    assert len(dealt) == 1 and not dealt[0].is_cached
